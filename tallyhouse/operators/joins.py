@@ -1,0 +1,24 @@
+"""Join helpers with a checked broadcast side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast to every executor.  A few narrow
+# columns per row keep this well under the executors' broadcast memory.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
+    unmarked, so Spark falls back to a shuffled sort-merge join, where AQE
+    splits partitions skewed by a hot key.
+    """
+    if side.isStreaming:
+        return side
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side
