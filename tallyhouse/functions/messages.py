@@ -154,3 +154,44 @@ def encode_order(product_id, quantity, price, timestamp) -> Column:
         _as_col(timestamp).alias("timestamp"),
     )
     return F.encode(F.to_json(record, {"ignoreNullFields": "false"}), "UTF-8")
+
+
+def record_fields_sql(source: str = "order_messages") -> str:
+    """DuckDB query over a record table adding the typed order fields and the record class.
+
+    Adds ``product_id, quantity, price_per_unit, price_cents, ts_text,
+    event_time`` and ``status`` beside the record columns, as
+    :func:`classify_messages` does.  Used by reference SQL.
+    """
+    from tallyhouse.functions.timeparse import local_time_sql
+
+    def kind(name):
+        return f"json_type(obj, '$.{name}')"
+
+    def text(name):
+        return f"json_extract_string(obj, '$.{name}')"
+
+    number = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
+
+    def as_int(name):
+        return (f"CASE WHEN {kind(name)} IN ('UBIGINT', 'BIGINT') AND TRY_CAST({text(name)} AS BIGINT) "
+                f"BETWEEN -2147483648 AND 2147483647 THEN CAST({text(name)} AS INTEGER) END")
+    strict = local_time_sql("ts_text", strict=True)
+    return f"""(
+  SELECT *, {strict} AS event_time,
+    CASE WHEN obj IS NULL THEN 'not_json'
+         WHEN product_id IS NULL OR quantity IS NULL OR price_per_unit IS NULL OR ts_text IS NULL THEN 'bad_field'
+         WHEN {strict} IS NULL THEN 'bad_timestamp'
+         ELSE 'parsed' END AS status
+  FROM (
+    SELECT *, {as_int('product_id')} AS product_id, {as_int('quantity')} AS quantity,
+      CASE WHEN {kind('price_per_unit')} IN {number} THEN CAST({text('price_per_unit')} AS FLOAT) END AS price_per_unit,
+      CASE WHEN {kind('price_per_unit')} IN {number}
+           THEN round(CAST({text('price_per_unit')} AS DECIMAL(38,12)), 2) END AS price_cents,
+      CASE WHEN {kind('timestamp')} = 'VARCHAR' THEN {text('timestamp')} END AS ts_text
+    FROM (
+      SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj
+      FROM (SELECT *, TRY(decode(value)) AS txt FROM {source})
+    )
+  )
+)"""

@@ -47,3 +47,19 @@ def money_sum(revenue) -> Column:
 
 def zero_money() -> Column:
     return F.lit(0).cast(MONEY)
+
+
+def line_revenue_sql(q: str = "quantity", p: str = "price_per_unit") -> str:
+    """DuckDB expression for :func:`line_revenue`."""
+    return f"(CAST({q} AS DOUBLE) * CAST({p} AS DOUBLE))"
+
+
+def price_cents_sql(p: str = "price_per_unit") -> str:
+    """DuckDB expression for :func:`price_cents`."""
+    return f"CAST(round(CAST(CAST({p} AS DOUBLE) AS DECIMAL(38,12)), 2) AS DECIMAL(18,2))"
+
+
+def exact_revenue_sql(q: str = "quantity", cents: str | None = None) -> str:
+    """DuckDB expression for :func:`exact_revenue`."""
+    cents = price_cents_sql() if cents is None else f"CAST({cents} AS DECIMAL(18,2))"
+    return f"(CAST({q} AS DECIMAL(18,0)) * {cents})"

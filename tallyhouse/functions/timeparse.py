@@ -26,7 +26,8 @@ def _as_col(c) -> Column:
 def _from_fields(text: Column, shape: str) -> Column:
     parts = F.split(text, "-")
     fields = [parts.getItem(i).try_cast("int") for i in range(6)]
-    return F.when(text.rlike(shape), F.try_make_timestamp_ntz(*fields))
+    # Seconds run 0-59; make_timestamp would roll a 60 into the next minute.
+    return F.when(text.rlike(shape) & (fields[5] < 60), F.try_make_timestamp_ntz(*fields))
 
 
 def local_event_time(text) -> Column:
@@ -100,3 +101,15 @@ def last_complete_hour_start(as_of, zone: str, hours: int = 1) -> Column:
 def last_complete_hour_end(as_of, zone: str) -> Column:
     """Local end (exclusive) of the last complete hour before ``as_of``."""
     return F.date_trunc("hour", instant_to_local(instant_literal(as_of), zone)).cast("timestamp_ntz")
+
+
+def local_time_sql(text: str, strict: bool = False) -> str:
+    """DuckDB expression for :func:`local_event_time` (or :func:`strict_event_time`) of ``text``.
+
+    Used by reference SQL that states what the Spark queries return.
+    """
+    shape = STRICT_TEXT if strict else LENIENT_TEXT
+    part = [f"TRY_CAST(split_part({text}, '-', {i}) AS BIGINT)" for i in range(1, 7)]
+    return (f"CASE WHEN regexp_full_match({text}, '{shape[1:-1]}') "
+            f"AND {part[3]} BETWEEN 0 AND 23 AND {part[4]} BETWEEN 0 AND 59 AND {part[5]} BETWEEN 0 AND 59 "
+            f"THEN TRY(make_timestamp({', '.join(part)})) END")

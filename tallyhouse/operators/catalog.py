@@ -77,3 +77,36 @@ def catalog_validation(products: DataFrame, categories=DEFAULT_CATEGORIES) -> Da
                   .where(F.col("rows") > 1)
                   .select("ProductID", F.lit("duplicate_id").alias("issue"), "rows"))
     return row_issues.unionByName(duplicates)
+
+
+# Reference SQL (DuckDB) over the whole tables.
+
+CATALOG_JOIN_SQL = """
+SELECT o.product_id, o.quantity, o.price_per_unit, o.timestamp, p.Category, p.Price
+FROM order_items o JOIN products p ON p.ProductID = o.product_id
+"""
+
+PRICE_MAP_SQL = """
+WITH p AS (SELECT *, row_number() OVER () AS pos FROM products)
+SELECT ProductID, (list(Price ORDER BY pos DESC))[1] AS Price, COUNT(*) AS listings
+FROM p WHERE ProductID IS NOT NULL GROUP BY ProductID
+"""
+
+_TRIMMED_SQL = r"lower(regexp_replace(Category, '^[\s\p{Z}\x{85}\x{0B}]+|[\s\p{Z}\x{85}\x{0B}]+$', '', 'g'))"
+
+CATALOG_VALIDATION_SQL = f"""
+WITH issues AS (
+  SELECT ProductID, 'null_id' AS issue FROM products WHERE ProductID IS NULL
+  UNION ALL SELECT ProductID, 'null_price' FROM products WHERE Price IS NULL
+  UNION ALL SELECT ProductID, 'nonpositive_price' FROM products WHERE Price <= 0
+  UNION ALL SELECT ProductID,
+    CASE WHEN Category IS NULL THEN 'null_category'
+         WHEN {_TRIMMED_SQL} IN ({", ".join(f"'{c.lower()}'" for c in DEFAULT_CATEGORIES)}) THEN 'category_variant'
+         ELSE 'unlisted_category' END
+  FROM products
+  WHERE Category IS NULL OR Category NOT IN ({", ".join(f"'{c}'" for c in DEFAULT_CATEGORIES)}))
+SELECT ProductID, issue, COUNT(*) AS rows FROM issues GROUP BY ProductID, issue
+UNION ALL
+SELECT ProductID, 'duplicate_id', COUNT(*) FROM products
+WHERE ProductID IS NOT NULL GROUP BY ProductID HAVING COUNT(*) > 1
+"""

@@ -13,6 +13,7 @@ from tallyhouse.functions.timeparse import (
     last_complete_hour_end, last_complete_hour_start, local_event_time,
     zoned_hour_before)
 from tallyhouse.schemas import DEFAULT_ZONE
+from tallyhouse.sql_text import LOCAL_TIME, target_hour_sql, window_start_sql
 
 
 def with_event_time(orders: DataFrame, text_col: str = "timestamp",
@@ -60,3 +61,19 @@ def calendar_hour_filter(orders: DataFrame, as_of, zone: str = DEFAULT_ZONE,
     end = last_complete_hour_end(as_of, zone)
     timed = with_event_time(orders)
     return timed.where((F.col("event_time") >= start) & (F.col("event_time") < end))
+
+
+# Reference SQL (DuckDB) for the default run: 18:00:05 Shanghai time on 15 June 2024.
+
+STAGE_HOUR_ORDERS_SQL = f"""
+SELECT product_id, quantity, price_per_unit,
+  CAST(day(event_time) AS INTEGER) AS day_of_month, CAST(hour(event_time) AS INTEGER) AS hour_of_day
+FROM (SELECT *, {LOCAL_TIME} AS event_time FROM order_items)
+WHERE hour(event_time) = {target_hour_sql()}
+"""
+
+CALENDAR_HOUR_FILTER_SQL = f"""
+SELECT product_id, quantity, price_per_unit, timestamp, event_time
+FROM (SELECT *, {LOCAL_TIME} AS event_time FROM order_items)
+WHERE event_time >= {window_start_sql()} AND event_time < {window_start_sql()} + INTERVAL 1 HOUR
+"""

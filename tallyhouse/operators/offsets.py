@@ -100,3 +100,38 @@ def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
                       (F.col("__lo") - 1).alias("gap_end")))
     gaps = inner.unionByName(across)
     return gaps.withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
+
+
+# Reference SQL (DuckDB) over the whole tables.
+
+LATEST_COMMITS_SQL = """
+SELECT group_id, topic, "partition",
+  arg_max(committed_offset, (committed_at, committed_offset)) AS committed,
+  MAX(committed_at) AS committed_at
+FROM offset_commits GROUP BY group_id, topic, "partition"
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH c AS ({LATEST_COMMITS_SQL}),
+e AS (SELECT topic, "partition", MAX("offset") + 1 AS end_offset FROM order_messages GROUP BY topic, "partition")
+SELECT c.group_id, c.topic, c."partition", c.committed, c.committed_at, e.end_offset,
+  e.end_offset - c.committed AS lag
+FROM c LEFT JOIN e ON e.topic = c.topic AND e."partition" = c."partition"
+"""
+
+OFFSET_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM order_messages),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM d)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM l WHERE prev IS NOT NULL AND "offset" > prev + 1
+"""
+
+OFFSET_REGRESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT group_id, topic, "partition", committed_at, committed_offset FROM offset_commits),
+m AS (SELECT *, MAX(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+        ORDER BY committed_at, committed_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_max
+      FROM d)
+SELECT group_id, topic, "partition", committed_at, committed_offset, previous_max,
+  previous_max - committed_offset AS rewound
+FROM m WHERE committed_offset < previous_max
+"""

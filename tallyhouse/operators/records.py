@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.messages import classify_messages
+from tallyhouse.functions.messages import classify_messages, record_fields_sql
 from tallyhouse.functions.timeparse import local_to_instant
 from tallyhouse.operators.joins import bounded_broadcast
 from tallyhouse.schemas import DEFAULT_ZONE
@@ -90,3 +90,44 @@ def late_arrivals(messages: DataFrame, lateness_seconds: int = 3600,
     return (timed.where(delay_us > F.lit(lateness_seconds * 1_000_000))
             .select(*RECORD_KEY, "event_utc", "arrival",
                     F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds")))
+
+
+# Reference SQL (DuckDB) over the whole record table.
+
+CHECKED_RECORDS_SQL = f"""
+SELECT *,
+  CASE WHEN status <> 'parsed' THEN status
+       WHEN product_id NOT IN (SELECT ProductID FROM products WHERE ProductID IS NOT NULL)
+       THEN 'unknown_product' END AS reason
+FROM {record_fields_sql('order_messages')}
+"""
+
+REJECTED_ORDERS_SQL = f"""
+SELECT topic, "partition", "offset", value, reason FROM ({CHECKED_RECORDS_SQL}) WHERE reason IS NOT NULL
+"""
+
+MESSAGE_HEALTH_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', "timestamp") AS arrival_hour, COUNT(*) AS records,
+  COUNT(DISTINCT (topic, "partition", "offset")) AS distinct_records,
+  COUNT(*) FILTER (WHERE status = 'not_json') AS not_json,
+  COUNT(*) FILTER (WHERE status = 'bad_field') AS bad_field,
+  COUNT(*) FILTER (WHERE status = 'bad_timestamp') AS bad_timestamp,
+  COUNT(*) FILTER (WHERE status = 'parsed') AS parsed
+FROM {record_fields_sql('order_messages')}
+GROUP BY date_trunc('hour', "timestamp")
+"""
+
+REDELIVERED_RECORDS_SQL = """
+SELECT topic, "partition", "offset", COUNT(*) AS copies FROM order_messages
+GROUP BY topic, "partition", "offset" HAVING COUNT(*) > 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_messages),
+t AS (SELECT topic, "partition", "offset", timezone('{DEFAULT_ZONE}', event_time) AS event_utc,
+        "timestamp" AS arrival
+      FROM {record_fields_sql('d')} WHERE event_time IS NOT NULL)
+SELECT topic, "partition", "offset", event_utc, arrival,
+  CAST(floor((epoch_us(arrival) - epoch_us(event_utc)) / 1000000) AS BIGINT) AS delay_seconds
+FROM t WHERE epoch_us(arrival) - epoch_us(event_utc) > CAST(3600 AS BIGINT) * 1000000
+"""

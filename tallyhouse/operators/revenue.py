@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import (
-    exact_revenue, line_revenue, money_sum, to_report_float, zero_money)
+    exact_revenue, exact_revenue_sql, line_revenue, line_revenue_sql, money_sum,
+    to_report_float, zero_money)
 from tallyhouse.functions.timeparse import local_event_time
 from tallyhouse.operators.catalog import catalog_side
 from tallyhouse.operators.joins import bounded_broadcast
 from tallyhouse.schemas import DEFAULT_CATEGORIES, MONEY
+from tallyhouse.sql_text import LOCAL_TIME, category_list_sql, exact_cells, max_case_cells
 
 
 def _timed(orders: DataFrame) -> DataFrame:
@@ -246,3 +248,98 @@ def approx_distinct_products_per_hour(orders: DataFrame, lg_config_k: int = 14)
 def report_history_dedupe(report_rows: DataFrame) -> DataFrame:
     """Distinct report rows with the number of copies, NULLs equal and floats by value."""
     return report_rows.groupBy(*report_rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# queries above return over the whole tables; tests compare the two.
+
+
+CATEGORY_REVENUE_SQL = f"""
+WITH t AS (SELECT *, {LOCAL_TIME} AS event_time FROM order_items)
+SELECT p.Category,
+  CAST(SUM({line_revenue_sql('t.quantity', 't.price_per_unit')}) AS FLOAT) AS Total_Revenue,
+  CAST(day(t.event_time) AS INTEGER) AS day_of_month,
+  CAST(hour(t.event_time) AS INTEGER) AS hour_of_day
+FROM t JOIN products p ON p.ProductID = t.product_id
+WHERE t.event_time IS NOT NULL
+GROUP BY p.Category, day(t.event_time), hour(t.event_time)
+"""
+
+CATEGORY_PIVOT_SQL = f"""
+WITH long AS ({CATEGORY_REVENUE_SQL})
+SELECT hour_of_day,
+  {max_case_cells()}
+FROM long GROUP BY hour_of_day
+"""
+
+EXACT_ORDERS_SQL = f"""
+SELECT *, {exact_revenue_sql()} AS revenue
+FROM (SELECT *, {LOCAL_TIME} AS event_time FROM order_items)
+WHERE quantity IS NOT NULL AND price_per_unit IS NOT NULL AND event_time IS NOT NULL
+"""
+
+DATED_CATEGORY_REPORT_SQL = f"""
+WITH j AS (SELECT date_trunc('hour', o.event_time) AS hour_start, p.Category, o.revenue
+           FROM ({EXACT_ORDERS_SQL}) o JOIN products p ON p.ProductID = o.product_id)
+SELECT hour_start,
+  {exact_cells()}
+FROM j GROUP BY hour_start
+"""
+
+HOUR_OF_DAY_TOTALS_SQL = f"""
+WITH j AS (SELECT CAST(hour(o.event_time) AS INTEGER) AS hour_of_day, p.Category, o.revenue
+           FROM ({EXACT_ORDERS_SQL}) o JOIN products p ON p.ProductID = o.product_id)
+SELECT hour_of_day,
+  {exact_cells()}
+FROM j GROUP BY hour_of_day
+"""
+
+DAILY_CATEGORY_REVENUE_SQL = f"""
+SELECT CAST(o.event_time AS DATE) AS order_date, p.Category,
+  CAST(SUM(o.revenue) AS DECIMAL(38,2)) AS revenue,
+  CAST(SUM(o.quantity) AS BIGINT) AS units, COUNT(*) AS lines
+FROM ({EXACT_ORDERS_SQL}) o JOIN products p ON p.ProductID = o.product_id
+GROUP BY CAST(o.event_time AS DATE), p.Category
+"""
+
+UNLISTED_CATEGORY_REVENUE_SQL = f"""
+SELECT date_trunc('hour', o.event_time) AS hour_start, p.Category,
+  CAST(SUM(o.revenue) AS DECIMAL(38,2)) AS revenue, COUNT(*) AS lines
+FROM ({EXACT_ORDERS_SQL}) o JOIN products p ON p.ProductID = o.product_id
+WHERE p.Category IS NULL OR p.Category NOT IN ({category_list_sql()})
+GROUP BY date_trunc('hour', o.event_time), p.Category
+"""
+
+UNKNOWN_PRODUCT_ORDERS_SQL = f"""
+SELECT product_id, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS units,
+  SUM({line_revenue_sql()}) AS revenue
+FROM order_items
+WHERE product_id IS NULL
+   OR product_id NOT IN (SELECT ProductID FROM products WHERE ProductID IS NOT NULL)
+GROUP BY product_id
+"""
+
+PRICE_DRIFT_SQL = """
+WITH o AS (
+  SELECT product_id, price_per_unit,
+    round(CAST(CAST(price_per_unit AS DOUBLE) AS DECIMAL(38,12)), 2) AS cents
+  FROM order_items
+  WHERE price_per_unit IS NOT NULL
+    AND product_id IN (SELECT ProductID FROM products WHERE ProductID IS NOT NULL)),
+f AS (
+  SELECT o.*, NOT EXISTS (SELECT 1 FROM products p WHERE p.ProductID = o.product_id
+                          AND p.Price IS NOT NULL AND p.Price = o.cents) AS off
+  FROM o)
+SELECT product_id, COUNT(*) AS lines, COUNT(*) FILTER (WHERE off) AS off_lines,
+  MIN(price_per_unit) FILTER (WHERE off) AS min_off_price,
+  MAX(price_per_unit) FILTER (WHERE off) AS max_off_price
+FROM f GROUP BY product_id HAVING COUNT(*) FILTER (WHERE off) > 0
+"""
+
+REPORT_HISTORY_DEDUPE_SQL = """
+SELECT hour_of_day, Kitchen, Sports, Tools, Fashion, Widgets, Electronics, Gadgets, Home, Office,
+  COUNT(*) AS copies
+FROM hourly_sales_data
+GROUP BY hour_of_day, Kitchen, Sports, Tools, Fashion, Widgets, Electronics, Gadgets, Home, Office
+"""

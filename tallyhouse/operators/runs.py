@@ -55,3 +55,32 @@ def run_target_hour(runs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         intended.alias("intended"),
         (window_start == intended).alias("on_target"),
     )
+
+
+# Reference SQL (DuckDB) over the whole report_runs table.
+
+RUN_SCHEDULE_AUDIT_SQL = """
+WITH h AS (
+  SELECT unnest(generate_series(MIN(logical_time), MAX(logical_time), INTERVAL 1 HOUR)) AS logical_time
+  FROM report_runs),
+r AS (
+  SELECT logical_time, COUNT(*) AS runs, COUNT(*) FILTER (WHERE state = 'success') AS successes,
+    MIN(started_at) FILTER (WHERE state = 'success') AS first_start
+  FROM report_runs GROUP BY logical_time),
+a AS (
+  SELECT h.logical_time, COALESCE(r.runs, 0) AS runs, COALESCE(r.successes, 0) AS successes, r.first_start,
+    CAST(floor((epoch_us(r.first_start) - epoch_us(h.logical_time)) / 1000000) AS BIGINT) AS delay_seconds
+  FROM h LEFT JOIN r USING (logical_time))
+SELECT *, CASE WHEN runs = 0 THEN 'missing' WHEN successes = 0 THEN 'failed' WHEN successes > 1 THEN 'rerun'
+               WHEN delay_seconds > 300 THEN 'late' ELSE 'ok' END AS status
+FROM a
+"""
+
+RUN_TARGET_HOUR_SQL = f"""
+SELECT run_id, CAST(hour(timezone('{DEFAULT_ZONE}', started_at)) - 1 AS INTEGER) AS ref_hour,
+  date_trunc('hour', timezone('{DEFAULT_ZONE}', started_at)) - INTERVAL 1 HOUR AS window_start,
+  timezone('{DEFAULT_ZONE}', logical_time) - INTERVAL 1 HOUR AS intended,
+  date_trunc('hour', timezone('{DEFAULT_ZONE}', started_at)) - INTERVAL 1 HOUR
+    = timezone('{DEFAULT_ZONE}', logical_time) - INTERVAL 1 HOUR AS on_target
+FROM report_runs WHERE started_at IS NOT NULL
+"""

@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.messages import record_fields_sql
+from tallyhouse.functions.money import line_revenue_sql
+from tallyhouse.sql_text import LOCAL_TIME, max_case_cells, target_hour_sql
 from tallyhouse.functions.timeparse import (
     local_event_time, local_to_instant, require_utc_session, zoned_hour_before)
 from tallyhouse.operators import catalog, catalog_files, hours, offsets, records, revenue, runs
 from tallyhouse.plans import publish, report
 from tallyhouse.schemas import (
-    DEFAULT_CATEGORIES, DEFAULT_GROUP, DEFAULT_ZONE, ORDER_TOPIC, report_schema)
+    DEFAULT_AS_OF, DEFAULT_CATEGORIES, DEFAULT_GROUP, DEFAULT_ZONE, ORDER_TOPIC, report_schema)
 from tallyhouse.session import fresh_state_path, state_path
 from tallyhouse.sources.kafka import read_record_stream
 from tallyhouse.sources.tables import (
@@ -26,9 +29,6 @@ from tallyhouse.streaming import publish as stream_publish
 from tallyhouse.streaming import revenue as stream_revenue
 from tallyhouse.streaming.ingest import KEYED_ORDER_COLUMNS, ORDER_COLUMNS, QUARANTINE_COLUMNS
 
-# The run the jobs use when no as_of is given: 18:00:05 in Shanghai on
-# 15 June 2024, which reports hour 17.
-DEFAULT_AS_OF = "2024-06-15T10:00:05+00:00"
 
 
 def _t(spark, data_dir, name):
@@ -379,3 +379,33 @@ def stream_publish_orders(spark, data_dir, run_folder=None) -> DataFrame:
     _run(stream_publish.stream_publish_orders(orders, _t(spark, data_dir, "products"), f"{run}/checkpoint",
                                               topic_folder=f"{run}/topic", available_now=True))
     return spark.read.parquet(f"{run}/topic")
+
+
+# Reference SQL (DuckDB) for the jobs defined here.
+
+ORDER_EVENT_TIME_SQL = f"""
+SELECT product_id, quantity, price_per_unit, timestamp, {LOCAL_TIME} AS event_time,
+  timezone('{DEFAULT_ZONE}', {LOCAL_TIME}) AS event_utc
+FROM order_items
+"""
+
+PARTITIONED_FACT_WRITE_SQL = f"""
+SELECT CAST(t AS DATE) AS event_date, CAST(hour(t) AS INTEGER) AS event_hour, COUNT(*) AS rows
+FROM (SELECT {LOCAL_TIME} AS t FROM order_items) GROUP BY CAST(t AS DATE), hour(t)
+"""
+
+END_TO_END_REPORT_SQL = f"""
+WITH o AS (
+  SELECT product_id, quantity, price_per_unit, ts_text AS timestamp
+  FROM {record_fields_sql('(SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_messages)')}),
+t AS (SELECT *, {LOCAL_TIME} AS event_time FROM o),
+long AS (
+  SELECT p.Category, CAST(SUM({line_revenue_sql('t.quantity', 't.price_per_unit')}) AS FLOAT) AS Total_Revenue,
+    day(t.event_time) AS day_of_month, hour(t.event_time) AS hour_of_day
+  FROM t JOIN products p ON p.ProductID = t.product_id
+  WHERE hour(t.event_time) = {target_hour_sql()}
+  GROUP BY p.Category, day(t.event_time), hour(t.event_time))
+SELECT CAST(hour_of_day AS INTEGER) AS hour_of_day,
+  {max_case_cells()}
+FROM long GROUP BY hour_of_day
+"""

@@ -18,7 +18,11 @@ from tallyhouse.operators.hours import calendar_hour_filter, stage_hour_orders
 from tallyhouse.operators.revenue import (
     _category_cells, _join_categories, category_pivot, category_revenue,
     category_revenue_staged)
+from tallyhouse.functions.money import line_revenue_sql
+from tallyhouse.operators.revenue import CATEGORY_PIVOT_SQL, EXACT_ORDERS_SQL
 from tallyhouse.schemas import DEFAULT_CATEGORIES, DEFAULT_ZONE
+from tallyhouse.sql_text import (
+    LOCAL_TIME, exact_cells, max_case_cells, target_hour_sql, window_start_sql)
 
 
 def hourly_report(orders: DataFrame, products: DataFrame, as_of,
@@ -68,3 +72,44 @@ def corrected_hourly_report(orders: DataFrame, products: DataFrame, as_of,
     joined = _join_categories(per_product, products)
     start = last_complete_hour_start(as_of, zone, 1).alias("hour_start")
     return joined.groupBy(start).agg(*_category_cells(categories))
+
+
+# Reference SQL (DuckDB) for the default run: 18:00:05 Shanghai time on 15 June 2024.
+
+HOURLY_REPORT_SQL = f"""
+WITH t AS (SELECT *, {LOCAL_TIME} AS event_time FROM order_items),
+long AS (
+  SELECT p.Category, CAST(SUM({line_revenue_sql('t.quantity', 't.price_per_unit')}) AS FLOAT) AS Total_Revenue,
+    day(t.event_time) AS day_of_month, hour(t.event_time) AS hour_of_day
+  FROM t JOIN products p ON p.ProductID = t.product_id
+  WHERE hour(t.event_time) = {target_hour_sql()}
+  GROUP BY p.Category, day(t.event_time), hour(t.event_time))
+SELECT CAST(hour_of_day AS INTEGER) AS hour_of_day,
+  {max_case_cells()}
+FROM long GROUP BY hour_of_day
+"""
+
+REPORT_BACKFILL_SQL = f"""
+WITH by_hour AS ({CATEGORY_PIVOT_SQL})
+SELECT r.run_id, b.*
+FROM report_runs r
+JOIN by_hour b ON b.hour_of_day = hour(timezone('{DEFAULT_ZONE}', r.started_at)) - 1
+WHERE r.state = 'success' AND r.started_at IS NOT NULL
+"""
+
+REPORT_UPSERT_SQL = f"""
+SELECT hour_of_day, Kitchen, Sports, Tools, Fashion, Widgets, Electronics, Gadgets, Home, Office
+FROM hourly_sales_data WHERE hour_of_day <> {target_hour_sql()}
+UNION ALL
+SELECT * FROM ({HOURLY_REPORT_SQL})
+"""
+
+CORRECTED_HOURLY_REPORT_SQL = f"""
+WITH w AS (
+  SELECT * FROM ({EXACT_ORDERS_SQL})
+  WHERE event_time >= {window_start_sql()} AND event_time < {window_start_sql()} + INTERVAL 1 HOUR),
+j AS (SELECT p.Category, w.revenue FROM w JOIN products p ON p.ProductID = w.product_id)
+SELECT CAST({window_start_sql()} AS TIMESTAMP) AS hour_start,
+  {exact_cells()}
+FROM j HAVING COUNT(*) > 0
+"""

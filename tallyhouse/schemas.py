@@ -75,3 +75,7 @@ MONEY = T.DecimalType(38, 2)
 DEFAULT_GROUP = "order-landing"
 
 ORDER_TOPIC = "orders"
+
+# The report run jobs use when no as_of is given: 18:00:05 in Shanghai on
+# 15 June 2024, which reports hour 17.
+DEFAULT_AS_OF = "2024-06-15T10:00:05+00:00"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.messages import with_order_fields
+from tallyhouse.functions.messages import record_fields_sql, with_order_fields
+from tallyhouse.schemas import DEFAULT_GROUP
 from tallyhouse.operators.records import RECORD_KEY, validate_records
 from tallyhouse.operators.offsets import resume_offsets
 from tallyhouse.streaming.ledger import LEDGER_PARTITIONS, unseen_records, write_batch
@@ -94,3 +95,33 @@ def commits_for_batch(batch: DataFrame, group: str) -> DataFrame:
             .agg((F.max("offset") + 1).alias("committed_offset"))
             .select(F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
                     F.current_timestamp().alias("committed_at")))
+
+
+# Reference SQL (DuckDB): the final landed table over the whole record table.
+
+_TYPED = "product_id, quantity, price_per_unit, ts_text AS timestamp"
+
+STREAM_INGEST_SQL = f"SELECT {_TYPED} FROM {record_fields_sql('order_messages')}"
+
+DEDUPLICATED_STREAM_INGEST_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_messages)
+SELECT topic, "partition", "offset", {_TYPED} FROM {record_fields_sql('d')}
+"""
+
+VALIDATED_STREAM_INGEST_SQL = f"""
+SELECT {_TYPED}, event_time FROM {record_fields_sql('order_messages')}
+WHERE status = 'parsed' AND product_id IN (SELECT ProductID FROM products WHERE ProductID IS NOT NULL)
+"""
+
+RESUME_INGEST_FROM_COMMITS_SQL = f"""
+WITH c AS (
+  SELECT topic, "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS committed
+  FROM offset_commits WHERE group_id = '{DEFAULT_GROUP}' GROUP BY topic, "partition"),
+f AS (SELECT topic, "partition", MIN("offset") AS first_offset FROM order_messages GROUP BY topic, "partition"),
+r AS (SELECT f.topic, f."partition", COALESCE(c.committed, f.first_offset) AS resume_offset
+      FROM f LEFT JOIN c ON c.topic = f.topic AND c."partition" = f."partition"),
+d AS (SELECT DISTINCT ON (m.topic, m."partition", m."offset") m.*
+      FROM order_messages m JOIN r ON r.topic = m.topic AND r."partition" = m."partition"
+      WHERE m."offset" >= r.resume_offset)
+SELECT topic, "partition", "offset", {_TYPED} FROM {record_fields_sql('d')}
+"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.messages import classify_messages
+from tallyhouse.functions.messages import classify_messages, record_fields_sql
+from tallyhouse.functions.money import exact_revenue_sql
+from tallyhouse.sql_text import exact_cells
 from tallyhouse.functions.timeparse import local_to_instant
 from tallyhouse.operators.catalog import catalog_side
 from tallyhouse.operators.records import RECORD_KEY
@@ -119,3 +121,30 @@ def stream_report_upsert(spark: SparkSession, records: DataFrame, products: Data
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+# Reference SQL (DuckDB): the final report over the whole record table.
+
+_VALID_PRICED_SQL = f"""
+SELECT *, date_trunc('hour', event_time) AS hour_start,
+  {exact_revenue_sql('quantity', 'price_cents')} AS revenue
+FROM {record_fields_sql('(SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_messages)')}
+WHERE status = 'parsed'
+"""
+
+STREAM_HOURLY_REVENUE_SQL = f"""
+WITH v AS ({_VALID_PRICED_SQL}),
+j AS (SELECT v.hour_start, p.Category, v.revenue FROM v JOIN products p ON p.ProductID = v.product_id
+      WHERE v."timestamp" <= timezone('{DEFAULT_ZONE}', v.hour_start) + INTERVAL 3 HOUR)
+SELECT hour_start,
+  {exact_cells()}
+FROM j GROUP BY hour_start
+"""
+
+STREAM_REPORT_UPSERT_SQL = f"""
+WITH v AS ({_VALID_PRICED_SQL}),
+j AS (SELECT v.hour_start, p.Category, v.revenue FROM v JOIN products p ON p.ProductID = v.product_id)
+SELECT hour_start,
+  {exact_cells()}
+FROM j GROUP BY hour_start
+"""
