@@ -93,23 +93,36 @@ def order_fields(value) -> Column:
     )
 
 
-def with_order_fields(messages, value_col: str = "value", keep=()):
-    """Messages parsed into the order columns, keeping the ``keep`` columns first.
+def _typed_fields(messages, value_col, keep, extra: bool):
+    """Parse each value once and type its fields, behind a ``Generate`` barrier.
 
-    The value is parsed once into a helper column and the typed fields are
-    taken from it, so the JSON text is read a single time per record.
+    The fields are produced by ``inline`` over a one-element array.  Catalyst
+    does not push a filter on generated columns below the generator, so a
+    later filter on the fields (or on the record class) is evaluated on the
+    typed columns instead of re-inlining the JSON parse for every reference.
     """
     obj = "__order_object"
     parsed = messages.select(*keep, parse_object(value_col).alias(obj))
     kept = [c for c in parsed.columns if c != obj]
     o = F.col(obj)
-    return parsed.select(
-        *kept,
+    fields = [o.isNull().alias("__not_json")] if extra else []
+    fields += [
         json_int(o, "product_id").alias("product_id"),
         json_int(o, "quantity").alias("quantity"),
         json_float(o, "price_per_unit").alias("price_per_unit"),
-        json_string(o, "timestamp").alias("timestamp"),
-    )
+    ]
+    if extra:
+        fields.append(json_cents(o, "price_per_unit").alias("price_cents"))
+    fields.append(json_string(o, "timestamp").alias("timestamp"))
+    return parsed.select(*kept, F.inline(F.array(F.struct(*fields))))
+
+
+def with_order_fields(messages, value_col: str = "value", keep=()):
+    """Messages parsed into the four order columns, keeping the ``keep`` columns first.
+
+    Each value is parsed a single time per record.
+    """
+    return _typed_fields(messages, value_col, keep, extra=False)
 
 
 def classify_messages(messages, value_col: str = "value", keep=()):
@@ -120,19 +133,8 @@ def classify_messages(messages, value_col: str = "value", keep=()):
     ``event_time`` (strictly parsed local time) and ``status``: one of
     ``not_json``, ``bad_field``, ``bad_timestamp`` or ``parsed``.
     """
-    obj = "__order_object"
-    parsed = messages.select(*keep, parse_object(value_col).alias(obj))
-    kept = [c for c in parsed.columns if c != obj]
-    o = F.col(obj)
-    typed = parsed.select(
-        *kept,
-        o.isNull().alias("__not_json"),
-        json_int(o, "product_id").alias("product_id"),
-        json_int(o, "quantity").alias("quantity"),
-        json_float(o, "price_per_unit").alias("price_per_unit"),
-        json_cents(o, "price_per_unit").alias("price_cents"),
-        json_string(o, "timestamp").alias("timestamp"),
-    ).withColumn("event_time", strict_event_time("timestamp"))
+    typed = _typed_fields(messages, value_col, keep, extra=True) \
+        .withColumn("event_time", strict_event_time("timestamp"))
     bad_field = (F.col("product_id").isNull() | F.col("quantity").isNull()
                  | F.col("price_per_unit").isNull() | F.col("timestamp").isNull())
     status = (F.when(F.col("__not_json"), F.lit("not_json"))

@@ -188,7 +188,10 @@ def partitioned_fact_write(spark, data_dir, warehouse=None) -> DataFrame:
     parted = orders.select(*ORDER_COLUMNS, F.to_date(local).alias("event_date"),
                            F.hour(local).alias("event_hour"))
     path = _warehouse(spark, warehouse, "order_items_by_hour")
-    (parted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # REBALANCE groups each hour's rows into few tasks (few files per hour)
+    # while AQE splits an hour that is too large for one task.
+    (parted.hint("rebalance", "event_date", "event_hour")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date", "event_hour").parquet(path))
     return (spark.read.parquet(path).groupBy("event_date", "event_hour")
             .agg(F.count(F.lit(1)).alias("rows")))

@@ -16,7 +16,7 @@ from tallyhouse.schemas import DEFAULT_CATEGORIES, DEFAULT_ZONE, MONEY
 from tallyhouse.streaming.ledger import (
     LEDGER_PARTITIONS, table_exists, unseen_records, write_batch)
 
-HOUR_KEY = "hour_key"
+REPORT_DATE = "report_date"
 
 
 def priced_valid_records(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -87,8 +87,9 @@ def stream_report_upsert(spark: SparkSession, records: DataFrame, products: Data
     """Keep a dated hourly report current: every micro-batch upserts the hours it touched.
 
     Each micro-batch lands its new valid records once (record ledger), writes
-    its per-hour revenue deltas keyed by batch id, and rewrites the touched
-    hours of the report as the sum of all deltas for them.  A replayed batch
+    its per-hour revenue deltas keyed by batch id, and rewrites the days it
+    touched (the report is partitioned by local date) as the sum of all deltas
+    for their hours.  A replayed batch
     rewrites the same delta and the same hours, so the report stays exact.
     Late records are never dropped.
     """
@@ -107,15 +108,13 @@ def stream_report_upsert(spark: SparkSession, records: DataFrame, products: Data
         write_batch(delta, deltas, batch_id)
         fresh.unpersist()
         touched = (spark.read.parquet(deltas).where(F.col("batch_id") == batch_id)
-                   .select("hour_start").distinct())
-        if not table_exists(spark, deltas):
-            return
-        all_deltas = spark.read.parquet(deltas).join(F.broadcast(touched), "hour_start", "left_semi")
-        totals = (all_deltas.groupBy("hour_start")
-                  .agg(*[F.sum(c).cast(MONEY).alias(c) for c in categories])
-                  .withColumn(HOUR_KEY, F.date_format("hour_start", "yyyyMMddHH")))
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(HOUR_KEY).parquet(report_table))
+                   .select(F.to_date("hour_start").alias(REPORT_DATE)).distinct())
+        all_deltas = (spark.read.parquet(deltas).withColumn(REPORT_DATE, F.to_date("hour_start"))
+                      .join(F.broadcast(touched), REPORT_DATE, "left_semi"))
+        totals = (all_deltas.groupBy(REPORT_DATE, "hour_start")
+                  .agg(*[F.sum(c).cast(MONEY).alias(c) for c in categories]))
+        (totals.repartition(REPORT_DATE).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(REPORT_DATE).parquet(report_table))
 
     writer = records.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if available_now:
