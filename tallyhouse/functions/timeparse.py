@@ -25,7 +25,9 @@ def _as_col(c) -> Column:
 
 def _from_fields(text: Column, shape: str) -> Column:
     parts = F.split(text, "-")
-    fields = [parts.getItem(i).try_cast("int") for i in range(6)]
+    # get() yields NULL past the end, so text with fewer fields cannot raise
+    # even when Spark evaluates a field ahead of the shape check.
+    fields = [F.get(parts, i).try_cast("int") for i in range(6)]
     # Seconds run 0-59; make_timestamp would roll a 60 into the next minute.
     return F.when(text.rlike(shape) & (fields[5] < 60), F.try_make_timestamp_ntz(*fields))
 

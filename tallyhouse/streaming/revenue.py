@@ -41,15 +41,19 @@ def on_time(priced: DataFrame, allowance_hours: int = 2) -> DataFrame:
 
 
 def hourly_revenue_stream(records: DataFrame, products: DataFrame, allowance_hours: int = 2,
-                          zone: str = DEFAULT_ZONE, categories=DEFAULT_CATEGORIES) -> DataFrame:
+                          zone: str = DEFAULT_ZONE, categories=DEFAULT_CATEGORIES,
+                          disorder_hours: int = 1) -> DataFrame:
     """Streaming aggregate of on-time records per dated hour, emitted once the hour closes.
 
-    The watermark runs on the hour's instant with a delay of the hour itself
-    plus the allowance, so no record that counts is dropped as late while its
-    hour is open.  Copies of a record are dropped within the same watermark,
-    which bounds the deduplication state.
+    Whether a record counts is decided by its own record timestamp (at most
+    ``allowance_hours`` after its hour ends), independent of batching.  The
+    watermark runs on the hour's instant and trails the newest hour by the
+    hour itself, the allowance and ``disorder_hours``: a stream that arrives
+    in record-timestamp order, as a topic does, never has a counting record
+    dropped as late.  Copies of a record are dropped within the same
+    watermark, which bounds the deduplication state.
     """
-    delay = f"{allowance_hours + 2} hours"
+    delay = f"{allowance_hours + 1 + disorder_hours} hours"
     priced = on_time(priced_valid_records(records, zone), allowance_hours).withWatermark("hour_utc", delay)
     distinct = priced.dropDuplicates([*RECORD_KEY, "hour_utc"])
     side = catalog_side(products, "Category")
