@@ -14,7 +14,7 @@ from tallyhouse.operators.records import RECORD_KEY
 from tallyhouse.operators.revenue import _category_cells, wide_exact_report
 from tallyhouse.schemas import DEFAULT_CATEGORIES, DEFAULT_ZONE, MONEY
 from tallyhouse.streaming.ledger import (
-    LEDGER_PARTITIONS, table_exists, unseen_records, write_batch)
+    LEDGER_PARTITIONS, unseen_records, write_batch)
 
 REPORT_DATE = "report_date"
 
@@ -91,9 +91,9 @@ def stream_report_upsert(spark: SparkSession, records: DataFrame, products: Data
     """Keep a dated hourly report current: every micro-batch upserts the hours it touched.
 
     Each micro-batch lands its new valid records once (record ledger), writes
-    its per-hour revenue deltas keyed by batch id, and rewrites the days it
-    touched (the report is partitioned by local date) as the sum of all deltas
-    for their hours.  A replayed batch
+    its per-hour revenue deltas keyed by (local date, batch id), and rewrites
+    the days it touched (the report is partitioned by local date) as the sum
+    of all deltas of those days, read with partition pruning.  A replayed batch
     rewrites the same delta and the same hours, so the report stays exact.
     Late records are never dropped.
     """
@@ -108,13 +108,15 @@ def stream_report_upsert(spark: SparkSession, records: DataFrame, products: Data
         joined = fresh.join(side, fresh["product_id"] == side["ProductID"], "inner")
         per_hour = (joined.groupBy("hour_start", "Category")
                     .agg(F.sum("revenue").cast(MONEY).alias("revenue")))
-        delta = wide_exact_report(per_hour, "hour_start", categories)
-        write_batch(delta, deltas, batch_id)
+        delta = (wide_exact_report(per_hour, "hour_start", categories)
+                 .withColumn(REPORT_DATE, F.to_date("hour_start")))
+        # The days this batch touched: at most the span of its event times.
+        days = [r[REPORT_DATE] for r in delta.select(REPORT_DATE).distinct().collect()]
+        write_batch(delta, deltas, batch_id, (REPORT_DATE, "batch_id"))
         fresh.unpersist()
-        touched = (spark.read.parquet(deltas).where(F.col("batch_id") == batch_id)
-                   .select(F.to_date("hour_start").alias(REPORT_DATE)).distinct())
-        all_deltas = (spark.read.parquet(deltas).withColumn(REPORT_DATE, F.to_date("hour_start"))
-                      .join(F.broadcast(touched), REPORT_DATE, "left_semi"))
+        if not days:
+            return
+        all_deltas = spark.read.parquet(deltas).where(F.col(REPORT_DATE).isin(days))
         totals = (all_deltas.groupBy(REPORT_DATE, "hour_start")
                   .agg(*[F.sum(c).cast(MONEY).alias(c) for c in categories]))
         (totals.repartition(REPORT_DATE).write.mode("overwrite")
