@@ -8,7 +8,7 @@ and the join sees a table the size of the catalog, not of the order history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import (
@@ -167,6 +167,40 @@ def dynamic_category_pivot(orders: DataFrame, products: DataFrame,
     return wide_exact_report(per_bucket, "hour_start", categories)
 
 
+def hourly_order_counts(orders: DataFrame) -> DataFrame:
+    """Per dated local hour: order lines, units and the exact number of distinct products.
+
+    Distinct products are counted from (hour, product) pairs reduced map-side,
+    so a hot product adds one pair per hour and task, not one per order.
+    """
+    timed = _timed(orders).where(F.col("event_time").isNotNull())
+    per_product = (timed.groupBy(hour_start_of().alias("hour_start"), "product_id")
+                   .agg(F.count(F.lit(1)).alias("lines"),
+                        F.sum(F.col("quantity").cast("bigint")).alias("units")))
+    return (per_product.groupBy("hour_start")
+            .agg(F.sum("lines").cast("bigint").alias("lines"),
+                 F.sum("units").cast("bigint").alias("units"),
+                 F.count("product_id").alias("distinct_products")))
+
+
+def product_revenue_top_k(orders: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """The k listed products with the highest exact revenue per local date.
+
+    Ties go to the smaller product id.  Revenue is summed per (date, product)
+    first; the ``row_number() <= k`` filter lets Spark keep only k rows per
+    date in each partition before the window's shuffle.
+    """
+    known = catalog_side(products).select("ProductID").distinct()
+    per_product = (_exact_orders(orders)
+                   .groupBy(F.to_date("event_time").alias("order_date"), "product_id")
+                   .agg(F.sum("revenue").cast(MONEY).alias("revenue")))
+    listed = per_product.join(known, per_product["product_id"] == known["ProductID"], "left_semi")
+    rank = F.row_number().over(Window.partitionBy("order_date")
+                               .orderBy(F.col("revenue").desc(), F.col("product_id")))
+    return (listed.withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("order_date", "rank", "product_id", "revenue"))
+
+
 # ---------------------------------------------------------------------------
 # Orders the report loses, and price checks.
 
@@ -343,3 +377,21 @@ SELECT hour_of_day, Kitchen, Sports, Tools, Fashion, Widgets, Electronics, Gadge
 FROM hourly_sales_data
 GROUP BY hour_of_day, Kitchen, Sports, Tools, Fashion, Widgets, Electronics, Gadgets, Home, Office
 """
+
+HOURLY_ORDER_COUNTS_SQL = f"""
+SELECT date_trunc('hour', event_time) AS hour_start, COUNT(*) AS lines,
+  CAST(SUM(quantity) AS BIGINT) AS units, COUNT(DISTINCT product_id) AS distinct_products
+FROM (SELECT *, {LOCAL_TIME} AS event_time FROM order_items)
+WHERE event_time IS NOT NULL
+GROUP BY date_trunc('hour', event_time)
+"""
+
+PRODUCT_REVENUE_TOP_K_SQL = f"""
+WITH r AS (
+  SELECT CAST(event_time AS DATE) AS order_date, product_id, CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue
+  FROM ({EXACT_ORDERS_SQL}) o
+  WHERE product_id IN (SELECT ProductID FROM products WHERE ProductID IS NOT NULL)
+  GROUP BY CAST(event_time AS DATE), product_id),
+k AS (SELECT *, row_number() OVER (PARTITION BY order_date ORDER BY revenue DESC, product_id) AS rank FROM r)
+SELECT order_date, rank, product_id, revenue FROM k WHERE rank <= 5
+"""

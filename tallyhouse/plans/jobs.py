@@ -147,6 +147,14 @@ def dynamic_category_pivot(spark, data_dir) -> DataFrame:
     return revenue.dynamic_category_pivot(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"))
 
 
+def hourly_order_counts(spark, data_dir) -> DataFrame:
+    return revenue.hourly_order_counts(_t(spark, data_dir, "order_items"))
+
+
+def product_revenue_top_k(spark, data_dir, k=5) -> DataFrame:
+    return revenue.product_revenue_top_k(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"), k)
+
+
 def unlisted_category_revenue(spark, data_dir, categories=DEFAULT_CATEGORIES) -> DataFrame:
     return revenue.unlisted_category_revenue(_t(spark, data_dir, "order_items"),
                                              _t(spark, data_dir, "products"), categories)
