@@ -24,12 +24,11 @@ def _as_col(c) -> Column:
 
 
 def _from_fields(text: Column, shape: str) -> Column:
-    parts = F.split(text, "-")
-    # get() yields NULL past the end, so text with fewer fields cannot raise
-    # even when Spark evaluates a field ahead of the shape check.
-    fields = [F.get(parts, i).try_cast("int") for i in range(6)]
-    # Seconds run 0-59; make_timestamp would roll a 60 into the next minute.
-    return F.when(text.rlike(shape) & (fields[5] < 60), F.try_make_timestamp_ntz(*fields))
+    # The shape check nulls the text before it is split, rather than wrapping
+    # the construction in CASE WHEN: Spark does not share subexpressions that
+    # sit inside a conditional branch, so the split would run once per field.
+    # get() yields NULL past the end, so text with fewer fields cannot raise.
+    return _time_from_parts(F.split(F.when(text.rlike(shape), text), "-"))
 
 
 def local_event_time(text) -> Column:
@@ -46,6 +45,29 @@ def strict_event_time(text) -> Column:
     return _from_fields(_as_col(text), STRICT_TEXT)
 
 
+def _time_from_parts(parts: Column) -> Column:
+    fields = [F.get(parts, i).try_cast("int") for i in range(6)]
+    # Seconds run 0-59; make_timestamp would roll a 60 into the next minute.
+    second = F.when(fields[5] < 60, fields[5])
+    return F.try_make_timestamp_ntz(*fields[:5], second)
+
+
+def with_local_time(df, text_col: str = "timestamp", name: str = "event_time"):
+    """Add the local date-time of ``text_col`` as a plain column ``name``.
+
+    The text is checked and split once in a projection; the time is then
+    built by ``inline`` over a one-element array.  Catalyst does not push
+    filters on generated columns below the generator, so filters on the time
+    (hour, range, NULL) read the column instead of re-parsing the text inside
+    the filter, where Spark shares no subexpressions.
+    """
+    parts = "__time_parts"
+    text = F.col(text_col)
+    split = df.select("*", F.split(F.when(text.rlike(LENIENT_TEXT), text), "-").alias(parts))
+    built = F.struct(_time_from_parts(F.col(parts)).alias(name))
+    return split.select(*[F.col(c) for c in df.columns], F.inline(F.array(built)))
+
+
 def format_event_time(ts) -> Column:
     """Format a local date-time as the producer's event text."""
     return F.date_format(_as_col(ts), "yyyy-MM-dd-HH-mm-ss")

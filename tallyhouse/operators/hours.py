@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.timeparse import (
-    last_complete_hour_end, last_complete_hour_start, local_event_time,
-    zoned_hour_before)
+    last_complete_hour_end, last_complete_hour_start, with_local_time, zoned_hour_before)
 from tallyhouse.schemas import DEFAULT_ZONE
 from tallyhouse.sql_text import LOCAL_TIME, target_hour_sql, window_start_sql
 
@@ -19,7 +18,7 @@ from tallyhouse.sql_text import LOCAL_TIME, target_hour_sql, window_start_sql
 def with_event_time(orders: DataFrame, text_col: str = "timestamp",
                     name: str = "event_time") -> DataFrame:
     """Add the local date-time parsed from the event text (fields padded or not)."""
-    return orders.withColumn(name, local_event_time(text_col))
+    return with_local_time(orders, text_col, name)
 
 
 def previous_hour_filter(orders: DataFrame, as_of, zone: str = DEFAULT_ZONE) -> DataFrame:

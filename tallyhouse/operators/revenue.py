@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import (
     exact_revenue, exact_revenue_sql, line_revenue, line_revenue_sql, money_sum,
     to_report_float, zero_money)
-from tallyhouse.functions.timeparse import local_event_time
+from tallyhouse.functions.timeparse import with_local_time
 from tallyhouse.operators.catalog import catalog_side
 from tallyhouse.operators.joins import bounded_broadcast
 from tallyhouse.schemas import DEFAULT_CATEGORIES, MONEY
@@ -24,7 +24,7 @@ from tallyhouse.sql_text import LOCAL_TIME, category_list_sql, exact_cells, max_
 def _timed(orders: DataFrame) -> DataFrame:
     if "event_time" in orders.columns:
         return orders
-    return orders.withColumn("event_time", local_event_time("timestamp"))
+    return with_local_time(orders)
 
 
 def _join_categories(per_product: DataFrame, products: DataFrame) -> DataFrame:
