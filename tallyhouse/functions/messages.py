@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.timeparse import strict_event_time
+from tallyhouse.functions.timeparse import with_local_time
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -93,28 +93,49 @@ def order_fields(value) -> Column:
     )
 
 
+_FIELDS = ("product_id", "quantity", "price_per_unit", "timestamp")
+
+
 def _typed_fields(messages, value_col, keep, extra: bool):
     """Parse each value once and type its fields, behind a ``Generate`` barrier.
 
-    The fields are produced by ``inline`` over a one-element array.  Catalyst
-    does not push a filter on generated columns below the generator, so a
-    later filter on the fields (or on the record class) is evaluated on the
-    typed columns instead of re-inlining the JSON parse for every reference.
+    Projections (which share common subexpressions) parse the value, take each
+    field's sub-value once, and read its JSON type and typed value; the
+    generator only compares those.  Catalyst does not push a filter on
+    generated columns below the generator, so a later filter on the fields (or
+    on the record class) reads the typed columns instead of re-inlining the
+    JSON parse for every reference.
     """
     obj = "__order_object"
     parsed = messages.select(*keep, parse_object(value_col).alias(obj))
     kept = [c for c in parsed.columns if c != obj]
     o = F.col(obj)
-    fields = [o.isNull().alias("__not_json")] if extra else []
-    fields += [
-        json_int(o, "product_id").alias("product_id"),
-        json_int(o, "quantity").alias("quantity"),
-        json_float(o, "price_per_unit").alias("price_per_unit"),
-    ]
+    subs = parsed.select(*kept, o.isNull().alias("__not_json"),
+                         *[F.variant_get(o, f"$.{f}", "variant").alias(f"__v_{f}") for f in _FIELDS])
+    v = {f: F.col(f"__v_{f}") for f in _FIELDS}
+    typed = subs.select(
+        *kept, "__not_json",
+        *[F.schema_of_variant(v[f]).alias(f"__k_{f}") for f in _FIELDS],
+        F.try_variant_get(v["product_id"], "$", "bigint").alias("__l_product_id"),
+        F.try_variant_get(v["quantity"], "$", "bigint").alias("__l_quantity"),
+        F.try_variant_get(v["price_per_unit"], "$", "float").alias("__f_price"),
+        F.round(F.try_variant_get(v["price_per_unit"], "$", "decimal(38,12)"), 2).alias("__c_price"),
+        F.variant_get(v["timestamp"], "$", "string").alias("__s_timestamp"),
+    )
+    k = {f: F.col(f"__k_{f}") for f in _FIELDS}
+
+    def as_int(f):
+        n = F.col(f"__l_{f}")
+        return F.when((k[f] == "BIGINT") & n.between(INT_MIN, INT_MAX), n.cast("int"))
+
+    number = _is_number(k["price_per_unit"])
+    fields = [F.col("__not_json").alias("__not_json")] if extra else []
+    fields += [as_int("product_id").alias("product_id"), as_int("quantity").alias("quantity"),
+               F.when(number, F.col("__f_price")).alias("price_per_unit")]
     if extra:
-        fields.append(json_cents(o, "price_per_unit").alias("price_cents"))
-    fields.append(json_string(o, "timestamp").alias("timestamp"))
-    return parsed.select(*kept, F.inline(F.array(F.struct(*fields))))
+        fields.append(F.when(number, F.col("__c_price")).alias("price_cents"))
+    fields.append(F.when(k["timestamp"] == "STRING", F.col("__s_timestamp")).alias("timestamp"))
+    return typed.select(*kept, F.inline(F.array(F.struct(*fields))))
 
 
 def with_order_fields(messages, value_col: str = "value", keep=()):
@@ -133,8 +154,8 @@ def classify_messages(messages, value_col: str = "value", keep=()):
     ``event_time`` (strictly parsed local time) and ``status``: one of
     ``not_json``, ``bad_field``, ``bad_timestamp`` or ``parsed``.
     """
-    typed = _typed_fields(messages, value_col, keep, extra=True) \
-        .withColumn("event_time", strict_event_time("timestamp"))
+    typed = with_local_time(_typed_fields(messages, value_col, keep, extra=True),
+                            "timestamp", "event_time", strict=True)
     bad_field = (F.col("product_id").isNull() | F.col("quantity").isNull()
                  | F.col("price_per_unit").isNull() | F.col("timestamp").isNull())
     status = (F.when(F.col("__not_json"), F.lit("not_json"))

@@ -52,7 +52,7 @@ def _time_from_parts(parts: Column) -> Column:
     return F.try_make_timestamp_ntz(*fields[:5], second)
 
 
-def with_local_time(df, text_col: str = "timestamp", name: str = "event_time"):
+def with_local_time(df, text_col: str = "timestamp", name: str = "event_time", strict: bool = False):
     """Add the local date-time of ``text_col`` as a plain column ``name``.
 
     The text is checked and split once in a projection; the time is then
@@ -63,7 +63,8 @@ def with_local_time(df, text_col: str = "timestamp", name: str = "event_time"):
     """
     parts = "__time_parts"
     text = F.col(text_col)
-    split = df.select("*", F.split(F.when(text.rlike(LENIENT_TEXT), text), "-").alias(parts))
+    shape = STRICT_TEXT if strict else LENIENT_TEXT
+    split = df.select("*", F.split(F.when(text.rlike(shape), text), "-").alias(parts))
     built = F.struct(_time_from_parts(F.col(parts)).alias(name))
     return split.select(*[F.col(c) for c in df.columns], F.inline(F.array(built)))
 
