@@ -184,7 +184,7 @@ def record_fields_sql(source: str = "order_messages") -> str:
 
     Adds ``product_id, quantity, price_per_unit, price_cents, ts_text,
     event_time`` and ``status`` beside the record columns, as
-    :func:`classify_messages` does.  Used by reference SQL.
+    :func:`classify_messages` does.  Used by the result SQL.
     """
     from tallyhouse.functions.timeparse import local_time_sql
 

@@ -131,7 +131,7 @@ def last_complete_hour_end(as_of, zone: str) -> Column:
 def local_time_sql(text: str, strict: bool = False) -> str:
     """DuckDB expression for :func:`local_event_time` (or :func:`strict_event_time`) of ``text``.
 
-    Used by reference SQL that states what the Spark queries return.
+    Used by the result SQL that states what the Spark queries return.
     """
     shape = STRICT_TEXT if strict else LENIENT_TEXT
     part = [f"TRY_CAST(split_part({text}, '-', {i}) AS BIGINT)" for i in range(1, 7)]

@@ -79,7 +79,7 @@ def catalog_validation(products: DataFrame, categories=DEFAULT_CATEGORIES) -> Da
     return row_issues.unionByName(duplicates)
 
 
-# Reference SQL (DuckDB) over the whole tables.
+# Result SQL (DuckDB) over the whole tables.
 
 CATALOG_JOIN_SQL = """
 SELECT o.product_id, o.quantity, o.price_per_unit, o.timestamp, p.Category, p.Price

@@ -15,6 +15,10 @@ from tallyhouse.schemas import DEFAULT_ZONE
 from tallyhouse.sql_text import LOCAL_TIME, target_hour_sql, window_start_sql
 
 
+# Partition columns of the order table when it is laid out by event date and hour.
+PARTITION_DATE, PARTITION_HOUR = "event_date", "event_hour"
+
+
 def with_event_time(orders: DataFrame, text_col: str = "timestamp",
                     name: str = "event_time") -> DataFrame:
     """Add the local date-time parsed from the event text (fields padded or not)."""
@@ -24,11 +28,16 @@ def with_event_time(orders: DataFrame, text_col: str = "timestamp",
 def previous_hour_filter(orders: DataFrame, as_of, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Orders whose event hour of day is the zone's hour of ``as_of`` minus one, on any date.
 
-    Adds ``event_time``.  At local midnight the target hour is -1, so nothing
+    Adds ``event_time``.  On an order table partitioned by ``event_hour`` only
+    that hour's partitions are read.  At local midnight the target hour is -1, so nothing
     is selected; NULL or unreadable times drop out.
     """
+    target = zoned_hour_before(as_of, zone)
+    if PARTITION_HOUR in orders.columns:
+        # Orders laid out by event hour: prune to the target hour's partitions.
+        orders = orders.where(F.col(PARTITION_HOUR) == target)
     timed = with_event_time(orders)
-    return timed.where(F.hour("event_time") == zoned_hour_before(as_of, zone))
+    return timed.where(F.hour("event_time") == target)
 
 
 def add_day_hour(orders: DataFrame) -> DataFrame:
@@ -58,11 +67,14 @@ def calendar_hour_filter(orders: DataFrame, as_of, zone: str = DEFAULT_ZONE,
         raise ValueError("hours must be at least 1")
     start = last_complete_hour_start(as_of, zone, hours)
     end = last_complete_hour_end(as_of, zone)
+    if PARTITION_DATE in orders.columns:
+        # Orders laid out by event date: prune to the window's dates.
+        orders = orders.where(F.col(PARTITION_DATE).between(F.to_date(start), F.to_date(end)))
     timed = with_event_time(orders)
     return timed.where((F.col("event_time") >= start) & (F.col("event_time") < end))
 
 
-# Reference SQL (DuckDB) for the default run: 18:00:05 Shanghai time on 15 June 2024.
+# Result SQL (DuckDB) for the default run: 18:00:05 Shanghai time on 15 June 2024.
 
 STAGE_HOUR_ORDERS_SQL = f"""
 SELECT product_id, quantity, price_per_unit,

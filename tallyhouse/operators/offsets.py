@@ -102,7 +102,7 @@ def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     return gaps.withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
 
 
-# Reference SQL (DuckDB) over the whole tables.
+# Result SQL (DuckDB) over the whole tables.
 
 LATEST_COMMITS_SQL = """
 SELECT group_id, topic, "partition",

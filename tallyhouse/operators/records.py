@@ -92,7 +92,7 @@ def late_arrivals(messages: DataFrame, lateness_seconds: int = 3600,
                     F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds")))
 
 
-# Reference SQL (DuckDB) over the whole record table.
+# Result SQL (DuckDB) over the whole record table.
 
 CHECKED_RECORDS_SQL = f"""
 SELECT *,

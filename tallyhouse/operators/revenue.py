@@ -285,7 +285,7 @@ def report_history_dedupe(report_rows: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# Result SQL (DuckDB, tables as views under their names) stating what the
 # queries above return over the whole tables; tests compare the two.
 
 

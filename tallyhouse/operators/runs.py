@@ -57,7 +57,7 @@ def run_target_hour(runs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the whole report_runs table.
+# Result SQL (DuckDB) over the whole report_runs table.
 
 RUN_SCHEDULE_AUDIT_SQL = """
 WITH h AS (

@@ -23,7 +23,7 @@ from tallyhouse.schemas import (
 from tallyhouse.session import fresh_state_path, state_path
 from tallyhouse.sources.kafka import read_record_stream
 from tallyhouse.sources.tables import (
-    append_rows, read_table, replace_partition, replace_table)
+    append_rows, read_table, replace_partition, replace_table, write_partitioned)
 from tallyhouse.streaming import ingest as stream_ingest_jobs
 from tallyhouse.streaming import publish as stream_publish
 from tallyhouse.streaming import revenue as stream_revenue
@@ -106,7 +106,7 @@ def report_upsert(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
         history.write.partitionBy("hour_of_day").parquet(path)
     if h >= 0:
         new_row = report.hourly_report(orders, products, as_of, zone, categories)
-        replace_partition(spark, new_row, path, "hour_of_day", int(h))
+        replace_partition(spark, new_row, path, {"hour_of_day": int(h)})
     return result
 
 
@@ -119,8 +119,8 @@ def corrected_hourly_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_Z
     start = spark.range(1).select(
         hours.last_complete_hour_start(as_of, zone).alias("s")).first()["s"]
     path = _warehouse(spark, warehouse, "dated_hourly_sales")
-    replace_partition(spark, row.withColumn("hour_key", F.lit(start.strftime("%Y%m%d%H"))),
-                      path, "hour_key", start.strftime("%Y%m%d%H"))
+    key = start.strftime("%Y%m%d%H")
+    replace_partition(spark, row.withColumn("hour_key", F.lit(key)), path, {"hour_key": key})
     return row
 
 
@@ -189,22 +189,33 @@ def order_event_time(spark, data_dir, zone=DEFAULT_ZONE) -> DataFrame:
                          local_to_instant(local, zone).alias("event_utc"))
 
 
-def partitioned_fact_write(spark, data_dir, warehouse=None) -> DataFrame:
-    """Write the order table partitioned by local event date and hour; describe the partitions."""
-    orders = _t(spark, data_dir, "order_items")
+def orders_by_event_hour(orders: DataFrame) -> DataFrame:
+    """Orders with their local ``event_date`` and ``event_hour`` (NULL when the time is unreadable)."""
     local = local_event_time("timestamp")
-    parted = orders.select(*ORDER_COLUMNS, F.to_date(local).alias("event_date"),
-                           F.hour(local).alias("event_hour"))
+    return orders.select(*ORDER_COLUMNS, F.to_date(local).alias("event_date"),
+                         F.hour(local).alias("event_hour"))
+
+
+def partitioned_fact_write(spark, data_dir, warehouse=None) -> DataFrame:
+    """Write the order table partitioned by local event date and hour; describe the partitions.
+
+    Hourly jobs reading this layout prune to their hour's partitions.  Use
+    :func:`rewrite_order_hour` to replace a single (date, hour) partition.
+    """
     path = _warehouse(spark, warehouse, "order_items_by_hour")
-    # REBALANCE groups each hour's rows into few tasks (few files per hour)
-    # while AQE splits an hour that is too large for one task.
-    (parted.hint("rebalance", "event_date", "event_hour")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date", "event_hour").parquet(path))
+    write_partitioned(orders_by_event_hour(_t(spark, data_dir, "order_items")), path,
+                      ("event_date", "event_hour"))
     return (spark.read.parquet(path).groupBy("event_date", "event_hour")
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def rewrite_order_hour(spark, orders: DataFrame, path: str, event_date, event_hour: int) -> None:
+    """Replace one (event_date, event_hour) partition of the laid-out order table."""
+    rows = orders_by_event_hour(orders).where(
+        (F.col("event_date") == F.lit(event_date)) & (F.col("event_hour") == event_hour))
+    replace_partition(spark, rows, path, {"event_date": event_date, "event_hour": event_hour})
+
+
 # ---------------------------------------------------------------------------
 # Catalog.
 
@@ -392,7 +403,7 @@ def stream_publish_orders(spark, data_dir, run_folder=None) -> DataFrame:
     return spark.read.parquet(f"{run}/topic")
 
 
-# Reference SQL (DuckDB) for the jobs defined here.
+# Result SQL (DuckDB) for the jobs defined here.
 
 ORDER_EVENT_TIME_SQL = f"""
 SELECT product_id, quantity, price_per_unit, timestamp, {LOCAL_TIME} AS event_time,

@@ -10,17 +10,27 @@ from tallyhouse.operators.catalog import price_map
 from tallyhouse.operators.joins import bounded_broadcast
 
 
-def priced_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
+def priced_orders(orders: DataFrame, products: DataFrame, on_unknown: str = "drop") -> DataFrame:
     """Orders of listed products with quantity and time, stamped with the catalog price.
 
     The price is that of the id's last catalog row in stored order, so each
-    order gets exactly one price; repeated orders stay repeated.
+    order gets exactly one price; repeated orders stay repeated.  With
+    ``on_unknown="raise"`` an order whose id is not listed fails the job
+    instead of being dropped.
     """
     prices = price_map(products).select("ProductID", "Price")
     if not orders.isStreaming:
         prices = bounded_broadcast(prices)
     built = orders.where(F.col("quantity").isNotNull() & F.col("timestamp").isNotNull())
-    return built.join(prices, built["product_id"] == prices["ProductID"], "inner")
+    if on_unknown == "drop":
+        return built.join(prices, built["product_id"] == prices["ProductID"], "inner")
+    if on_unknown != "raise":
+        raise ValueError("on_unknown is 'drop' or 'raise'")
+    joined = built.join(prices, built["product_id"] == prices["ProductID"], "left")
+    missing = F.raise_error(F.concat(F.lit("no catalog price for product "),
+                                     F.col("product_id").cast("string")))
+    return joined.withColumn("ProductID", F.when(F.col("ProductID").isNull(), missing)
+                             .otherwise(F.col("ProductID")))
 
 
 def order_messages(orders: DataFrame, products: DataFrame) -> DataFrame:

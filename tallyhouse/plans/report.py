@@ -74,7 +74,7 @@ def corrected_hourly_report(orders: DataFrame, products: DataFrame, as_of,
     return joined.groupBy(start).agg(*_category_cells(categories))
 
 
-# Reference SQL (DuckDB) for the default run: 18:00:05 Shanghai time on 15 June 2024.
+# Result SQL (DuckDB) for the default run: 18:00:05 Shanghai time on 15 June 2024.
 
 HOURLY_REPORT_SQL = f"""
 WITH t AS (SELECT *, {LOCAL_TIME} AS event_time FROM order_items),

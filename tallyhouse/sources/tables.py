@@ -6,6 +6,7 @@ A data folder holds one Parquet table per name (``<folder>/<name>.parquet``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 
@@ -23,11 +24,17 @@ def with_storage_order(df: DataFrame, name: str = "storage_order") -> DataFrame:
 
     The position is ``(file path, row index within the file)``, taken from the
     Parquet reader's hidden ``_metadata`` column, so it is stable across reads
-    and does not depend on how Spark splits files into tasks.
+    and does not depend on how Spark splits files into tasks.  Rows that do
+    not come from a file scan are ordered by partition, then position.
     """
-    return df.withColumn(
-        name, F.struct(F.col("_metadata.file_path").alias("file"),
-                       F.col("_metadata.row_index").alias("row")))
+    try:
+        return df.withColumn(
+            name, F.struct(F.col("_metadata.file_path").alias("file"),
+                           F.col("_metadata.row_index").alias("row")))
+    except AnalysisException:
+        # Not a file scan (e.g. rows built in memory): partition order, then row order.
+        return df.withColumn(name, F.struct(F.lit("").alias("file"),
+                                            F.monotonically_increasing_id().alias("row")))
 
 
 def replace_table(df: DataFrame, path: str) -> None:
@@ -49,27 +56,41 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols) -> None:
        .partitionBy(*partition_cols).parquet(path))
 
 
-def replace_partition(spark: SparkSession, rows: DataFrame, path: str, column: str, value) -> None:
+def replace_partition(spark: SparkSession, rows: DataFrame, path: str, spec: dict) -> None:
     """Replace one partition of a partitioned Parquet table with ``rows`` (possibly none).
 
-    Runs ``INSERT OVERWRITE ... PARTITION (column = value)`` through a
-    session-scoped external table over ``path``: Spark deletes the partition's
-    old files and commits the new ones in one job, and an empty ``rows``
-    leaves the partition empty.  Dropping the table afterwards keeps the data.
+    ``spec`` maps every partition column to its value.  Runs ``INSERT
+    OVERWRITE ... PARTITION (...)`` through a session-scoped external table
+    over ``path``: Spark deletes that partition's old files and commits the
+    new ones in one job, other partitions are untouched, and an empty
+    ``rows`` leaves the partition empty.  Dropping the table afterwards keeps
+    the data.
     """
     import uuid
 
     name = f"tallyhouse_tmp_{uuid.uuid4().hex}"
-    data_fields = [f for f in rows.schema.fields if f.name != column]
-    part_type = rows.schema[column].dataType.simpleString()
+    data_fields = [f for f in rows.schema.fields if f.name not in spec]
+    part_ddl = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in spec)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields)
-    literal = f"'{value}'" if isinstance(value, str) else str(value)
-    spark.sql(f"CREATE TABLE {name} ({ddl}, `{column}` {part_type}) USING parquet "
-              f"PARTITIONED BY (`{column}`) LOCATION '{path}'")
+
+    def literal(v):
+        return f"'{v}'" if isinstance(v, str) else (f"DATE'{v}'" if hasattr(v, "isoformat") else str(v))
+    values = ", ".join(f"`{c}` = {literal(v)}" for c, v in spec.items())
+    spark.sql(f"CREATE TABLE {name} ({ddl}, {part_ddl}) USING parquet "
+              f"PARTITIONED BY ({', '.join(f'`{c}`' for c in spec)}) LOCATION '{path}'")
     try:
         rows.select(*[f.name for f in data_fields]).createOrReplaceTempView(f"{name}_rows")
-        spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{column}` = {literal}) "
-                  f"SELECT * FROM {name}_rows")
+        spark.sql(f"INSERT OVERWRITE {name} PARTITION ({values}) SELECT * FROM {name}_rows")
     finally:
         spark.catalog.dropTempView(f"{name}_rows")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_partitioned(df: DataFrame, path: str, partition_cols) -> None:
+    """Write a whole table partitioned by ``partition_cols``, replacing what was there.
+
+    A ``REBALANCE`` hint groups each partition's rows into few tasks (few
+    files per partition) while AQE splits a partition too large for one task.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path))

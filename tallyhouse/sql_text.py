@@ -1,4 +1,4 @@
-"""Helpers that spell DuckDB SQL fragments shared by the reference SQL of several queries."""
+"""Helpers that spell DuckDB SQL fragments shared by the result SQL of several queries."""
 
 from __future__ import annotations
 

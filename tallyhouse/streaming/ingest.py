@@ -97,7 +97,7 @@ def commits_for_batch(batch: DataFrame, group: str) -> DataFrame:
                     F.current_timestamp().alias("committed_at")))
 
 
-# Reference SQL (DuckDB): the final landed table over the whole record table.
+# Result SQL (DuckDB): the final landed table over the whole record table.
 
 _TYPED = "product_id, quantity, price_per_unit, ts_text AS timestamp"
 

@@ -128,7 +128,7 @@ def stream_report_upsert(spark: SparkSession, records: DataFrame, products: Data
     return writer.start()
 
 
-# Reference SQL (DuckDB): the final report over the whole record table.
+# Result SQL (DuckDB): the final report over the whole record table.
 
 _VALID_PRICED_SQL = f"""
 SELECT *, date_trunc('hour', event_time) AS hour_start,

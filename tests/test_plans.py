@@ -68,3 +68,21 @@ def test_result_does_not_depend_on_partitioning(tables):
     b = sorted(map(tuple, category_revenue(orders.repartition(13, F.rand(5)), products).collect()), key=str)
     assert [r[0] for r in a] == [r[0] for r in b]
     assert all(abs((x[1] or 0) - (y[1] or 0)) <= 1e-3 * max(1.0, abs(x[1] or 0)) for x, y in zip(a, b))
+
+
+def test_hour_partitioned_orders_are_pruned(spark, tables, scratch):
+    from tallyhouse.functions.timeparse import local_event_time
+
+    orders, products = tables
+    local = local_event_time("timestamp")
+    laid_out = f"{scratch}/by_hour"
+    (orders.select("*", F.to_date(local).alias("event_date"), F.hour(local).alias("event_hour"))
+     .write.partitionBy("event_date", "event_hour").parquet(laid_out))
+    by_hour = spark.read.parquet(laid_out)
+    pruned = report.hourly_report(by_hour, products, DEFAULT_AS_OF)
+    assert "PartitionFilters: [isnotnull(event_hour" in plan_text(pruned)
+    assert sorted(map(tuple, pruned.collect())) == \
+        sorted(map(tuple, report.hourly_report(orders, products, DEFAULT_AS_OF).collect()))
+    window = report.corrected_hourly_report(by_hour, products, DEFAULT_AS_OF)
+    assert "PartitionFilters: [isnotnull(event_date" in plan_text(window)
+    assert window.collect() == report.corrected_hourly_report(orders, products, DEFAULT_AS_OF).collect()

@@ -70,3 +70,17 @@ def test_jdbc_options_and_appender():
     assert opts == {"url": "jdbc:postgresql://db/shop", "dbtable": "order_items", "user": "made-up-user",
                     "password": "made-up-secret", "driver": "org.postgresql.Driver", "batchsize": "5000"}
     assert callable(micro_batch_appender(opts))
+
+
+def test_price_lookup_can_refuse_unknown_products(spark):
+    from pyspark.sql import Row
+    from tallyhouse.plans.publish import priced_orders
+    from tallyhouse.schemas import PRODUCT_SCHEMA
+
+    products = spark.createDataFrame([(1, "A", None, Decimal("2.00"), "Home"),
+                                      (1, "A again", None, Decimal("3.00"), "Home")], PRODUCT_SCHEMA)
+    orders = spark.createDataFrame([Row(product_id=1, quantity=2, price_per_unit=2.0, timestamp="t"),
+                                    Row(product_id=9, quantity=1, price_per_unit=1.0, timestamp="t")])
+    assert [r.Price for r in priced_orders(orders, products).collect()] == [Decimal("3.00")]
+    with pytest.raises(Exception, match="no catalog price"):
+        priced_orders(orders, products, on_unknown="raise").collect()
