@@ -91,10 +91,19 @@ def instant_to_local(ts, zone: str) -> Column:
 def require_utc_session(spark) -> None:
     """Fail fast when the session zone is not UTC, which instant conversions assume."""
     zone = spark.conf.get("spark.sql.session.timeZone")
-    if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
+    if zone not in UTC_NAMES:
         raise ValueError(f"set spark.sql.session.timeZone to UTC (it is {zone!r})")
 
 
+def use_utc_session(spark) -> None:
+    """Run the session in UTC, as the instant conversions here assume (jobs call this)."""
+    if spark.conf.get("spark.sql.session.timeZone") not in UTC_NAMES:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
+
+
 def instant_literal(as_of) -> Column:
     """A TIMESTAMP literal for an instant given as an aware datetime or ISO text.
 

@@ -114,7 +114,7 @@ FROM offset_commits GROUP BY group_id, topic, "partition"
 CONSUMER_LAG_SQL = f"""
 WITH c AS ({LATEST_COMMITS_SQL}),
 e AS (SELECT topic, "partition", MAX("offset") + 1 AS end_offset FROM order_messages GROUP BY topic, "partition")
-SELECT c.group_id, c.topic, c."partition", c.committed, c.committed_at, e.end_offset,
+SELECT c.group_id, c.topic, c."partition", c.committed, timezone('UTC', c.committed_at) AS committed_at, e.end_offset,
   e.end_offset - c.committed AS lag
 FROM c LEFT JOIN e ON e.topic = c.topic AND e."partition" = c."partition"
 """
@@ -131,7 +131,7 @@ WITH d AS (SELECT DISTINCT group_id, topic, "partition", committed_at, committed
 m AS (SELECT *, MAX(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
         ORDER BY committed_at, committed_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_max
       FROM d)
-SELECT group_id, topic, "partition", committed_at, committed_offset, previous_max,
+SELECT group_id, topic, "partition", timezone('UTC', committed_at) AS committed_at, committed_offset, previous_max,
   previous_max - committed_offset AS rewound
 FROM m WHERE committed_offset < previous_max
 """

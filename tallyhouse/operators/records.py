@@ -107,14 +107,14 @@ SELECT topic, "partition", "offset", value, reason FROM ({CHECKED_RECORDS_SQL})
 """
 
 MESSAGE_HEALTH_BY_HOUR_SQL = f"""
-SELECT date_trunc('hour', "timestamp") AS arrival_hour, COUNT(*) AS records,
+SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS arrival_hour, COUNT(*) AS records,
   COUNT(DISTINCT (topic, "partition", "offset")) AS distinct_records,
   COUNT(*) FILTER (WHERE status = 'not_json') AS not_json,
   COUNT(*) FILTER (WHERE status = 'bad_field') AS bad_field,
   COUNT(*) FILTER (WHERE status = 'bad_timestamp') AS bad_timestamp,
   COUNT(*) FILTER (WHERE status = 'parsed') AS parsed
 FROM {record_fields_sql('order_messages')}
-GROUP BY date_trunc('hour', "timestamp")
+GROUP BY date_trunc('hour', timezone('UTC', "timestamp"))
 """
 
 REDELIVERED_RECORDS_SQL = """
@@ -127,7 +127,7 @@ WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_messag
 t AS (SELECT topic, "partition", "offset", timezone('{DEFAULT_ZONE}', event_time) AS event_utc,
         "timestamp" AS arrival
       FROM {record_fields_sql('d')} WHERE event_time IS NOT NULL)
-SELECT topic, "partition", "offset", event_utc, arrival,
+SELECT topic, "partition", "offset", timezone('UTC', event_utc) AS event_utc, timezone('UTC', arrival) AS arrival,
   CAST(floor((epoch_us(arrival) - epoch_us(event_utc)) / 1000000) AS BIGINT) AS delay_seconds
 FROM t WHERE epoch_us(arrival) - epoch_us(event_utc) > CAST(3600 AS BIGINT) * 1000000
 """

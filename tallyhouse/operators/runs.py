@@ -61,12 +61,14 @@ def run_target_hour(runs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 RUN_SCHEDULE_AUDIT_SQL = """
 WITH h AS (
-  SELECT unnest(generate_series(MIN(logical_time), MAX(logical_time), INTERVAL 1 HOUR)) AS logical_time
+  SELECT unnest(generate_series(MIN(timezone('UTC', logical_time)), MAX(timezone('UTC', logical_time)),
+                                INTERVAL 1 HOUR)) AS logical_time
   FROM report_runs),
 r AS (
-  SELECT logical_time, COUNT(*) AS runs, COUNT(*) FILTER (WHERE state = 'success') AS successes,
-    MIN(started_at) FILTER (WHERE state = 'success') AS first_start
-  FROM report_runs GROUP BY logical_time),
+  SELECT timezone('UTC', logical_time) AS logical_time, COUNT(*) AS runs,
+    COUNT(*) FILTER (WHERE state = 'success') AS successes,
+    MIN(timezone('UTC', started_at)) FILTER (WHERE state = 'success') AS first_start
+  FROM report_runs GROUP BY timezone('UTC', logical_time)),
 a AS (
   SELECT h.logical_time, COALESCE(r.runs, 0) AS runs, COALESCE(r.successes, 0) AS successes, r.first_start,
     CAST(floor((epoch_us(r.first_start) - epoch_us(h.logical_time)) / 1000000) AS BIGINT) AS delay_seconds

@@ -3,7 +3,8 @@
 Each job takes ``(spark, data_dir)`` plus keyword parameters, reads the
 tables it needs from ``data_dir`` (``<data_dir>/<table>.parquet``), performs
 its writes below the shared state folder (``spark.checkpoint.dir``) and
-returns its result as a DataFrame.
+returns its result as a DataFrame.  Jobs run their session in UTC, which the
+instant conversions assume.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tallyhouse.functions.messages import record_fields_sql
 from tallyhouse.functions.money import line_revenue_sql
 from tallyhouse.sql_text import LOCAL_TIME, max_case_cells, target_hour_sql
 from tallyhouse.functions.timeparse import (
-    local_event_time, local_to_instant, require_utc_session, zoned_hour_before)
+    local_event_time, local_to_instant, use_utc_session, zoned_hour_before)
 from tallyhouse.operators import catalog, catalog_files, hours, offsets, records, revenue, runs
 from tallyhouse.plans import publish, report
 from tallyhouse.schemas import (
@@ -32,6 +33,7 @@ from tallyhouse.streaming.ingest import KEYED_ORDER_COLUMNS, ORDER_COLUMNS, QUAR
 
 
 def _t(spark, data_dir, name):
+    use_utc_session(spark)
     return read_table(spark, data_dir, name)
 
 
@@ -67,7 +69,7 @@ def category_pivot(spark, data_dir, categories=DEFAULT_CATEGORIES) -> DataFrame:
 def hourly_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
                   categories=DEFAULT_CATEGORIES, warehouse=None) -> DataFrame:
     """One scheduled report run: reload the catalog table, compute the row, append it."""
-    require_utc_session(spark)
+    use_utc_session(spark)
     products_path = _warehouse(spark, warehouse, "products")
     replace_table(_t(spark, data_dir, "products"), products_path)
     row = report.hourly_report(_t(spark, data_dir, "order_items"), spark.read.parquet(products_path),
@@ -79,7 +81,7 @@ def hourly_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
 def report_backfill(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_CATEGORIES,
                     warehouse=None) -> DataFrame:
     """Replay every successful scheduled run and append its rows in run order."""
-    require_utc_session(spark)
+    use_utc_session(spark)
     rows = report.report_for_runs(_t(spark, data_dir, "report_runs"), _t(spark, data_dir, "order_items"),
                                   _t(spark, data_dir, "products"), zone, categories)
     path = _warehouse(spark, warehouse, "backfilled_hourly_sales_data")
@@ -94,7 +96,7 @@ def report_upsert(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
     The report table is kept partitioned by hour of day, so the hour's rows are
     replaced by one partition overwrite; an hour with no new row ends up empty.
     """
-    require_utc_session(spark)
+    use_utc_session(spark)
     history = _t(spark, data_dir, "hourly_sales_data")
     orders, products = _t(spark, data_dir, "order_items"), _t(spark, data_dir, "products")
     result = report.report_upsert(history, orders, products, as_of, zone, categories)
@@ -113,7 +115,7 @@ def report_upsert(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
 def corrected_hourly_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
                             categories=DEFAULT_CATEGORIES, warehouse=None) -> DataFrame:
     """Report the last complete local hour exactly and store it keyed by its start."""
-    require_utc_session(spark)
+    use_utc_session(spark)
     row = report.corrected_hourly_report(_t(spark, data_dir, "order_items"),
                                          _t(spark, data_dir, "products"), as_of, zone, categories)
     start = spark.range(1).select(
@@ -125,7 +127,7 @@ def corrected_hourly_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_Z
 
 
 def calendar_hour_filter(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE, hours_back=1) -> DataFrame:
-    require_utc_session(spark)
+    use_utc_session(spark)
     return hours.calendar_hour_filter(_t(spark, data_dir, "order_items"), as_of, zone, hours_back)
 
 
@@ -182,7 +184,7 @@ def report_history_dedupe(spark, data_dir) -> DataFrame:
 
 def order_event_time(spark, data_dir, zone=DEFAULT_ZONE) -> DataFrame:
     """Each landed order with its local date-time and the UTC instant for it."""
-    require_utc_session(spark)
+    use_utc_session(spark)
     orders = _t(spark, data_dir, "order_items")
     local = local_event_time("timestamp")
     return orders.select(*ORDER_COLUMNS, local.alias("event_time"),
@@ -276,7 +278,7 @@ def redelivered_records(spark, data_dir) -> DataFrame:
 
 
 def late_arrivals(spark, data_dir, lateness_seconds=3600, zone=DEFAULT_ZONE) -> DataFrame:
-    require_utc_session(spark)
+    use_utc_session(spark)
     return records.late_arrivals(_t(spark, data_dir, "order_messages"), lateness_seconds, zone)
 
 
@@ -297,7 +299,7 @@ def run_schedule_audit(spark, data_dir) -> DataFrame:
 
 
 def run_target_hour(spark, data_dir, zone=DEFAULT_ZONE) -> DataFrame:
-    require_utc_session(spark)
+    use_utc_session(spark)
     return runs.run_target_hour(_t(spark, data_dir, "report_runs"), zone)
 
 
@@ -352,7 +354,7 @@ def resume_ingest_from_commits(spark, data_dir, group=DEFAULT_GROUP, warehouse=N
 def stream_hourly_revenue(spark, data_dir, allowance_hours=2, zone=DEFAULT_ZONE,
                           categories=DEFAULT_CATEGORIES, run_folder=None) -> DataFrame:
     """Closed hours from the stream, plus the hours a finite replay leaves open."""
-    require_utc_session(spark)
+    use_utc_session(spark)
     run = run_folder or fresh_state_path(spark, "runs", "stream_hourly_revenue")
     products = _t(spark, data_dir, "products")
     _run(stream_revenue.stream_hourly_revenue(
@@ -366,7 +368,7 @@ def stream_hourly_revenue(spark, data_dir, allowance_hours=2, zone=DEFAULT_ZONE,
 
 def stream_report_upsert(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_CATEGORIES,
                          run_folder=None) -> DataFrame:
-    require_utc_session(spark)
+    use_utc_session(spark)
     run = run_folder or fresh_state_path(spark, "runs", "stream_report_upsert")
     _run(stream_revenue.stream_report_upsert(
         spark, _records_stream(spark, data_dir), _t(spark, data_dir, "products"),
@@ -377,7 +379,7 @@ def stream_report_upsert(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_
 def end_to_end_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
                       categories=DEFAULT_CATEGORIES) -> DataFrame:
     """Parse the raw records into orders (each record once) and produce the report row."""
-    require_utc_session(spark)
+    use_utc_session(spark)
     orders = stream_ingest_jobs.parse_orders(records.distinct_records(_t(spark, data_dir, "order_messages")))
     return report.hourly_report(orders, _t(spark, data_dir, "products"), as_of, zone, categories)
 
@@ -407,7 +409,7 @@ def stream_publish_orders(spark, data_dir, run_folder=None) -> DataFrame:
 
 ORDER_EVENT_TIME_SQL = f"""
 SELECT product_id, quantity, price_per_unit, timestamp, {LOCAL_TIME} AS event_time,
-  timezone('{DEFAULT_ZONE}', {LOCAL_TIME}) AS event_utc
+  timezone('UTC', timezone('{DEFAULT_ZONE}', {LOCAL_TIME})) AS event_utc
 FROM order_items
 """
 
