@@ -24,7 +24,7 @@ from tallyhouse.schemas import (
 from tallyhouse.session import fresh_state_path, state_path
 from tallyhouse.sources.kafka import read_record_stream
 from tallyhouse.sources.tables import (
-    append_rows, read_table, replace_partition, replace_table, write_partitioned)
+    append_rows, read_table, replace_partition, replace_table, table_exists, write_partitioned)
 from tallyhouse.streaming import ingest as stream_ingest_jobs
 from tallyhouse.streaming import publish as stream_publish
 from tallyhouse.streaming import revenue as stream_revenue
@@ -102,9 +102,7 @@ def report_upsert(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
     result = report.report_upsert(history, orders, products, as_of, zone, categories)
     h = spark.range(1).select(zoned_hour_before(as_of, zone).alias("h")).first()["h"]
     path = _warehouse(spark, warehouse, "hourly_sales_data_by_hour")
-    try:
-        spark.read.parquet(path).schema
-    except Exception:
+    if not table_exists(spark, path):
         history.write.partitionBy("hour_of_day").parquet(path)
     if h >= 0:
         new_row = report.hourly_report(orders, products, as_of, zone, categories)

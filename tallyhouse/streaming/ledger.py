@@ -12,23 +12,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tallyhouse.operators.records import RECORD_KEY
+from tallyhouse.sources.tables import table_exists
 
 OFFSET_BLOCK = 1 << 20
 LEDGER_PARTITIONS = ("partition", "offset_block", "batch_id")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def unseen_records(spark: SparkSession, batch: DataFrame, ledger: str, batch_id: int,
                    max_blocks: int = 100_000) -> DataFrame:
     """Records of ``batch`` whose key is not in the ledger from any other micro-batch.
