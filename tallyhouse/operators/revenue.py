@@ -183,6 +183,24 @@ def hourly_order_counts(orders: DataFrame) -> DataFrame:
                  F.count("product_id").alias("distinct_products")))
 
 
+def category_share_by_day(orders: DataFrame, products: DataFrame,
+                          categories=DEFAULT_CATEGORIES) -> DataFrame:
+    """Each listed category's exact revenue per local date and its share of the day's revenue.
+
+    The day's revenue counts every joined order, listed category or not; the
+    share is a DOUBLE (NULL when the day's revenue is 0).  Days come from the
+    small per-(date, category) table, so the day totals are a second
+    aggregation over it, not over the orders.
+    """
+    per_day = exact_revenue_by(orders, products, F.to_date("event_time"), "order_date")
+    totals = per_day.groupBy("order_date").agg(money_sum("revenue").alias("day_revenue"))
+    listed = per_day.where(F.col("Category").isin(*categories)).select("order_date", "Category", "revenue")
+    share = F.when(F.col("day_revenue") != 0,
+                   F.col("revenue").cast("double") / F.col("day_revenue").cast("double"))
+    return (listed.join(totals, "order_date", "inner")
+            .select("order_date", "Category", "revenue", "day_revenue", share.alias("share")))
+
+
 def product_revenue_top_k(orders: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The k listed products with the highest exact revenue per local date.
 
@@ -395,3 +413,14 @@ WITH r AS (
 k AS (SELECT *, row_number() OVER (PARTITION BY order_date ORDER BY revenue DESC, product_id) AS rank FROM r)
 SELECT order_date, rank, product_id, revenue FROM k WHERE rank <= 5
 """
+
+CATEGORY_SHARE_BY_DAY_SQL = f"""
+WITH j AS (SELECT CAST(o.event_time AS DATE) AS order_date, p.Category, o.revenue
+           FROM ({EXACT_ORDERS_SQL}) o JOIN products p ON p.ProductID = o.product_id),
+c AS (SELECT order_date, Category, CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue FROM j GROUP BY ALL),
+d AS (SELECT order_date, CAST(SUM(revenue) AS DECIMAL(38,2)) AS day_revenue FROM j GROUP BY ALL)
+SELECT c.order_date, c.Category, c.revenue, d.day_revenue,
+  CASE WHEN d.day_revenue <> 0 THEN CAST(c.revenue AS DOUBLE) / CAST(d.day_revenue AS DOUBLE) END AS share
+FROM c JOIN d USING (order_date)
+WHERE c.Category IN ({category_list_sql()})
+"""

@@ -70,7 +70,9 @@ def hourly_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
                   categories=DEFAULT_CATEGORIES, warehouse=None) -> DataFrame:
     """One scheduled report run: reload the catalog table, compute the row, append it."""
     use_utc_session(spark)
-    products_path = _warehouse(spark, warehouse, "products")
+    # The run's own snapshot of the catalog, so concurrent catalog loads
+    # cannot change the catalog under a running report.
+    products_path = _warehouse(spark, warehouse, "report_products")
     replace_table(_t(spark, data_dir, "products"), products_path)
     row = report.hourly_report(_t(spark, data_dir, "order_items"), spark.read.parquet(products_path),
                                as_of, zone, categories)
@@ -155,6 +157,11 @@ def product_revenue_top_k(spark, data_dir, k=5) -> DataFrame:
     return revenue.product_revenue_top_k(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"), k)
 
 
+def category_share_by_day(spark, data_dir, categories=DEFAULT_CATEGORIES) -> DataFrame:
+    return revenue.category_share_by_day(_t(spark, data_dir, "order_items"),
+                                         _t(spark, data_dir, "products"), categories)
+
+
 def unlisted_category_revenue(spark, data_dir, categories=DEFAULT_CATEGORIES) -> DataFrame:
     return revenue.unlisted_category_revenue(_t(spark, data_dir, "order_items"),
                                              _t(spark, data_dir, "products"), categories)
