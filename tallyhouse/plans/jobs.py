@@ -91,6 +91,12 @@ def report_backfill(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_CATEG
     return rows
 
 
+def report_drift(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_CATEGORIES) -> DataFrame:
+    """Per successful run and category, the scheduled cell against the exact hour it meant."""
+    return report.report_drift(_t(spark, data_dir, "report_runs"), _t(spark, data_dir, "order_items"),
+                               _t(spark, data_dir, "products"), zone, categories)
+
+
 def report_upsert(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
                   categories=DEFAULT_CATEGORIES, warehouse=None) -> DataFrame:
     """Rerun one report hour: the report table with that hour's rows replaced by the new row.

@@ -19,8 +19,8 @@ from tallyhouse.operators.revenue import (
     _category_cells, _join_categories, category_pivot, category_revenue,
     category_revenue_staged)
 from tallyhouse.functions.money import line_revenue_sql
-from tallyhouse.operators.revenue import CATEGORY_PIVOT_SQL, EXACT_ORDERS_SQL
-from tallyhouse.schemas import DEFAULT_CATEGORIES, DEFAULT_ZONE
+from tallyhouse.operators.revenue import CATEGORY_PIVOT_SQL, DATED_CATEGORY_REPORT_SQL, EXACT_ORDERS_SQL
+from tallyhouse.schemas import DEFAULT_CATEGORIES, DEFAULT_ZONE, MONEY
 from tallyhouse.sql_text import (
     LOCAL_TIME, exact_cells, max_case_cells, target_hour_sql, window_start_sql)
 
@@ -74,6 +74,37 @@ def corrected_hourly_report(orders: DataFrame, products: DataFrame, as_of,
     return joined.groupBy(start).agg(*_category_cells(categories))
 
 
+def report_drift(runs: DataFrame, orders: DataFrame, products: DataFrame,
+                 zone: str = DEFAULT_ZONE, categories=DEFAULT_CATEGORIES) -> DataFrame:
+    """How far each scheduled run's cells are from the exact revenue of the hour it meant.
+
+    Per successful run whose scheduled report produced a row, and per listed
+    category: ``reported`` (the scheduled cell: best day of the previous hour
+    of day), ``exact`` (the exact revenue of the calendar hour before the
+    scheduled hour, 0 when none) and ``drift = reported - exact``.  The
+    24-row hour table is broadcast; the dated report has one row per hour of
+    history and joins the runs on their intended hour.
+    """
+    from tallyhouse.operators.revenue import dated_category_report
+
+    by_hour = F.broadcast(category_pivot(category_revenue(orders, products), categories))
+    dated = dated_category_report(orders, products, categories)
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    targets = (runs.where((F.col("state") == "success") & F.col("started_at").isNotNull())
+               .select("run_id",
+                       (F.hour(instant_to_local("started_at", zone)) - 1).alias("hour_of_day"),
+                       (instant_to_local("logical_time", zone) - one_hour).alias("hour_start")))
+    reported = targets.join(by_hour, "hour_of_day", "inner")
+    joined = reported.join(dated.select("hour_start", *[F.col(c).alias(f"__exact_{c}") for c in categories]),
+                           "hour_start", "left")
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("Category"), F.col(c).alias("reported"),
+                 F.coalesce(F.col(f"__exact_{c}"), F.lit(0).cast(MONEY)).alias("exact"))
+        for c in categories]))
+    long = joined.select("run_id", cells.alias("cell")).select("run_id", "cell.*")
+    return long.withColumn("drift", F.col("reported").cast("double") - F.col("exact").cast("double"))
+
+
 # Result SQL (DuckDB) for the default run: 18:00:05 Shanghai time on 15 June 2024.
 
 HOURLY_REPORT_SQL = f"""
@@ -113,3 +144,18 @@ SELECT CAST({window_start_sql()} AS TIMESTAMP) AS hour_start,
   {exact_cells()}
 FROM j HAVING COUNT(*) > 0
 """
+
+REPORT_DRIFT_SQL = f"""
+WITH by_hour AS ({CATEGORY_PIVOT_SQL}),
+dated AS ({DATED_CATEGORY_REPORT_SQL}),
+t AS (SELECT run_id, hour(timezone('{DEFAULT_ZONE}', started_at)) - 1 AS hour_of_day,
+        timezone('{DEFAULT_ZONE}', logical_time) - INTERVAL 1 HOUR AS hour_start
+      FROM report_runs WHERE state = 'success' AND started_at IS NOT NULL),
+j AS (SELECT t.run_id, {", ".join(f'b."{c}" AS "r_{c}", d."{c}" AS "e_{c}"' for c in DEFAULT_CATEGORIES)}
+      FROM t JOIN by_hour b ON b.hour_of_day = t.hour_of_day LEFT JOIN dated d ON d.hour_start = t.hour_start)
+{" UNION ALL ".join(
+    f"""SELECT run_id, '{c}' AS Category, "r_{c}" AS reported,
+  CAST(COALESCE("e_{c}", 0) AS DECIMAL(38,2)) AS exact,
+  CAST("r_{c}" AS DOUBLE) - CAST(COALESCE("e_{c}", 0) AS DOUBLE) AS drift FROM j"""
+    for c in DEFAULT_CATEGORIES)}
+"""
