@@ -23,6 +23,14 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _time_from_parts(parts: Column) -> Column:
+    """Local date-time from the six text fields of event text (NULL when not a real time)."""
+    fields = [F.get(parts, i).try_cast("int") for i in range(6)]
+    # Seconds run 0-59; make_timestamp would roll a 60 into the next minute.
+    second = F.when(fields[5] < 60, fields[5])
+    return F.try_make_timestamp_ntz(*fields[:5], second)
+
+
 def _from_fields(text: Column, shape: str) -> Column:
     # The shape check nulls the text before it is split, rather than wrapping
     # the construction in CASE WHEN: Spark does not share subexpressions that
@@ -45,13 +53,6 @@ def strict_event_time(text) -> Column:
     return _from_fields(_as_col(text), STRICT_TEXT)
 
 
-def _time_from_parts(parts: Column) -> Column:
-    fields = [F.get(parts, i).try_cast("int") for i in range(6)]
-    # Seconds run 0-59; make_timestamp would roll a 60 into the next minute.
-    second = F.when(fields[5] < 60, fields[5])
-    return F.try_make_timestamp_ntz(*fields[:5], second)
-
-
 def with_local_time(df, text_col: str = "timestamp", name: str = "event_time", strict: bool = False):
     """Add the local date-time of ``text_col`` as a plain column ``name``.
 
@@ -64,9 +65,9 @@ def with_local_time(df, text_col: str = "timestamp", name: str = "event_time", s
     parts = "__time_parts"
     text = F.col(text_col)
     shape = STRICT_TEXT if strict else LENIENT_TEXT
-    split = df.select("*", F.split(F.when(text.rlike(shape), text), "-").alias(parts))
+    staged = df.select("*", F.split(F.when(text.rlike(shape), text), "-").alias(parts))
     built = F.struct(_time_from_parts(F.col(parts)).alias(name))
-    return split.select(*[F.col(c) for c in df.columns], F.inline(F.array(built)))
+    return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(built)))
 
 
 def format_event_time(ts) -> Column:
