@@ -82,9 +82,11 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 def late_arrivals(messages: DataFrame, lateness_seconds: int = 3600,
                   zone: str = DEFAULT_ZONE) -> DataFrame:
     """Distinct records that reached the stream more than ``lateness`` after their event."""
-    classified = classify_messages(distinct_records(messages),
-                                   keep=(*RECORD_KEY, F.col("timestamp").alias("arrival")))
-    timed = (classified.where(F.col("event_time").isNotNull())
+    # Parse first, then drop copies on the small parsed rows: copies of a
+    # record are identical, and the shuffle then carries no message payload.
+    classified = classify_messages(messages, keep=(*RECORD_KEY, F.col("timestamp").alias("arrival")))
+    timed = (classified.select(*RECORD_KEY, "arrival", "event_time").dropDuplicates(list(RECORD_KEY))
+             .where(F.col("event_time").isNotNull())
              .withColumn("event_utc", local_to_instant("event_time", zone)))
     delay_us = F.unix_micros("arrival") - F.unix_micros("event_utc")
     return (timed.where(delay_us > F.lit(lateness_seconds * 1_000_000))

@@ -359,7 +359,7 @@ def resume_ingest_from_commits(spark, data_dir, group=DEFAULT_GROUP, warehouse=N
     """Land the records after the group's committed offsets, once each, and commit the new offsets."""
     messages = _t(spark, data_dir, "order_messages")
     after = stream_ingest_jobs.records_after_commits(messages, _t(spark, data_dir, "offset_commits"), group)
-    landed = stream_ingest_jobs.parse_keyed_orders(after)
+    landed = stream_ingest_jobs.land_once(after)
     append_rows(stream_ingest_jobs.commits_for_batch(after, group),
                 _warehouse(spark, warehouse, "offset_commits"))
     return landed
@@ -394,7 +394,7 @@ def end_to_end_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
                       categories=DEFAULT_CATEGORIES) -> DataFrame:
     """Parse the raw records into orders (each record once) and produce the report row."""
     use_utc_session(spark)
-    orders = stream_ingest_jobs.parse_orders(records.distinct_records(_t(spark, data_dir, "order_messages")))
+    orders = stream_ingest_jobs.land_once(_t(spark, data_dir, "order_messages")).drop(*records.RECORD_KEY)
     return report.hourly_report(orders, _t(spark, data_dir, "products"), as_of, zone, categories)
 
 

@@ -56,9 +56,9 @@ def deduplicated_stream_ingest(spark: SparkSession, records: DataFrame, order_ta
                                checkpoint: str, available_now: bool = False):
     """Land each record once, keyed by (topic, partition, offset), across replays and restarts."""
     def land(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_records(spark, batch, order_table, batch_id)
-        keyed = with_order_fields(fresh, keep=(*RECORD_KEY, "offset_block"))
-        write_batch(keyed, order_table, batch_id, LEDGER_PARTITIONS)
+        # Parsed before deduplication, so the shuffle carries typed rows, not payloads.
+        fresh = unseen_records(spark, parse_keyed_orders(batch), order_table, batch_id)
+        write_batch(fresh, order_table, batch_id, LEDGER_PARTITIONS)
     return _start(records, checkpoint, available_now, lambda w: w.foreachBatch(land))
 
 
@@ -79,14 +79,22 @@ def validated_stream_ingest(spark: SparkSession, records: DataFrame, products: D
 
 
 def records_after_commits(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    """Distinct records at or after the group's resume offset of their partition.
+    """Records at or after the group's resume offset of their partition (copies included).
 
     The resume table has one row per stream partition and is broadcast.
     """
     resume = F.broadcast(resume_offsets(commits, records, group))
     joined = records.join(resume, ["topic", "partition"], "inner")
-    return (joined.where(F.col("offset") >= F.col("resume_offset"))
-            .drop("resume_offset").dropDuplicates(list(RECORD_KEY)))
+    return joined.where(F.col("offset") >= F.col("resume_offset")).drop("resume_offset")
+
+
+def land_once(records: DataFrame) -> DataFrame:
+    """Typed order rows keyed by record, one per (topic, partition, offset).
+
+    Records are parsed before copies are dropped, so the shuffle carries the
+    small typed rows rather than the message payloads.
+    """
+    return parse_keyed_orders(records).dropDuplicates(list(RECORD_KEY))
 
 
 def commits_for_batch(batch: DataFrame, group: str) -> DataFrame:
