@@ -71,14 +71,6 @@ def redelivered_records(messages: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per record: copies of a (topic, partition, offset) collapse to one.
-
-    Copies of a record are the same record, so any of them stands for it.
-    """
-    return messages.dropDuplicates(list(RECORD_KEY))
-
-
 def late_arrivals(messages: DataFrame, lateness_seconds: int = 3600,
                   zone: str = DEFAULT_ZONE) -> DataFrame:
     """Distinct records that reached the stream more than ``lateness`` after their event."""
