@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.timeparse import with_local_time
+from tallyhouse.operators.parallel import spread_if_narrow
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -107,7 +108,7 @@ def _typed_fields(messages, value_col, keep, extra: bool):
     JSON parse for every reference.
     """
     obj = "__order_object"
-    parsed = messages.select(*keep, parse_object(value_col).alias(obj))
+    parsed = spread_if_narrow(messages).select(*keep, parse_object(value_col).alias(obj))
     kept = [c for c in parsed.columns if c != obj]
     o = F.col(obj)
     subs = parsed.select(*kept, o.isNull().alias("__not_json"),

@@ -36,7 +36,10 @@ def previous_hour_filter(orders: DataFrame, as_of, zone: str = DEFAULT_ZONE) ->
     if PARTITION_HOUR in orders.columns:
         # Orders laid out by event hour: prune to the target hour's partitions.
         orders = orders.where(F.col(PARTITION_HOUR) == target)
-    timed = with_event_time(orders)
+    # The hour of a readable time is its fourth field, so rows whose fourth
+    # field is another number can be skipped before the full parse.
+    hour_field = F.get(F.split(F.col("timestamp"), "-"), 3).try_cast("int")
+    timed = with_event_time(orders.where(hour_field == target))
     return timed.where(F.hour("event_time") == target)
 
 

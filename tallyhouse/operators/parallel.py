@@ -1,0 +1,22 @@
+"""Keeping per-row work spread over the cluster's cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` when it has fewer partitions than the session's parallelism.
+
+    A Parquet scan runs one task per row group, so a small table written as a
+    single row group would do its per-row parsing on one core.  Used before
+    the JSON parse of message values, the heaviest per-row work here.  Large inputs
+    already arrive in many splits and are returned unchanged, so no shuffle
+    is added where the data is big.  Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if target <= 1 or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
