@@ -105,16 +105,34 @@ def use_utc_session(spark) -> None:
 UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
 
 
+def _aware(as_of) -> datetime:
+    if isinstance(as_of, str):
+        as_of = datetime.fromisoformat(as_of.replace("Z", "+00:00"))
+    return as_of if as_of.tzinfo is not None else as_of.replace(tzinfo=timezone.utc)
+
+
+def local_hour(as_of, zone: str) -> int:
+    """Hour of day of instant ``as_of`` on the zone's wall clock, computed on the driver."""
+    from zoneinfo import ZoneInfo
+
+    return _aware(as_of).astimezone(ZoneInfo(zone)).hour
+
+
+def hour_field(text="timestamp") -> Column:
+    """The hour field (fourth '-'-separated number) of event text, without building a time.
+
+    For readable text it equals the hour of :func:`local_event_time`, so it
+    serves as an exact, cheap prefilter before the full parse.
+    """
+    return F.get(F.split(_as_col(text), "-"), 3).try_cast("int")
+
+
 def instant_literal(as_of) -> Column:
     """A TIMESTAMP literal for an instant given as an aware datetime or ISO text.
 
     Naive datetimes and zone-less text are read as UTC.
     """
-    if isinstance(as_of, str):
-        as_of = datetime.fromisoformat(as_of.replace("Z", "+00:00"))
-    if as_of.tzinfo is None:
-        as_of = as_of.replace(tzinfo=timezone.utc)
-    epoch_us = int(as_of.timestamp() * 1_000_000)
+    epoch_us = int(_aware(as_of).timestamp() * 1_000_000)
     return F.timestamp_micros(F.lit(epoch_us))
 
 

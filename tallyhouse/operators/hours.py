@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.timeparse import (
-    last_complete_hour_end, last_complete_hour_start, with_local_time, zoned_hour_before)
+    hour_field, last_complete_hour_end, last_complete_hour_start, local_hour, with_local_time,
+    zoned_hour_before)
 from tallyhouse.schemas import DEFAULT_ZONE
 from tallyhouse.sql_text import LOCAL_TIME, target_hour_sql, window_start_sql
 
@@ -38,8 +39,7 @@ def previous_hour_filter(orders: DataFrame, as_of, zone: str = DEFAULT_ZONE) ->
         orders = orders.where(F.col(PARTITION_HOUR) == target)
     # The hour of a readable time is its fourth field, so rows whose fourth
     # field is another number can be skipped before the full parse.
-    hour_field = F.get(F.split(F.col("timestamp"), "-"), 3).try_cast("int")
-    timed = with_event_time(orders.where(hour_field == target))
+    timed = with_event_time(orders.where(hour_field("timestamp") == target))
     return timed.where(F.hour("event_time") == target)
 
 
@@ -73,6 +73,11 @@ def calendar_hour_filter(orders: DataFrame, as_of, zone: str = DEFAULT_ZONE,
     if PARTITION_DATE in orders.columns:
         # Orders laid out by event date: prune to the window's dates.
         orders = orders.where(F.col(PARTITION_DATE).between(F.to_date(start), F.to_date(end)))
+    if hours < 24:
+        # Only the window's hours of day can match: an exact, cheap prefilter.
+        end_hour = local_hour(as_of, zone)
+        orders = orders.where(hour_field("timestamp").isin(*sorted({(end_hour - 1 - i) % 24
+                                                                     for i in range(hours)})))
     timed = with_event_time(orders)
     return timed.where((F.col("event_time") >= start) & (F.col("event_time") < end))
 
