@@ -16,7 +16,12 @@ def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFr
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if target <= 1 or df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD view (e.g. Spark Connect) keep the plan as is.
+        return df
+    if target <= 1 or partitions >= target:
         return df
     return df.repartition(target)
