@@ -54,14 +54,17 @@ def stage_hour_orders(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE, w
 
 
 def catalog_join(spark, data_dir) -> DataFrame:
+    """Every order joined to every catalog row with its id, with Category and Price attached."""
     return catalog.catalog_join(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"))
 
 
 def category_revenue(spark, data_dir) -> DataFrame:
+    """The report's long table over all history: FLOAT revenue per category, day of month and hour."""
     return revenue.category_revenue(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"))
 
 
 def category_pivot(spark, data_dir, categories=DEFAULT_CATEGORIES) -> DataFrame:
+    """The wide report for every hour of day: per listed category the best day's total."""
     long = revenue.category_revenue(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"))
     return revenue.category_pivot(long, categories)
 
@@ -136,63 +139,77 @@ def corrected_hourly_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_Z
 
 
 def calendar_hour_filter(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE, hours_back=1) -> DataFrame:
+    """Orders of the last ``hours_back`` complete local hours before ``as_of``, with their local time."""
     use_utc_session(spark)
     return hours.calendar_hour_filter(_t(spark, data_dir, "order_items"), as_of, zone, hours_back)
 
 
 def dated_category_report(spark, data_dir, categories=DEFAULT_CATEGORIES) -> DataFrame:
+    """Exact revenue per listed category for every dated local hour of the history."""
     return revenue.dated_category_report(_t(spark, data_dir, "order_items"),
                                          _t(spark, data_dir, "products"), categories)
 
 
 def hour_of_day_totals(spark, data_dir, categories=DEFAULT_CATEGORIES) -> DataFrame:
+    """Exact revenue per listed category for each hour of day, summed over all dates."""
     return revenue.hour_of_day_totals(_t(spark, data_dir, "order_items"),
                                       _t(spark, data_dir, "products"), categories)
 
 
 def daily_category_revenue(spark, data_dir) -> DataFrame:
+    """Exact revenue, units and order lines per local date and catalog category."""
     return revenue.daily_category_revenue(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"))
 
 
 def dynamic_category_pivot(spark, data_dir) -> DataFrame:
+    """Dated hourly report with one exact revenue column per category the catalog uses."""
     return revenue.dynamic_category_pivot(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"))
 
 
 def hourly_order_counts(spark, data_dir) -> DataFrame:
+    """Order lines, units and distinct products per dated local hour."""
     return revenue.hourly_order_counts(_t(spark, data_dir, "order_items"))
 
 
 def product_revenue_top_k(spark, data_dir, k=5) -> DataFrame:
+    """The ``k`` listed products with the highest exact revenue per local date."""
     return revenue.product_revenue_top_k(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"), k)
 
 
 def category_share_by_day(spark, data_dir, categories=DEFAULT_CATEGORIES) -> DataFrame:
+    """Each listed category's exact revenue per local date and its share of the day."""
     return revenue.category_share_by_day(_t(spark, data_dir, "order_items"),
                                          _t(spark, data_dir, "products"), categories)
 
 
 def unlisted_category_revenue(spark, data_dir, categories=DEFAULT_CATEGORIES) -> DataFrame:
+    """Revenue per dated hour and category that falls outside the report's columns."""
     return revenue.unlisted_category_revenue(_t(spark, data_dir, "order_items"),
                                              _t(spark, data_dir, "products"), categories)
 
 
 def unknown_product_orders(spark, data_dir) -> DataFrame:
+    """Lines, units and revenue of orders the catalog join drops, per product id."""
     return revenue.unknown_product_orders(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"))
 
 
 def price_drift(spark, data_dir) -> DataFrame:
+    """Per listed product, order lines charged at a price none of its catalog rows lists."""
     return revenue.price_drift(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"))
 
 
 def approx_revenue_quantiles(spark, data_dir) -> DataFrame:
+    """Approximate p50/p90/p99 of line revenue per category, with exact line counts."""
     return revenue.approx_revenue_quantiles(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"))
 
 
 def approx_distinct_products_per_hour(spark, data_dir) -> DataFrame:
+    """Per dated local hour, exact lines and an HLL estimate of distinct products."""
     return revenue.approx_distinct_products_per_hour(_t(spark, data_dir, "order_items"))
 
 
 def report_history_dedupe(spark, data_dir) -> DataFrame:
+    """Distinct rows of the report table with the number of copies reruns left."""
     return revenue.report_history_dedupe(_t(spark, data_dir, "hourly_sales_data"))
 
 
@@ -237,14 +254,17 @@ def rewrite_order_hour(spark, orders: DataFrame, path: str, event_date, event_ho
 
 
 def price_map(spark, data_dir) -> DataFrame:
+    """One price per listed product id: its last catalog row's Price, with the listing count."""
     return catalog.price_map(_t(spark, data_dir, "products"))
 
 
 def catalog_validation(spark, data_dir, categories=DEFAULT_CATEGORIES) -> DataFrame:
+    """Catalog rows that would distort the report, counted per (ProductID, issue)."""
     return catalog.catalog_validation(_t(spark, data_dir, "products"), categories)
 
 
 def catalog_file_status(spark, data_dir) -> DataFrame:
+    """Per catalog export file: data records, first malformed record, whether it loads."""
     return catalog_files.catalog_file_status(_t(spark, data_dir, "catalog_lines"))
 
 
@@ -269,6 +289,7 @@ def catalog_upsert(spark, data_dir, warehouse=None) -> DataFrame:
 
 
 def csv_inferred_scan(spark, data_dir) -> DataFrame:
+    """Catalog export records with header names and types inferred from the values."""
     return catalog_files.csv_inferred_scan(_t(spark, data_dir, "catalog_lines"))
 
 
@@ -277,6 +298,7 @@ def csv_inferred_scan(spark, data_dir) -> DataFrame:
 
 
 def rejected_orders(spark, data_dir, warehouse=None) -> DataFrame:
+    """Every record that cannot become a valid order, with its raw value and reason; also stored as a quarantine table."""
     rejected = records.rejected_orders(_t(spark, data_dir, "order_messages"), _t(spark, data_dir, "products"))
     path = _warehouse(spark, warehouse, "quarantine")
     replace_table(rejected, path)
@@ -284,35 +306,43 @@ def rejected_orders(spark, data_dir, warehouse=None) -> DataFrame:
 
 
 def message_health_by_hour(spark, data_dir) -> DataFrame:
+    """Per UTC arrival hour: records, distinct records and counts per parse class."""
     return records.message_health_by_hour(_t(spark, data_dir, "order_messages"))
 
 
 def redelivered_records(spark, data_dir) -> DataFrame:
+    """Stream records listed more than once, with the number of copies."""
     return records.redelivered_records(_t(spark, data_dir, "order_messages"))
 
 
 def late_arrivals(spark, data_dir, lateness_seconds=3600, zone=DEFAULT_ZONE) -> DataFrame:
+    """Distinct records that reached the stream more than ``lateness_seconds`` after their event."""
     use_utc_session(spark)
     return records.late_arrivals(_t(spark, data_dir, "order_messages"), lateness_seconds, zone)
 
 
 def consumer_lag(spark, data_dir) -> DataFrame:
+    """Per group and partition: the committed position, the end of the stream and the lag."""
     return offsets.consumer_lag(_t(spark, data_dir, "offset_commits"), _t(spark, data_dir, "order_messages"))
 
 
 def offset_gaps(spark, data_dir) -> DataFrame:
+    """Runs of offsets missing inside each stream partition."""
     return offsets.offset_gaps(_t(spark, data_dir, "order_messages"))
 
 
 def offset_regressions(spark, data_dir) -> DataFrame:
+    """Commits that moved a group's position below an earlier committed offset."""
     return offsets.offset_regressions(_t(spark, data_dir, "offset_commits"))
 
 
 def run_schedule_audit(spark, data_dir) -> DataFrame:
+    """Per scheduled hour: runs, successes, first start, delay and a status."""
     return runs.run_schedule_audit(_t(spark, data_dir, "report_runs"))
 
 
 def run_target_hour(spark, data_dir, zone=DEFAULT_ZONE) -> DataFrame:
+    """Per started run: the hour the scheduled rule reports and whether it was the hour meant."""
     use_utc_session(spark)
     return runs.run_target_hour(_t(spark, data_dir, "report_runs"), zone)
 
@@ -340,6 +370,7 @@ def stream_ingest(spark, data_dir, run_folder=None) -> DataFrame:
 
 
 def deduplicated_stream_ingest(spark, data_dir, run_folder=None) -> DataFrame:
+    """Land the record stream once per (topic, partition, offset) and read the landed table."""
     run = run_folder or fresh_state_path(spark, "runs", "deduplicated_stream_ingest")
     _run(stream_ingest_jobs.deduplicated_stream_ingest(
         spark, _records_stream(spark, data_dir), f"{run}/order_items", f"{run}/checkpoint",
@@ -348,6 +379,7 @@ def deduplicated_stream_ingest(spark, data_dir, run_folder=None) -> DataFrame:
 
 
 def validated_stream_ingest(spark, data_dir, run_folder=None) -> DataFrame:
+    """Land valid orders of listed products, quarantine the rest, and read the landed orders."""
     run = run_folder or fresh_state_path(spark, "runs", "validated_stream_ingest")
     _run(stream_ingest_jobs.validated_stream_ingest(
         spark, _records_stream(spark, data_dir), _t(spark, data_dir, "products"),
@@ -382,6 +414,7 @@ def stream_hourly_revenue(spark, data_dir, allowance_hours=2, zone=DEFAULT_ZONE,
 
 def stream_report_upsert(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_CATEGORIES,
                          run_folder=None) -> DataFrame:
+    """Keep the dated hourly report current from the stream and read the final report table."""
     use_utc_session(spark)
     run = run_folder or fresh_state_path(spark, "runs", "stream_report_upsert")
     _run(stream_revenue.stream_report_upsert(
@@ -411,6 +444,7 @@ def publish_orders(spark, data_dir, kafka=None, topic=ORDER_TOPIC, warehouse=Non
 
 
 def stream_publish_orders(spark, data_dir, run_folder=None) -> DataFrame:
+    """Publish the order table as a stream of priced JSON messages and read what was published."""
     run = run_folder or fresh_state_path(spark, "runs", "stream_publish_orders")
     orders = (spark.readStream.schema(_t(spark, data_dir, "order_items").schema)
               .option("pathGlobFilter", "order_items.parquet").parquet(data_dir))
