@@ -123,3 +123,21 @@ def test_stream_publish_resumes(spark, small_dir, scratch):
                 .join(read_table(spark, small_dir, "products").select("ProductID").distinct(),
                       F.col("product_id") == F.col("ProductID"), "left_semi").count())
     assert published.count() == expected
+
+
+def test_pipeline_lands_orders_and_report(spark, small_dir, scratch):
+    from tallyhouse.streaming.pipeline import LakeLayout, start_order_pipeline
+
+    staged = f"{scratch}/all"
+    land_in_arrival_order(spark, small_dir, staged)
+    stream = read_record_stream(spark, staged, max_files_per_trigger=1)
+    queries = start_order_pipeline(spark, stream, read_table(spark, small_dir, "products"), f"{scratch}/lake",
+                                   available_now=True)
+    for q in queries:
+        q.awaitTermination()
+    layout = LakeLayout(f"{scratch}/lake")
+    landed = spark.read.parquet(layout.orders)
+    assert landed.count() == read_table(spark, small_dir, "order_messages").select(*RECORD_KEY).distinct().count()
+    got = spark.read.parquet(layout.report).drop("report_date").collect()
+    expected = duck_connection(small_dir).execute(revenue.STREAM_REPORT_UPSERT_SQL).fetchall()
+    assert compare_rows(got, expected) == []
