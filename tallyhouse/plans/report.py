@@ -86,28 +86,44 @@ def report_drift(runs: DataFrame, orders: DataFrame, products: DataFrame,
     Per successful run whose scheduled report produced a row, and per listed
     category: ``reported`` (the scheduled cell: best day of the previous hour
     of day), ``exact`` (the exact revenue of the calendar hour before the
-    scheduled hour, 0 when none) and ``drift = reported - exact``.  The
-    24-row hour table is broadcast; the dated report has one row per hour of
-    history and joins the runs on their intended hour.
-    """
-    from tallyhouse.operators.revenue import dated_category_report
+    scheduled hour, 0 when none) and ``drift = reported - exact``.
 
-    by_hour = F.broadcast(category_pivot(category_revenue(orders, products), categories))
-    dated = dated_category_report(orders, products, categories)
+    Both reports come from one per-(product, dated hour) aggregate of the
+    orders, holding the double and the exact sums, so the order table is
+    scanned and shuffled once.  The 24-row hour table is broadcast.
+    """
+    from tallyhouse.functions.money import line_revenue
+    from tallyhouse.functions.timeparse import with_local_time
+    from tallyhouse.operators.revenue import hour_start_of, wide_exact_report
+
+    timed = with_local_time(orders).where(F.col("event_time").isNotNull() & F.col("product_id").isNotNull())
+    priced = F.col("quantity").isNotNull() & F.col("price_per_unit").isNotNull()
+    per_product = (timed.groupBy("product_id", hour_start_of().alias("hour_start"))
+                   .agg(F.sum(line_revenue()).alias("rev_double"),
+                        F.sum(F.when(priced, exact_revenue())).alias("rev_exact"),
+                        F.count(F.when(priced, 1)).alias("n_exact")))
+    joined = _join_categories(per_product, products)
+    long = (joined.groupBy("Category", F.dayofmonth("hour_start").alias("day_of_month"),
+                           F.hour("hour_start").alias("hour_of_day"))
+            .agg(F.sum("rev_double").cast("float").alias("Total_Revenue")))
+    by_hour = F.broadcast(category_pivot(long, categories))
+    exact_rows = (joined.where(F.col("n_exact") > 0)
+                  .select("hour_start", "Category", F.col("rev_exact").alias("revenue")))
+    dated = wide_exact_report(exact_rows, "hour_start", categories)
     one_hour = F.expr("INTERVAL 1 HOUR")
     targets = (runs.where((F.col("state") == "success") & F.col("started_at").isNotNull())
                .select("run_id",
                        (F.hour(instant_to_local("started_at", zone)) - 1).alias("hour_of_day"),
                        (instant_to_local("logical_time", zone) - one_hour).alias("hour_start")))
     reported = targets.join(by_hour, "hour_of_day", "inner")
-    joined = reported.join(dated.select("hour_start", *[F.col(c).alias(f"__exact_{c}") for c in categories]),
-                           "hour_start", "left")
+    exact_cols = dated.select("hour_start", *[F.col(c).alias(f"__exact_{c}") for c in categories])
+    joined_runs = reported.join(exact_cols, "hour_start", "left")
     cells = F.explode(F.array(*[
         F.struct(F.lit(c).alias("Category"), F.col(c).alias("reported"),
                  F.coalesce(F.col(f"__exact_{c}"), F.lit(0).cast(MONEY)).alias("exact"))
         for c in categories]))
-    long = joined.select("run_id", cells.alias("cell")).select("run_id", "cell.*")
-    return long.withColumn("drift", F.col("reported").cast("double") - F.col("exact").cast("double"))
+    long_cells = joined_runs.select("run_id", cells.alias("cell")).select("run_id", "cell.*")
+    return long_cells.withColumn("drift", F.col("reported").cast("double") - F.col("exact").cast("double"))
 
 
 # Result SQL (DuckDB) for the default run: 18:00:05 Shanghai time on 15 June 2024.
