@@ -188,16 +188,16 @@ def category_share_by_day(orders: DataFrame, products: DataFrame,
     """Each listed category's exact revenue per local date and its share of the day's revenue.
 
     The day's revenue counts every joined order, listed category or not; the
-    share is a DOUBLE (NULL when the day's revenue is 0).  Days come from the
-    small per-(date, category) table, so the day totals are a second
-    aggregation over it, not over the orders.
+    share is a DOUBLE (NULL when the day's revenue is 0).  Day totals are a
+    window over the small per-(date, category) table, which holds at most one
+    row per category and day, so no second pass over the orders is needed.
     """
     per_day = exact_revenue_by(orders, products, F.to_date("event_time"), "order_date")
-    totals = per_day.groupBy("order_date").agg(money_sum("revenue").alias("day_revenue"))
-    listed = per_day.where(F.col("Category").isin(*categories)).select("order_date", "Category", "revenue")
+    day_total = F.sum("revenue").over(Window.partitionBy("order_date")).cast(MONEY)
+    with_total = per_day.select("order_date", "Category", "revenue", day_total.alias("day_revenue"))
     share = F.when(F.col("day_revenue") != 0,
                    F.col("revenue").cast("double") / F.col("day_revenue").cast("double"))
-    return (listed.join(totals, "order_date", "inner")
+    return (with_total.where(F.col("Category").isin(*categories))
             .select("order_date", "Category", "revenue", "day_revenue", share.alias("share")))
 
 
