@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.contamination import find_contamination
 from tallyhouse.llm.mixing import mix_sources
+from tallyhouse.llm.toxicity import fit_toxicity, toxicity_score
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +22,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source")
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is.  A fifth of the labels, by document id, is held out of training."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    score = toxicity_score(F.col("text"), fit_toxicity(docs, labels))
+    return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
