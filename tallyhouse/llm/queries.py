@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.contamination import find_contamination
 from tallyhouse.llm.mixing import mix_sources
+from tallyhouse.llm.page_text import main_text
 from tallyhouse.llm.toxicity import fit_toxicity, toxicity_score
 
 
@@ -32,3 +33,9 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     score = toxicity_score(F.col("text"), fit_toxicity(docs, labels))
     return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+    return main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
