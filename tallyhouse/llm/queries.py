@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.contamination import find_contamination
 from tallyhouse.llm.mixing import mix_sources
+from tallyhouse.llm.near_duplicates import near_duplicates as group_near_duplicates
 from tallyhouse.llm.page_text import main_text
 from tallyhouse.llm.toxicity import fit_toxicity, toxicity_score
 
@@ -39,3 +40,9 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
     return main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of copies and near copies that each document belongs to, named by its least document id."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return group_near_duplicates(docs)
