@@ -9,6 +9,7 @@ from tallyhouse.llm.contamination import find_contamination
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.near_duplicates import near_duplicates as group_near_duplicates
 from tallyhouse.llm.page_text import main_text
+from tallyhouse.llm.quality import fit_quality, quality_score
 from tallyhouse.llm.toxicity import fit_toxicity, toxicity_score
 
 
@@ -46,3 +47,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of copies and near copies that each document belongs to, named by its least document id."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return group_near_duplicates(docs)
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is.  A third of the labels, by document id, is held out of training."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    score = quality_score(F.col("text"), fit_quality(docs, labels))
+    return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
