@@ -10,6 +10,7 @@ from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.near_duplicates import near_duplicates as group_near_duplicates
 from tallyhouse.llm.page_text import main_text
 from tallyhouse.llm.quality import fit_quality, quality_score
+from tallyhouse.llm.repeated_text import remove_repeats
 from tallyhouse.llm.toxicity import fit_toxicity, toxicity_score
 
 
@@ -57,3 +58,9 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     score = quality_score(F.col("text"), fit_quality(docs, labels))
     return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that repeat anywhere in the corpus."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

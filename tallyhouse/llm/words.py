@@ -30,8 +30,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-_BYTE_VALUES[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+# A-Z count as a-z.
+CASELESS_VALUES = BYTE_VALUES.copy()
+CASELESS_VALUES[ord("A"):ord("Z") + 1] = BYTE_VALUES[ord("a"):ord("z") + 1]
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -63,8 +65,9 @@ def word_spans(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def hash_words(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, without regard to the case of A-Z."""
+def hash_words(text: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               values: np.ndarray = CASELESS_VALUES) -> np.ndarray:
+    """A 64-bit hash of each span of bytes; ``starts`` and ``ends`` both ascend."""
     out = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
@@ -75,7 +78,7 @@ def hash_words(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         if len(part) >= len(powers):  # one word longer than a slice
             powers, inverses = _powers(_BASE, len(part) + 1), _powers(_INVERSE, len(part) + 1)
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[part] * powers[:len(part)], out=sums[1:])
+        np.cumsum(values[part] * powers[:len(part)], out=sums[1:])
         a, b = starts[first:last] - start, ends[first:last] - start
         out[first:last] = mix((sums[b] - sums[a]) * inverses[a] + (b - a).astype(np.uint64))
         first = last
