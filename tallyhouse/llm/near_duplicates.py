@@ -48,8 +48,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
 
     Returns the documents without their text, and with ``class_id``, the least
     ``key`` of the group (null if the group has none), ``class_size``, its rows,
-    and ``text_hash``, the same for exact copies.  Input columns of these names
-    are replaced.
+    ``class_hash``, which tells groups apart, and ``text_hash``, the same for exact
+    copies.  Input columns of these names are replaced.
 
     Two texts are linked if their weighted Jaccard similarity, or that of their
     plain sets of shingles, is at least ``similarity``; groups are the connected
@@ -60,7 +60,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     of fewer than five words have one shingle; texts without words are linked to
     exact copies only.  Repeated rows are copies.
     """
-    names = [c for c in docs.columns if c.lower() not in (text.lower(), "class_id", "class_size", "text_hash")]
+    results = ["class_id", "class_size", "class_hash", "text_hash"]
+    names = [c for c in docs.columns if c.lower() not in (text.lower(), *results)]
     docs = docs.withColumn("_text", F.coalesce(F.col(text), F.lit(""))).withColumn("text_hash", F.md5("_text"))
     texts = docs.select("text_hash", "_text")
     rarity = docs.sparkSession.sparkContext.broadcast(shingle_rarity(texts.select("_text")))
@@ -68,10 +69,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
 
     classed = (docs.select(*[F.col(f"`{c}`") for c in names], "text_hash")
                .join(groups, F.col("text_hash") == F.col("node"), "left")
-               .withColumn("_class", F.coalesce("component", "text_hash")))
-    classes = classed.groupBy(F.col("_class").alias("_of")).agg(F.min(key).alias("class_id"), F.count("*").alias("class_size"))
-    return (classed.join(classes, F.col("_class") == F.col("_of"))
-            .select(*[F.col(f"`{c}`") for c in names], "class_id", "class_size", "text_hash"))
+               .withColumn("class_hash", F.coalesce("component", "text_hash")))
+    classes = classed.groupBy(F.col("class_hash").alias("_of")).agg(F.min(key).alias("class_id"), F.count("*").alias("class_size"))
+    return (classed.join(classes, F.col("class_hash") == F.col("_of"))
+            .select(*[F.col(f"`{c}`") for c in names], *results))
+
+
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *, similarity: float = 0.8) -> DataFrame:
+    """Keep one document of each group of copies and near copies: that with the least ``key``, null being the least."""
+    groups = near_duplicates(docs.select(key, text), key, text, similarity=similarity)
+    kept = (groups.groupBy("class_hash").agg(F.min(F.struct(F.col(key).alias("id"), "text_hash")).alias("_kept"))
+            .select("_kept.id", "_kept.text_hash"))
+    own_hash = F.md5(F.coalesce(F.col(text), F.lit("")))
+    # Repeated rows have the same key and text, and one of them stays.
+    return (docs.withColumns({"_key": F.col(key), "_hash": own_hash})
+            .join(kept, F.col("_key").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("text_hash")), "left_semi")
+            .dropDuplicates(["_key", "_hash"]).drop("_key", "_hash"))
 
 
 def _text_shingles(data: np.ndarray) -> np.ndarray:
