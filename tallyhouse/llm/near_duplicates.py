@@ -71,7 +71,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
                .join(groups, F.col("text_hash") == F.col("node"), "left")
                .withColumn("class_hash", F.coalesce("component", "text_hash")))
     classes = classed.groupBy(F.col("class_hash").alias("_of")).agg(F.min(key).alias("class_id"), F.count("*").alias("class_size"))
-    return (classed.join(classes, F.col("class_hash") == F.col("_of"))
+    # Written out, so that Spark can split the join where one group is large.
+    return (classed.join(classes.checkpoint(), F.col("class_hash") == F.col("_of"))
             .select(*[F.col(f"`{c}`") for c in names], *results))
 
 
@@ -170,7 +171,8 @@ def similar_texts(texts: DataFrame, rarity: Broadcast, similarity: float) -> Dat
         small.select("band", F.col("text_hash").alias("b")), "band").where("a < b").select("a", "b")
     large = shared.where(F.col("n") > SMALL_BUCKET)
     pairs = pairs.unionByName(_with_leaders(large, F.struct("centrality", "text_hash"))).distinct().checkpoint()
-    links = _verify(pairs, texts, rarity, similarity).checkpoint()
+    packed = _packed(texts, shared.select("text_hash").distinct()).checkpoint()
+    links = _verify(pairs, packed, rarity, similarity).checkpoint()
 
     # Texts that differ from the centre of their group may still be similar to others in it.
     linked = links.select(F.col("a").alias("text_hash")).union(links.select("b")).distinct()
@@ -178,7 +180,7 @@ def similar_texts(texts: DataFrame, rarity: Broadcast, similarity: float) -> Dat
     more = _with_leaders(large, F.struct(F.xxhash64("band", "text_hash"), "text_hash"))
     more = (more.join(alone, F.col("b") == F.col("text_hash"), "left_semi").distinct()
             .join(pairs, ["a", "b"], "left_anti").checkpoint())
-    return links.unionByName(_verify(more, texts, rarity, similarity))
+    return links.unionByName(_verify(more, packed, rarity, similarity))
 
 
 def _with_leaders(shared: DataFrame, order) -> DataFrame:
@@ -187,20 +189,24 @@ def _with_leaders(shared: DataFrame, order) -> DataFrame:
     return shared.join(leaders, "band").select("a", F.col("text_hash").alias("b")).where("a != b")
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
-    """The pairs whose similarity, weighted or plain, reaches ``similarity``."""
+def _packed(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles of the ``wanted`` texts, once for each text_hash."""
 
     def pack(texts: pa.Array) -> pa.Array:
         return pa.array([_text_shingles(data).tobytes() for data in texts_as_bytes(texts)], pa.binary())
 
+    shingles_of = F.arrow_udf(pack, "binary").asNondeterministic()(F.col("_text"))
+    return (texts.join(wanted, "text_hash", "left_semi").select("text_hash", shingles_of.alias("packed"))
+            .groupBy("text_hash").agg(F.first("packed").alias("packed")))
+
+
+def _verify(pairs: DataFrame, packed: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
+    """The pairs whose similarity, weighted or plain, reaches ``similarity``."""
+
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array([_similarity(np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32), rarity.value)
                          >= similarity for a, b in zip(left, right)], pa.bool_())
 
-    wanted = pairs.select(F.col("a").alias("text_hash")).union(pairs.select("b")).distinct()
-    packed = texts.join(wanted, "text_hash", "left_semi")
-    packed = packed.select("text_hash", F.arrow_udf(pack, "binary").asNondeterministic()(F.col("_text")).alias("packed"))
-    packed = packed.groupBy("text_hash").agg(F.first("packed").alias("packed")).checkpoint()
     both = (pairs.join(packed.select(F.col("text_hash").alias("b"), F.col("packed").alias("right")), "b")
             .join(packed.select(F.col("text_hash").alias("a"), F.col("packed").alias("left")), "a"))
     return both.where(F.arrow_udf(similar, "boolean")(F.col("left"), F.col("right"))).select("a", "b")
