@@ -14,12 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.timeparse import with_local_time
-from tallyhouse.operators.parallel import spread_if_narrow
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 # JSON whitespace before the opening brace of an object.
 _OBJECT_START = r"^[ \t\n\r]*\{"
+# Follows the value in an array, so that text after the value shows.
+_END = "end-of-value"
 
 # Reasons a record cannot become an order, in the order they are checked.
 REJECT_REASONS = ("not_json", "bad_field", "bad_timestamp", "unknown_product")
@@ -41,8 +42,20 @@ def parse_object(value) -> Column:
     NULL for a NULL, empty, truncated or non-UTF-8 value, for text that is not
     JSON, and for JSON that is an array or a scalar.
     """
+    return _only_value(_value_and_end(value))
+
+
+def _value_and_end(value) -> Column:
+    """The value and an end marker parsed as one array: the parser ignores what follows a complete value."""
     text = decode_utf8(value)
-    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
+    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
+
+
+def _only_value(parsed: Column) -> Column:
+    """The first element, if the end marker is the second and last."""
+    complete = ((F.try_variant_get(parsed, "$[1]", "string") == _END)
+                & F.variant_get(parsed, "$[2]", "variant").isNull())
+    return F.when(complete, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def _field(obj: Column, name: str) -> tuple[Column, Column]:
@@ -67,11 +80,14 @@ def json_float(obj: Column, name: str) -> Column:
     return F.when(_is_number(kind), F.try_variant_get(obj, path, "float"))
 
 
+# Reading a number as this type rounds it half up to cents.
+CENTS = "decimal(28,2)"
+
+
 def json_cents(obj: Column, name: str) -> Column:
     """Field as an exact decimal rounded half up to cents when it is a JSON number."""
     path, kind = _field(obj, name)
-    exact = F.try_variant_get(obj, path, "decimal(38,12)")
-    return F.when(_is_number(kind), F.round(exact, 2))
+    return F.when(_is_number(kind), F.try_variant_get(obj, path, CENTS))
 
 
 def json_string(obj: Column, name: str) -> Column:
@@ -108,8 +124,9 @@ def _typed_fields(messages, value_col, keep, extra: bool):
     JSON parse for every reference.
     """
     obj = "__order_object"
-    parsed = spread_if_narrow(messages).select(*keep, parse_object(value_col).alias(obj))
+    parsed = messages.select(*keep, _value_and_end(value_col).alias(obj))
     kept = [c for c in parsed.columns if c != obj]
+    parsed = parsed.select(*kept, _only_value(F.col(obj)).alias(obj))
     o = F.col(obj)
     subs = parsed.select(*kept, o.isNull().alias("__not_json"),
                          *[F.variant_get(o, f"$.{f}", "variant").alias(f"__v_{f}") for f in _FIELDS])
@@ -120,7 +137,7 @@ def _typed_fields(messages, value_col, keep, extra: bool):
         F.try_variant_get(v["product_id"], "$", "bigint").alias("__l_product_id"),
         F.try_variant_get(v["quantity"], "$", "bigint").alias("__l_quantity"),
         F.try_variant_get(v["price_per_unit"], "$", "float").alias("__f_price"),
-        F.round(F.try_variant_get(v["price_per_unit"], "$", "decimal(38,12)"), 2).alias("__c_price"),
+        F.try_variant_get(v["price_per_unit"], "$", CENTS).alias("__c_price"),
         F.variant_get(v["timestamp"], "$", "string").alias("__s_timestamp"),
     )
     k = {f: F.col(f"__k_{f}") for f in _FIELDS}
@@ -211,7 +228,7 @@ def record_fields_sql(source: str = "order_messages") -> str:
     SELECT *, {as_int('product_id')} AS product_id, {as_int('quantity')} AS quantity,
       CASE WHEN {kind('price_per_unit')} IN {number} THEN CAST({text('price_per_unit')} AS FLOAT) END AS price_per_unit,
       CASE WHEN {kind('price_per_unit')} IN {number}
-           THEN round(CAST({text('price_per_unit')} AS DECIMAL(38,12)), 2) END AS price_cents,
+           THEN CAST({text('price_per_unit')} AS DECIMAL(28,2)) END AS price_cents,
       CASE WHEN {kind('timestamp')} = 'VARCHAR' THEN {text('timestamp')} END AS ts_text
     FROM (
       SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj

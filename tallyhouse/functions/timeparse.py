@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Six groups of digits joined by '-': fields padded or not.
-LENIENT_TEXT = r"^[0-9]+-[0-9]+-[0-9]+-[0-9]+-[0-9]+-[0-9]+$"
+LENIENT_TEXT = r"^[0-9]+-[0-9]+-[0-9]+-[0-9]+-[0-9]+-[0-9]+\z"
 # Exactly yyyy-MM-dd-HH-mm-ss, every field padded, nothing around it.
-STRICT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}$"
+STRICT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _as_col(c) -> Column:
@@ -163,6 +163,6 @@ def local_time_sql(text: str, strict: bool = False) -> str:
     """
     shape = STRICT_TEXT if strict else LENIENT_TEXT
     part = [f"TRY_CAST(split_part({text}, '-', {i}) AS BIGINT)" for i in range(1, 7)]
-    return (f"CASE WHEN regexp_full_match({text}, '{shape[1:-1]}') "
+    return (f"CASE WHEN regexp_full_match({text}, '{shape[1:-2]}') "
             f"AND {part[3]} BETWEEN 0 AND 23 AND {part[4]} BETWEEN 0 AND 59 AND {part[5]} BETWEEN 0 AND 59 "
             f"THEN TRY(make_timestamp({', '.join(part)})) END")

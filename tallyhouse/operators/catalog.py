@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import bounded_broadcast
 from tallyhouse.schemas import DEFAULT_CATEGORIES
 from tallyhouse.sources.tables import with_storage_order
 
@@ -15,14 +14,12 @@ ORDER_COLUMNS = ("product_id", "quantity", "price_per_unit", "timestamp")
 _EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
 
-def catalog_side(products: DataFrame, *cols: str, max_rows=None) -> DataFrame:
+def catalog_side(products: DataFrame, *cols: str) -> DataFrame:
     """Products narrowed to ``ProductID`` and ``cols``, ids that can match only.
 
     NULL ids never match an equi-join, so they are dropped before the join.
-    The side is broadcast when its row count is within bounds.
     """
-    side = products.where(F.col("ProductID").isNotNull()).select("ProductID", *cols)
-    return bounded_broadcast(side) if max_rows is None else bounded_broadcast(side, max_rows)
+    return products.where(F.col("ProductID").isNotNull()).select("ProductID", *cols)
 
 
 def catalog_join(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import bounded_broadcast
 
 POSITION_KEY = ("group_id", "topic", "partition")
 
@@ -31,7 +30,7 @@ def end_offsets(messages: DataFrame) -> DataFrame:
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """How far each group's committed position trails the end of each partition."""
     latest = latest_commits(commits)
-    ends = bounded_broadcast(end_offsets(messages))
+    ends = end_offsets(messages)
     joined = latest.join(ends, ["topic", "partition"], "left")
     return joined.select(*POSITION_KEY, "committed", "committed_at", "end_offset",
                          (F.col("end_offset") - F.col("committed")).alias("lag"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.messages import classify_messages, record_fields_sql
 from tallyhouse.functions.timeparse import local_to_instant
-from tallyhouse.operators.joins import bounded_broadcast
 from tallyhouse.schemas import DEFAULT_ZONE
 
 RECORD_KEY = ("topic", "partition", "offset")
@@ -25,7 +24,7 @@ def validate_records(messages: DataFrame, products: DataFrame, keep=()) -> DataF
     ``bad_timestamp`` and ``unknown_product`` that applies.
     """
     classified = classify_messages(messages, keep=keep)
-    known = bounded_broadcast(products.where(F.col("ProductID").isNotNull())
+    known = (products.where(F.col("ProductID").isNotNull())
                               .select(F.col("ProductID").alias("__known_id")).distinct())
     checked = classified.join(known, classified["product_id"] == known["__known_id"], "left")
     reason = (F.when(F.col("status") != "parsed", F.col("status"))

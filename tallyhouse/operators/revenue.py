@@ -16,7 +16,6 @@ from tallyhouse.functions.money import (
     to_report_float, zero_money)
 from tallyhouse.functions.timeparse import with_local_time
 from tallyhouse.operators.catalog import catalog_side
-from tallyhouse.operators.joins import bounded_broadcast
 from tallyhouse.schemas import DEFAULT_CATEGORIES, MONEY
 from tallyhouse.sql_text import LOCAL_TIME, category_list_sql, exact_cells, max_case_cells
 
@@ -150,21 +149,25 @@ def unlisted_category_revenue(orders: DataFrame, products: DataFrame,
     return per_bucket.where(unlisted).select("hour_start", "Category", "revenue", "lines")
 
 
-def dynamic_category_pivot(orders: DataFrame, products: DataFrame,
-                           max_categories: int = 1000) -> DataFrame:
+def dynamic_category_pivot(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Dated hourly report with one exact revenue column per catalog category.
 
-    The column list is the catalog's distinct non-NULL categories, exactly as
-    written.  It becomes the result's schema, so it is read on the driver and
-    bounded by ``max_categories``.
+    The columns are the catalog's distinct non-NULL categories, exactly as
+    written and sorted.  Tables take no two names that differ only in case, so
+    the second and later of such categories get a number, as ``kitchen (2)``.
+    The names become the result's schema, so they are read on the driver.
     """
-    names = (products.where(F.col("Category").isNotNull()).select("Category").distinct()
-             .limit(max_categories + 1).collect())
-    if len(names) > max_categories:
-        raise ValueError(f"the catalog has more than {max_categories} categories")
+    names = products.where(F.col("Category").isNotNull()).select("Category").distinct().collect()
     categories = sorted(r["Category"] for r in names)
     per_bucket = exact_revenue_by(orders, products, hour_start_of(), "hour_start")
-    return wide_exact_report(per_bucket, "hour_start", categories)
+    columns, taken = [], {"hour_start"}
+    for category in categories:
+        name, number = category, 2
+        while name.lower() in taken:
+            name, number = f"{category} ({number})", number + 1
+        taken.add(name.lower())
+        columns.append(name)
+    return wide_exact_report(per_bucket, "hour_start", categories).toDF("hour_start", *columns)
 
 
 def hourly_order_counts(orders: DataFrame) -> DataFrame:
@@ -229,7 +232,7 @@ def unknown_product_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("lines"),
                    F.sum(F.col("quantity").cast("bigint")).alias("units"),
                    F.sum(line_revenue()).alias("revenue")))
-    known = bounded_broadcast(products.where(F.col("ProductID").isNotNull())
+    known = (products.where(F.col("ProductID").isNotNull())
                               .select("ProductID").distinct())
     return per_id.join(known, per_id["product_id"] == known["ProductID"], "left_anti")
 
@@ -242,11 +245,11 @@ def price_drift(orders: DataFrame, products: DataFrame) -> DataFrame:
     prices is ever gathered per product.
     """
     listed = products.where(F.col("ProductID").isNotNull())
-    known = bounded_broadcast(listed.select("ProductID").distinct())
+    known = listed.select("ProductID").distinct()
     per_price = (orders.where(F.col("price_per_unit").isNotNull() & F.col("product_id").isNotNull())
                  .groupBy("product_id", "price_per_unit").agg(F.count(F.lit(1)).alias("n")))
     per_price = per_price.join(known, per_price["product_id"] == known["ProductID"], "left_semi")
-    prices = bounded_broadcast(listed.where(F.col("Price").isNotNull())
+    prices = (listed.where(F.col("Price").isNotNull())
                                .select("ProductID", "Price").distinct())
     cents = F.round(F.col("price_per_unit").cast("double").try_cast("decimal(38,12)"), 2)
     tagged = per_price.withColumn("cents", cents)

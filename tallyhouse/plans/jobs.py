@@ -24,7 +24,8 @@ from tallyhouse.schemas import (
 from tallyhouse.session import fresh_state_path, state_path
 from tallyhouse.sources.kafka import read_record_stream
 from tallyhouse.sources.tables import (
-    append_rows, read_table, replace_partition, replace_table, table_exists, write_partitioned)
+    append_rows, read_table, read_table_stream, replace_partition, replace_table, table_exists, table_path,
+    write_partitioned)
 from tallyhouse.streaming import ingest as stream_ingest_jobs
 from tallyhouse.streaming import publish as stream_publish
 from tallyhouse.streaming import revenue as stream_revenue
@@ -242,10 +243,10 @@ def partitioned_fact_write(spark, data_dir, warehouse=None) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def rewrite_order_hour(spark, orders: DataFrame, path: str, event_date, event_hour: int) -> None:
-    """Replace one (event_date, event_hour) partition of the laid-out order table."""
+def rewrite_order_hour(spark, orders: DataFrame, path: str, event_date, event_hour: int | None) -> None:
+    """Replace one (event_date, event_hour) partition of the laid-out order table; both None for unreadable times."""
     rows = orders_by_event_hour(orders).where(
-        (F.col("event_date") == F.lit(event_date)) & (F.col("event_hour") == event_hour))
+        F.col("event_date").eqNullSafe(F.lit(event_date)) & F.col("event_hour").eqNullSafe(F.lit(event_hour)))
     replace_partition(spark, rows, path, {"event_date": event_date, "event_hour": event_hour})
 
 
@@ -352,7 +353,7 @@ def run_target_hour(spark, data_dir, zone=DEFAULT_ZONE) -> DataFrame:
 
 
 def _records_stream(spark, data_dir):
-    return read_record_stream(spark, data_dir, "order_messages.parquet")
+    return read_record_stream(spark, table_path(data_dir, "order_messages"))
 
 
 def _run(query) -> None:
@@ -387,29 +388,26 @@ def validated_stream_ingest(spark, data_dir, run_folder=None) -> DataFrame:
     return spark.read.parquet(f"{run}/order_items").select(*ORDER_COLUMNS, "event_time")
 
 
-def resume_ingest_from_commits(spark, data_dir, group=DEFAULT_GROUP, warehouse=None) -> DataFrame:
-    """Land the records after the group's committed offsets, once each, and commit the new offsets."""
-    messages = _t(spark, data_dir, "order_messages")
-    after = stream_ingest_jobs.records_after_commits(messages, _t(spark, data_dir, "offset_commits"), group)
-    landed = stream_ingest_jobs.land_once(after)
-    append_rows(stream_ingest_jobs.commits_for_batch(after, group),
-                _warehouse(spark, warehouse, "offset_commits"))
-    return landed
+def resume_ingest_from_commits(spark, data_dir, group=DEFAULT_GROUP, run_folder=None) -> DataFrame:
+    """Land the records after the group's committed offsets, once each, and commit the new offsets.
+
+    A second run over the same ``run_folder`` resumes where the first one ended.
+    """
+    run = run_folder or fresh_state_path(spark, "runs", "resume_ingest_from_commits")
+    return stream_ingest_jobs.resume_ingest(spark, _t(spark, data_dir, "order_messages"),
+                                            _t(spark, data_dir, "offset_commits"), group, run)
 
 
 def stream_hourly_revenue(spark, data_dir, allowance_hours=2, zone=DEFAULT_ZONE,
                           categories=DEFAULT_CATEGORIES, run_folder=None) -> DataFrame:
-    """Closed hours from the stream, plus the hours a finite replay leaves open."""
+    """The row of each dated hour from the record stream; the end of the table closes the last hours."""
     use_utc_session(spark)
     run = run_folder or fresh_state_path(spark, "runs", "stream_hourly_revenue")
-    products = _t(spark, data_dir, "products")
     _run(stream_revenue.stream_hourly_revenue(
-        _records_stream(spark, data_dir), products, f"{run}/report", f"{run}/checkpoint",
-        allowance_hours, zone, categories, available_now=True))
-    closed = spark.read.parquet(f"{run}/report")
-    pending = stream_revenue.open_hours(_t(spark, data_dir, "order_messages"), products, closed,
-                                        allowance_hours, zone, categories)
-    return closed.unionByName(pending)
+        spark, _records_stream(spark, data_dir), _t(spark, data_dir, "products"), f"{run}/report", f"{run}/state",
+        f"{run}/checkpoint", allowance_hours, zone, categories, available_now=True))
+    stream_revenue.close_hours(spark, f"{run}/report", f"{run}/state", "end", allowance_hours, categories)
+    return spark.read.parquet(f"{run}/report").select("hour_start", *categories)
 
 
 def stream_report_upsert(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_CATEGORIES,
@@ -446,8 +444,7 @@ def publish_orders(spark, data_dir, kafka=None, topic=ORDER_TOPIC, warehouse=Non
 def stream_publish_orders(spark, data_dir, run_folder=None) -> DataFrame:
     """Publish the order table as a stream of priced JSON messages and read what was published."""
     run = run_folder or fresh_state_path(spark, "runs", "stream_publish_orders")
-    orders = (spark.readStream.schema(_t(spark, data_dir, "order_items").schema)
-              .option("pathGlobFilter", "order_items.parquet").parquet(data_dir))
+    orders = read_table_stream(spark, table_path(data_dir, "order_items"))
     _run(stream_publish.stream_publish_orders(orders, _t(spark, data_dir, "products"), f"{run}/checkpoint",
                                               topic_folder=f"{run}/topic", available_now=True))
     return spark.read.parquet(f"{run}/topic")

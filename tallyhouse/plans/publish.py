@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.messages import encode_order
 from tallyhouse.operators.catalog import price_map
-from tallyhouse.operators.joins import bounded_broadcast
 
 
 def priced_orders(orders: DataFrame, products: DataFrame, on_unknown: str = "drop") -> DataFrame:
@@ -19,8 +18,6 @@ def priced_orders(orders: DataFrame, products: DataFrame, on_unknown: str = "dro
     instead of being dropped.
     """
     prices = price_map(products).select("ProductID", "Price")
-    if not orders.isStreaming:
-        prices = bounded_broadcast(prices)
     built = orders.where(F.col("quantity").isNotNull() & F.col("timestamp").isNotNull())
     if on_unknown == "drop":
         return built.join(prices, built["product_id"] == prices["ProductID"], "inner")

@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The catalog is small beside the orders.  Spark broadcasts it up to this
+    # size, and sorts and splits both sides beyond.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming state (deduplication keys, open hours) lives in RocksDB off
     # the JVM heap, and checkpoints write only the changes of each batch.

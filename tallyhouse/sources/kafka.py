@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import MESSAGE_SCHEMA
+from tallyhouse.sources.tables import read_table_stream
 
 
 def kafka_options(bootstrap_servers: str, topic: str | None = None, *, username: str | None = None,
@@ -68,18 +69,12 @@ def read_kafka_batch(spark: SparkSession, options: dict) -> DataFrame:
     return spark.read.format("kafka").options(**options).load()
 
 
-def read_record_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of Kafka-shaped records landed as Parquet files in ``folder``.
+def read_record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of Kafka-shaped records landed as Parquet, one file or a folder of part files.
 
-    ``file_glob`` narrows the files read (e.g. ``order_messages*.parquet``).
+    Raises if there is no such table yet.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return read_table_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
 
 
 def decode_message(records: DataFrame) -> DataFrame:

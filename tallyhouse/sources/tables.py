@@ -28,6 +28,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_table_stream(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table as a stream of its files; ``path`` is one file or a folder of part files.
+
+    A stream over a missing path would wait for files in silence, so this raises.
+    """
+    found = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema or found)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A stream takes a plain path for a folder, but a pattern can match one file too.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def with_storage_order(df: DataFrame, name: str = "storage_order") -> DataFrame:
     """Add the row's position in the table's stored order, from the file scan.
 
@@ -68,7 +82,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols) -> None:
 def replace_partition(spark: SparkSession, rows: DataFrame, path: str, spec: dict) -> None:
     """Replace one partition of a partitioned Parquet table with ``rows`` (possibly none).
 
-    ``spec`` maps every partition column to its value.  Runs ``INSERT
+    ``spec`` maps every partition column to its value, which can be None.  The
+    rows are computed first, so if that fails, the old ones stay.  Runs ``INSERT
     OVERWRITE ... PARTITION (...)`` through a session-scoped external table
     over ``path``: Spark deletes that partition's old files and commits the
     new ones in one job, other partitions are untouched, and an empty
@@ -82,7 +97,11 @@ def replace_partition(spark: SparkSession, rows: DataFrame, path: str, spec: dic
     part_ddl = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in spec)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields)
 
+    rows = rows.checkpoint()
+
     def literal(v):
+        if v is None:
+            return "NULL"
         return f"'{v}'" if isinstance(v, str) else (f"DATE'{v}'" if hasattr(v, "isoformat") else str(v))
     values = ", ".join(f"`{c}` = {literal(v)}" for c, v in spec.items())
     spark.sql(f"CREATE TABLE {name} ({ddl}, {part_ddl}) USING parquet "

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from tallyhouse.functions.messages import record_fields_sql, with_order_fields
 from tallyhouse.schemas import DEFAULT_GROUP
 from tallyhouse.operators.records import RECORD_KEY, validate_records
 from tallyhouse.operators.offsets import resume_offsets
-from tallyhouse.streaming.ledger import LEDGER_PARTITIONS, unseen_records, write_batch
+from tallyhouse.sources.tables import table_exists
+from tallyhouse.streaming.ledger import LEDGER_PARTITIONS, batch_name, unseen_records, write_batch
 
 ORDER_COLUMNS = ("product_id", "quantity", "price_per_unit", "timestamp")
 KEYED_ORDER_COLUMNS = (*RECORD_KEY, *ORDER_COLUMNS)
@@ -57,8 +60,9 @@ def deduplicated_stream_ingest(spark: SparkSession, records: DataFrame, order_ta
     """Land each record once, keyed by (topic, partition, offset), across replays and restarts."""
     def land(batch: DataFrame, batch_id: int) -> None:
         # Parsed before deduplication, so the shuffle carries typed rows, not payloads.
-        fresh = unseen_records(spark, parse_keyed_orders(batch), order_table, batch_id)
-        write_batch(fresh, order_table, batch_id, LEDGER_PARTITIONS)
+        name = batch_name(spark, checkpoint, batch_id)
+        fresh = unseen_records(spark, parse_keyed_orders(batch), order_table, name)
+        write_batch(fresh, order_table, name, LEDGER_PARTITIONS)
     return _start(records, checkpoint, available_now, lambda w: w.foreachBatch(land))
 
 
@@ -67,12 +71,13 @@ def validated_stream_ingest(spark: SparkSession, records: DataFrame, products: D
                             available_now: bool = False):
     """Land well-formed orders for listed products; quarantine the others with a reason."""
     def land(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(spark, checkpoint, batch_id)
         checked = validate_records(batch, products, keep=(*RECORD_KEY, "value")).persist()
         try:
             write_batch(checked.where(F.col("reason").isNull())
-                        .select(*ORDER_COLUMNS, "event_time"), order_table, batch_id)
+                        .select(*ORDER_COLUMNS, "event_time"), order_table, name)
             write_batch(checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
-                        quarantine_table, batch_id)
+                        quarantine_table, name)
         finally:
             checked.unpersist()
     return _start(records, checkpoint, available_now, lambda w: w.foreachBatch(land))
@@ -81,13 +86,32 @@ def validated_stream_ingest(spark: SparkSession, records: DataFrame, products: D
 def records_after_commits(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Records at or after the group's resume offset of their partition (copies included).
 
-    The resume table has one row per stream partition and is broadcast.
     """
-    resume = F.broadcast(resume_offsets(commits, records, group))
+    resume = resume_offsets(commits, records, group)
     joined = records.join(resume, ["topic", "partition"], "inner")
     return joined.where(F.col("offset") >= F.col("resume_offset")).drop("resume_offset")
 
 
+def resume_ingest(spark: SparkSession, records: DataFrame, commits: DataFrame, group: str, folder: str) -> DataFrame:
+    """Land the records after the group's committed offsets, then commit; returns the rows landed by this call.
+
+    ``folder`` keeps the landed orders and the commits made here, which count
+    beside ``commits`` the next time.  Rows are landed before their offsets are
+    committed, and a record that an unfinished call has landed is not landed
+    again, so a failure loses and repeats nothing.
+    """
+    landed, own_commits = f"{folder}/order_items", f"{folder}/offset_commits"
+    if table_exists(spark, own_commits):
+        commits = commits.unionByName(spark.read.parquet(own_commits))
+    after = records_after_commits(records, commits, group)
+    name = uuid.uuid4().hex
+    write_batch(unseen_records(spark, parse_keyed_orders(after), landed, name), landed, name, LEDGER_PARTITIONS)
+    commits_for_batch(after, group).write.mode("append").parquet(own_commits)
+    if not table_exists(spark, landed):
+        return land_once(after.limit(0))
+    return spark.read.parquet(landed).where(F.col("batch") == name).select(*KEYED_ORDER_COLUMNS)
+
+
 def land_once(records: DataFrame) -> DataFrame:
     """Typed order rows keyed by record, one per (topic, partition, offset).
 

@@ -1,14 +1,14 @@
 """Landed-record ledger: exactly-once landing keyed by (topic, partition, offset).
 
 Landed rows are stored partitioned by stream partition, offset block and
-micro-batch id.  A new micro-batch keeps only records whose key is in no
-earlier batch; the lookup reads just the (partition, offset block)
-directories the batch touches, so its cost follows the batch, not the history.
+micro-batch.  A new micro-batch keeps only records whose key is in no other
+batch; the lookup reads just the offset blocks the batch spans, so its cost
+follows the batch, not the history.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,43 +17,37 @@ from tallyhouse.operators.records import RECORD_KEY
 from tallyhouse.sources.tables import table_exists
 
 OFFSET_BLOCK = 1 << 20
-LEDGER_PARTITIONS = ("partition", "offset_block", "batch_id")
+LEDGER_PARTITIONS = ("partition", "offset_block", "batch")
 
 
-def unseen_records(spark: SparkSession, batch: DataFrame, ledger: str, batch_id: int,
-                   max_blocks: int = 100_000) -> DataFrame:
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that stays when it is replayed, and that no other checkpoint uses.
+
+    Batch ids start at 0 under each new checkpoint, so they are paired with the
+    id that Spark gives the checkpoint.
+    """
+    metadata = spark.read.text(f"{checkpoint}/metadata").first()["value"]
+    return f"{json.loads(metadata)['id']}-{batch_id}"
+
+
+def unseen_records(spark: SparkSession, batch: DataFrame, ledger: str, name: str) -> DataFrame:
     """Records of ``batch`` whose key is not in the ledger from any other micro-batch.
 
     Copies inside the batch collapse to one row.  The ledger's own rows for
-    ``batch_id`` are ignored, so replaying a micro-batch yields the same rows.
+    batch ``name`` are ignored, so replaying a micro-batch yields the same rows.
     """
     fresh = (batch.dropDuplicates(list(RECORD_KEY))
              .withColumn("offset_block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK))))
     if not table_exists(spark, ledger):
         return fresh
-    blocks = fresh.select("partition", "offset_block").distinct().limit(max_blocks + 1).collect()
-    if not blocks:
-        return fresh
-    if len(blocks) > max_blocks:
-        touched = None
-    else:
-        touched = reduce(lambda a, b: a | b, [
-            (F.col("partition") == r["partition"]) & (F.col("offset_block") == r["offset_block"])
-            for r in blocks])
-    seen = spark.read.parquet(ledger).where(F.col("batch_id") != batch_id)
-    if touched is not None:
-        seen = seen.where(touched)
-    seen = seen.select(*RECORD_KEY)
-    return fresh.join(seen, list(RECORD_KEY), "left_anti")
-
-
-def write_batch(batch: DataFrame, path: str, batch_id: int, partitions=("batch_id",)) -> None:
+    span = fresh.agg(F.min("offset_block").alias("first"), F.max("offset_block").alias("last")).first()
+    seen = spark.read.parquet(ledger).where(
+        (F.col("batch") != name) & F.col("offset_block").between(span["first"], span["last"]))
+    return fresh.join(seen.select(*RECORD_KEY), list(RECORD_KEY), "left_anti")
+
+
+def write_batch(batch: DataFrame, path: str, name: str, partitions=("batch",)) -> None:
     """Write one micro-batch's rows, replacing that batch's earlier output if any."""
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    (batch.withColumn("batch", F.lit(name)).repartition(*partitions)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
-
-
-def read_landed(spark: SparkSession, path: str, columns) -> DataFrame:
-    """Rows of a batch-keyed table, without the bookkeeping columns."""
-    return spark.read.parquet(path).select(*columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.messages import classify_messages, record_fields_sql
@@ -11,10 +11,10 @@ from tallyhouse.sql_text import exact_cells
 from tallyhouse.functions.timeparse import local_to_instant
 from tallyhouse.operators.catalog import catalog_side
 from tallyhouse.operators.records import RECORD_KEY
-from tallyhouse.operators.revenue import _category_cells, wide_exact_report
+from tallyhouse.operators.revenue import _category_cells
 from tallyhouse.schemas import DEFAULT_CATEGORIES, DEFAULT_ZONE, MONEY
-from tallyhouse.streaming.ledger import (
-    LEDGER_PARTITIONS, unseen_records, write_batch)
+from tallyhouse.sources.tables import table_exists
+from tallyhouse.streaming.ledger import LEDGER_PARTITIONS, batch_name, unseen_records, write_batch
 
 REPORT_DATE = "report_date"
 
@@ -25,7 +25,14 @@ def priced_valid_records(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFr
     ``revenue`` is quantity × the JSON price rounded half up to cents.  The
     record key and ``arrival`` (the record timestamp) are kept.
     """
-    classified = classify_messages(records, keep=(*RECORD_KEY, F.col("timestamp").alias("arrival")))
+    return _priced(_classified(records), zone)
+
+
+def _classified(records: DataFrame) -> DataFrame:
+    return classify_messages(records, keep=(*RECORD_KEY, F.col("timestamp").alias("arrival")))
+
+
+def _priced(classified: DataFrame, zone: str) -> DataFrame:
     valid = classified.where(F.col("status") == "parsed")
     hour_start = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz")
     return (valid.withColumn("hour_start", hour_start)
@@ -34,54 +41,84 @@ def priced_valid_records(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFr
             .select(*RECORD_KEY, "arrival", "product_id", "hour_start", "hour_utc", "revenue"))
 
 
+def _deadline(allowance_hours: int) -> Column:
+    return F.col("hour_utc") + F.make_dt_interval(F.lit(0), F.lit(1 + allowance_hours))
+
+
 def on_time(priced: DataFrame, allowance_hours: int = 2) -> DataFrame:
     """Records whose arrival is at most ``allowance_hours`` after the end of their hour."""
-    deadline = F.col("hour_utc") + F.make_dt_interval(F.lit(0), F.lit(1 + allowance_hours))
-    return priced.where(F.col("arrival") <= deadline)
-
-
-def hourly_revenue_stream(records: DataFrame, products: DataFrame, allowance_hours: int = 2,
-                          zone: str = DEFAULT_ZONE, categories=DEFAULT_CATEGORIES,
-                          disorder_hours: int = 1) -> DataFrame:
-    """Streaming aggregate of on-time records per dated hour, emitted once the hour closes.
-
-    Whether a record counts is decided by its own record timestamp (at most
-    ``allowance_hours`` after its hour ends), independent of batching.  The
-    watermark runs on the hour's instant and trails the newest hour by the
-    hour itself, the allowance and ``disorder_hours``: a stream that arrives
-    in record-timestamp order, as a topic does, never has a counting record
-    dropped as late.  Copies of a record are dropped within the same
-    watermark, which bounds the deduplication state.
+    return priced.where(F.col("arrival") <= _deadline(allowance_hours))
+
+
+def _land_revenue(spark: SparkSession, priced: DataFrame, products: DataFrame, state_folder: str, name: str,
+                  categories) -> DataFrame:
+    """Store what a micro-batch adds to each hour, counting each record once over all batches; returns it."""
+    ledger, deltas = f"{state_folder}/records", f"{state_folder}/deltas"
+    fresh = unseen_records(spark, priced, ledger, name).persist()
+    try:
+        write_batch(fresh.select(*RECORD_KEY, "offset_block"), ledger, name, LEDGER_PARTITIONS)
+        # Summed per product first, so a product with many orders is one row an hour in the join.
+        sums = fresh.groupBy("hour_start", "hour_utc", "product_id").agg(F.sum("revenue").cast(MONEY).alias("revenue"))
+        side = catalog_side(products, "Category")
+        joined = sums.join(side, sums["product_id"] == side["ProductID"], "inner")
+        delta = (joined.groupBy("hour_start", "hour_utc").agg(*_category_cells(categories))
+                 .withColumn(REPORT_DATE, F.to_date("hour_start")))
+        write_batch(delta, deltas, name, (REPORT_DATE, "batch"))
+    finally:
+        fresh.unpersist()
+    return _read_or_none(spark, deltas, F.col("batch") == name)
+
+
+def _read_or_none(spark: SparkSession, path: str, condition: Column) -> DataFrame | None:
+    return spark.read.parquet(path).where(condition) if table_exists(spark, path) else None
+
+
+def stream_hourly_revenue(spark: SparkSession, records: DataFrame, products: DataFrame, report_table: str,
+                          state_folder: str, checkpoint: str, allowance_hours: int = 2, zone: str = DEFAULT_ZONE,
+                          categories=DEFAULT_CATEGORIES, partitions: int | None = None, available_now: bool = False):
+    """Write each dated hour's row once, when no more records can count for it.
+
+    A record counts if it arrives at most ``allowance_hours`` after its hour
+    ends.  Arrival times only rise within a stream partition, so an hour closes
+    when all ``partitions`` of the stream have passed that deadline.  Event times
+    don't matter for this: an order dated in the future closes nothing.  Without
+    ``partitions``, or at the end of a finite stream, :func:`close_hours` closes
+    the hours that are left.
     """
-    delay = f"{allowance_hours + 1 + disorder_hours} hours"
-    priced = on_time(priced_valid_records(records, zone), allowance_hours).withWatermark("hour_utc", delay)
-    distinct = priced.dropDuplicates([*RECORD_KEY, "hour_utc"])
-    side = catalog_side(products, "Category")
-    joined = distinct.join(side, distinct["product_id"] == side["ProductID"], "inner")
-    return (joined.groupBy("hour_utc", "hour_start").agg(*_category_cells(categories))
-            .drop("hour_utc"))
-
-
-def stream_hourly_revenue(records: DataFrame, products: DataFrame, output_table: str,
-                          checkpoint: str, allowance_hours: int = 2, zone: str = DEFAULT_ZONE,
-                          categories=DEFAULT_CATEGORIES, available_now: bool = False):
-    """Append each closed hour's row to a Parquet table, checkpointed."""
-    report = hourly_revenue_stream(records, products, allowance_hours, zone, categories)
-    writer = (report.writeStream.format("parquet").outputMode("append")
-              .option("path", output_table).option("checkpointLocation", checkpoint))
+    progress = f"{state_folder}/progress"
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(spark, checkpoint, batch_id)
+        classified = _classified(batch).persist()
+        try:
+            _land_revenue(spark, on_time(_priced(classified, zone), allowance_hours), products, state_folder, name, categories)
+            write_batch(classified.groupBy("topic", "partition").agg(F.max("arrival").alias("arrival")), progress, name)
+        finally:
+            classified.unpersist()
+        if partitions:
+            reached = spark.read.parquet(progress).groupBy("topic", "partition").agg(F.max("arrival").alias("arrival"))
+            reached = reached.agg(F.count("*").alias("n"), F.min("arrival").cast("double").alias("arrival")).first()
+            if reached["n"] >= partitions:
+                close_hours(spark, report_table, state_folder, name, allowance_hours, categories, reached["arrival"])
+
+    writer = records.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def open_hours(records: DataFrame, products: DataFrame, closed: DataFrame, allowance_hours: int = 2,
-               zone: str = DEFAULT_ZONE, categories=DEFAULT_CATEGORIES) -> DataFrame:
-    """Rows for the hours a finite replay leaves open: on-time records of hours not yet emitted."""
-    priced = on_time(priced_valid_records(records, zone), allowance_hours).dropDuplicates(list(RECORD_KEY))
-    pending = priced.join(closed.select("hour_start"), "hour_start", "left_anti")
-    side = catalog_side(products, "Category")
-    joined = pending.join(side, pending["product_id"] == side["ProductID"], "inner")
-    return joined.groupBy("hour_start").agg(*_category_cells(categories))
+def close_hours(spark: SparkSession, report_table: str, state_folder: str, name: str = "end", allowance_hours: int = 2,
+                categories=DEFAULT_CATEGORIES, reached: float | None = None) -> None:
+    """Write the hours not written yet whose deadline lies before ``reached`` (epoch seconds), or all of them."""
+    past = F.lit(True) if reached is None else _deadline(allowance_hours) < F.timestamp_micros(F.lit(int(reached * 1_000_000)))
+    deltas = _read_or_none(spark, f"{state_folder}/deltas", past)
+    if deltas is None:
+        return
+    closed = deltas.groupBy("hour_start").agg(*[F.sum(c).cast(MONEY).alias(c) for c in categories])
+    written = _read_or_none(spark, report_table, F.col("batch") != name)
+    if written is not None:
+        closed = closed.join(written, "hour_start", "left_anti")
+    write_batch(closed, report_table, name)
 
 
 def stream_report_upsert(spark: SparkSession, records: DataFrame, products: DataFrame,
@@ -91,32 +128,20 @@ def stream_report_upsert(spark: SparkSession, records: DataFrame, products: Data
     """Keep a dated hourly report current: every micro-batch upserts the hours it touched.
 
     Each micro-batch lands its new valid records once (record ledger), writes
-    its per-hour revenue deltas keyed by (local date, batch id), and rewrites
+    its per-hour revenue deltas keyed by (local date, batch), and rewrites
     the days it touched (the report is partitioned by local date) as the sum
     of all deltas of those days, read with partition pruning.  A replayed batch
     rewrites the same delta and the same hours, so the report stays exact.
     Late records are never dropped.
     """
-    ledger = f"{state_folder}/records"
-    deltas = f"{state_folder}/deltas"
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        priced = priced_valid_records(batch, zone)
-        fresh = unseen_records(spark, priced, ledger, batch_id).persist()
-        write_batch(fresh.select(*RECORD_KEY, "offset_block"), ledger, batch_id, LEDGER_PARTITIONS)
-        side = catalog_side(products, "Category")
-        joined = fresh.join(side, fresh["product_id"] == side["ProductID"], "inner")
-        per_hour = (joined.groupBy("hour_start", "Category")
-                    .agg(F.sum("revenue").cast(MONEY).alias("revenue")))
-        delta = (wide_exact_report(per_hour, "hour_start", categories)
-                 .withColumn(REPORT_DATE, F.to_date("hour_start")))
+        name = batch_name(spark, checkpoint, batch_id)
+        delta = _land_revenue(spark, priced_valid_records(batch, zone), products, state_folder, name, categories)
         # The days this batch touched: at most the span of its event times.
-        days = [r[REPORT_DATE] for r in delta.select(REPORT_DATE).distinct().collect()]
-        write_batch(delta, deltas, batch_id, (REPORT_DATE, "batch_id"))
-        fresh.unpersist()
+        days = [r[REPORT_DATE] for r in delta.select(REPORT_DATE).distinct().collect()] if delta is not None else []
         if not days:
             return
-        all_deltas = spark.read.parquet(deltas).where(F.col(REPORT_DATE).isin(days))
+        all_deltas = spark.read.parquet(f"{state_folder}/deltas").where(F.col(REPORT_DATE).isin(days))
         totals = (all_deltas.groupBy(REPORT_DATE, "hour_start")
                   .agg(*[F.sum(c).cast(MONEY).alias(c) for c in categories]))
         (totals.repartition(REPORT_DATE).write.mode("overwrite")

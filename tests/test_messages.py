@@ -36,6 +36,14 @@ CASES = [
      (1001, -3, 0.0, "2024-6-4-7-5-0"), "bad_timestamp"),
     ('{"timestamp":" 2024-06-14-17-05-00","price_per_unit":1e1,"quantity":1,"product_id":7}',
      (7, 1, 10.0, " 2024-06-14-17-05-00"), "bad_timestamp"),
+    # A value is one object and nothing else.
+    (VALID + " junk", (None, None, None, None), "not_json"),
+    (VALID + VALID, (None, None, None, None), "not_json"),
+    (VALID + "}", (None, None, None, None), "not_json"),
+    (VALID + ',"end-of-value"', (None, None, None, None), "not_json"),
+    (VALID + "] , [1", (None, None, None, None), "not_json"),
+    (" \n" + VALID + "\t ", (1001, 2, 10.99, "2024-06-14-17-05-00"), "parsed"),
+    (VALID.replace("05-00", "05-00\\n"), (1001, 2, 10.99, "2024-06-14-17-05-00\n"), "bad_timestamp"),
 ]
 
 
@@ -91,3 +99,10 @@ def test_encode_then_parse_round_trip(spark):
         assert back == sorted((a, b, c, 12.34) for a, b, c in rows)
 
     check()
+
+
+def test_prices_are_rounded_to_cents_once(spark):
+    prices = {"10.994999999999999999": "10.99", "10.995": "11.00", "-0.005": "-0.01", "2": "2.00"}
+    rows = [(VALID.replace("10.99", price),) for price in prices]
+    df = spark.createDataFrame(rows, "v string").select(F.encode("v", "UTF-8").alias("value")).coalesce(1)
+    assert [str(r.price_cents) for r in classify_messages(df).collect()] == list(prices.values())
