@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import DEFAULT_CATEGORIES
@@ -76,8 +76,41 @@ def catalog_validation(products: DataFrame, categories=DEFAULT_CATEGORIES) -> Da
     return row_issues.unionByName(duplicates)
 
 
+def product_price_history(exports: DataFrame) -> DataFrame:
+    """The periods during which successive catalog exports list each price of a product.
+
+    A period ends with the first export that lacks the price, and a price that
+    returns begins another.  The exports are numbered first, which takes one row
+    each; a period is then a run of listings whose number rises as fast as their
+    count.
+    """
+    times = exports.select("exported_at").distinct()
+    numbered = times.select("exported_at", F.row_number().over(Window.orderBy("exported_at")).alias("__export"))
+    listings = (exports.where(F.col("ProductID").isNotNull() & F.col("Price").isNotNull())
+                .select("ProductID", "Price", "exported_at").distinct().join(numbered, "exported_at"))
+    count = F.row_number().over(Window.partitionBy("ProductID", "Price").orderBy("__export"))
+    periods = (listings.withColumn("__run", F.col("__export") - count).groupBy("ProductID", "Price", "__run")
+               .agg(F.min("exported_at").alias("valid_from"), (F.max("__export") + 1).alias("__next"),
+                    F.count(F.lit(1)).alias("exports")))
+    following = numbered.select(F.col("__export").alias("__next"), F.col("exported_at").alias("valid_to"))
+    return periods.join(following, "__next", "left").select("ProductID", "Price", "valid_from", "valid_to", "exports")
+
+
 # Result SQL (DuckDB) over the whole tables.
 
+PRODUCT_PRICE_HISTORY_SQL = """
+WITH e AS (SELECT exported_at, row_number() OVER (ORDER BY exported_at) AS k,
+             lead(exported_at) OVER (ORDER BY exported_at) AS following
+           FROM (SELECT DISTINCT exported_at FROM catalog_history)),
+l AS (SELECT DISTINCT ProductID, Price, k FROM catalog_history JOIN e USING (exported_at)
+      WHERE ProductID IS NOT NULL AND Price IS NOT NULL),
+r AS (SELECT *, k - row_number() OVER (PARTITION BY ProductID, Price ORDER BY k) AS run FROM l)
+SELECT ProductID, Price, timezone('UTC', min(e.exported_at)) AS valid_from,
+  timezone('UTC', CASE WHEN max(r.k) < (SELECT max(k) FROM e) THEN arg_max(e.following, r.k) END) AS valid_to,
+  count(*) AS exports
+FROM r JOIN e ON e.k = r.k GROUP BY ProductID, Price, run
+"""
+
 CATALOG_JOIN_SQL = """
 SELECT o.product_id, o.quantity, o.price_per_unit, o.timestamp, p.Category, p.Price
 FROM order_items o JOIN products p ON p.ProductID = o.product_id

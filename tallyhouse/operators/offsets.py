@@ -80,11 +80,12 @@ def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
 
     Gaps inside a block of ``block`` consecutive offsets come from a window
     over that block; gaps that cross block borders come from a window over
-    the per-block minimum and maximum offsets.
+    the per-block minimum and maximum offsets.  Both share one shuffle by
+    block; copies of a record make no gap, so they need no step of their own.
     """
     key = ("topic", "partition")
-    present = (messages.select(*key, "offset").distinct()
-               .withColumn("__block", F.floor(F.col("offset") / F.lit(block))))
+    present = (messages.select(*key, "offset", F.floor(F.col("offset") / F.lit(block)).alias("__block"))
+               .repartition(*key, "__block"))
     in_block = Window.partitionBy(*key, "__block").orderBy("offset")
     inner = (present.withColumn("__prev", F.lag("offset").over(in_block))
              .where(F.col("__prev").isNotNull() & (F.col("offset") > F.col("__prev") + 1))

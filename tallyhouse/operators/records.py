@@ -24,8 +24,7 @@ def validate_records(messages: DataFrame, products: DataFrame, keep=()) -> DataF
     ``bad_timestamp`` and ``unknown_product`` that applies.
     """
     classified = classify_messages(messages, keep=keep)
-    known = (products.where(F.col("ProductID").isNotNull())
-                              .select(F.col("ProductID").alias("__known_id")).distinct())
+    known = products.where(F.col("ProductID").isNotNull()).select(F.col("ProductID").alias("__known_id")).distinct()
     checked = classified.join(known, classified["product_id"] == known["__known_id"], "left")
     reason = (F.when(F.col("status") != "parsed", F.col("status"))
               .when(F.col("__known_id").isNull(), F.lit("unknown_product")))

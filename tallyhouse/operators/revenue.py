@@ -232,17 +232,16 @@ def unknown_product_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("lines"),
                    F.sum(F.col("quantity").cast("bigint")).alias("units"),
                    F.sum(line_revenue()).alias("revenue")))
-    known = (products.where(F.col("ProductID").isNotNull())
-                              .select("ProductID").distinct())
+    known = products.where(F.col("ProductID").isNotNull()).select("ProductID").distinct()
     return per_id.join(known, per_id["product_id"] == known["ProductID"], "left_anti")
 
 
 def price_drift(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per listed product, order lines charged at a price matching none of its catalog prices.
 
-    Orders are first reduced to (product, unit price) counts, then checked
-    against the catalog's (id, Price) pairs with an anti join, so no list of
-    prices is ever gathered per product.
+    Orders are first reduced to (product, unit price) counts, then joined to
+    the catalog's (id, Price) pairs, so no list of prices is ever gathered per
+    product, and the orders are read once.
     """
     listed = products.where(F.col("ProductID").isNotNull())
     known = listed.select("ProductID").distinct()
@@ -250,18 +249,17 @@ def price_drift(orders: DataFrame, products: DataFrame) -> DataFrame:
                  .groupBy("product_id", "price_per_unit").agg(F.count(F.lit(1)).alias("n")))
     per_price = per_price.join(known, per_price["product_id"] == known["ProductID"], "left_semi")
     prices = (listed.where(F.col("Price").isNotNull())
-                               .select("ProductID", "Price").distinct())
+              .select(F.col("ProductID").alias("__id"), F.col("Price").alias("__price")).distinct())
     cents = F.round(F.col("price_per_unit").cast("double").try_cast("decimal(38,12)"), 2)
-    tagged = per_price.withColumn("cents", cents)
-    off = tagged.join(prices, (tagged["product_id"] == prices["ProductID"])
-                      & (tagged["cents"] == prices["Price"]), "left_anti")
-    totals = per_price.groupBy("product_id").agg(F.sum("n").cast("bigint").alias("lines"))
-    off_totals = (off.groupBy("product_id")
-                  .agg(F.sum("n").cast("bigint").alias("off_lines"),
-                       F.min("price_per_unit").alias("min_off_price"),
-                       F.max("price_per_unit").alias("max_off_price")))
-    return (totals.join(off_totals, "product_id", "inner")
-            .select("product_id", "lines", "off_lines", "min_off_price", "max_off_price"))
+    checked = per_price.withColumn("__cents", cents).join(
+        prices, (F.col("product_id") == F.col("__id")) & (F.col("__cents") == F.col("__price")), "left")
+    off = F.col("__id").isNull()
+    return (checked.groupBy("product_id")
+            .agg(F.sum("n").cast("bigint").alias("lines"),
+                 F.sum(F.when(off, F.col("n"))).cast("bigint").alias("off_lines"),
+                 F.min(F.when(off, F.col("price_per_unit"))).alias("min_off_price"),
+                 F.max(F.when(off, F.col("price_per_unit"))).alias("max_off_price"))
+            .where(F.col("off_lines") > 0))
 
 
 # ---------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from tallyhouse.sql_text import LOCAL_TIME, max_case_cells, target_hour_sql
 from tallyhouse.functions.timeparse import (
     local_event_time, local_to_instant, use_utc_session, zoned_hour_before)
 from tallyhouse.operators import catalog, catalog_files, hours, offsets, records, revenue, runs
-from tallyhouse.plans import publish, report
+from tallyhouse.plans import corrections, publish, report
 from tallyhouse.schemas import (
     DEFAULT_AS_OF, DEFAULT_CATEGORIES, DEFAULT_GROUP, DEFAULT_ZONE, ORDER_TOPIC, report_schema)
 from tallyhouse.session import fresh_state_path, state_path
@@ -85,6 +85,25 @@ def hourly_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
     return row
 
 
+def scheduled_report_run(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
+                         categories=DEFAULT_CATEGORIES, warehouse=None) -> DataFrame:
+    """One full scheduled run: load the catalog from its CSV exports, report the previous hour of day, append the row."""
+    use_utc_session(spark)
+    catalog_load(spark, data_dir, warehouse)
+    products = spark.read.parquet(_warehouse(spark, warehouse, "products"))
+    # At most one row: written out so the append and the returned result share one computation.
+    row = report.hourly_report(_t(spark, data_dir, "order_items"), products, as_of, zone, categories).checkpoint()
+    append_rows(row, _warehouse(spark, warehouse, "hourly_sales_data"), report_schema(categories))
+    return row
+
+
+def late_revenue_by_hour(spark, data_dir, zone=DEFAULT_ZONE) -> DataFrame:
+    """Per dated hour, the revenue of records that arrived after the hour's report ran."""
+    use_utc_session(spark)
+    return corrections.late_revenue_by_hour(_t(spark, data_dir, "order_messages"), _t(spark, data_dir, "report_runs"),
+                                            _t(spark, data_dir, "products"), zone)
+
+
 def report_backfill(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_CATEGORIES,
                     warehouse=None) -> DataFrame:
     """Replay every successful scheduled run and append its rows in run order."""
@@ -259,6 +278,11 @@ def price_map(spark, data_dir) -> DataFrame:
     return catalog.price_map(_t(spark, data_dir, "products"))
 
 
+def product_price_history(spark, data_dir) -> DataFrame:
+    """Per product and price, the periods in which successive catalog exports list it."""
+    return catalog.product_price_history(_t(spark, data_dir, "catalog_history"))
+
+
 def catalog_validation(spark, data_dir, categories=DEFAULT_CATEGORIES) -> DataFrame:
     """Catalog rows that would distort the report, counted per (ProductID, issue)."""
     return catalog.catalog_validation(_t(spark, data_dir, "products"), categories)
@@ -452,6 +476,11 @@ def stream_publish_orders(spark, data_dir, run_folder=None) -> DataFrame:
 
 # Result SQL (DuckDB) for the jobs defined here.
 
+SCHEDULED_REPORT_RUN_SQL = f"""
+WITH products AS ({catalog_files.CATALOG_LOAD_SQL})
+SELECT * FROM ({report.HOURLY_REPORT_SQL})
+"""
+
 ORDER_EVENT_TIME_SQL = f"""
 SELECT product_id, quantity, price_per_unit, timestamp, {LOCAL_TIME} AS event_time,
   timezone('UTC', timezone('{DEFAULT_ZONE}', {LOCAL_TIME})) AS event_utc

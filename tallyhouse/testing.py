@@ -7,7 +7,7 @@ import decimal
 import math
 
 TABLES = ("order_items", "order_messages", "products", "catalog_lines", "offset_commits",
-          "report_runs", "hourly_sales_data")
+          "report_runs", "hourly_sales_data", "catalog_history")
 
 
 def duck_connection(data_dir: str):
