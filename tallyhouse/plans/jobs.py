@@ -78,9 +78,9 @@ def hourly_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
     # cannot change the catalog under a running report.
     products_path = _warehouse(spark, warehouse, "report_products")
     replace_table(_t(spark, data_dir, "products"), products_path)
-    # At most one row: cached so the append and the returned result share one computation.
+    # At most one row: written out so the append and the returned result share one computation.
     row = report.hourly_report(_t(spark, data_dir, "order_items"), spark.read.parquet(products_path),
-                               as_of, zone, categories).cache()
+                               as_of, zone, categories).checkpoint()
     append_rows(row, _warehouse(spark, warehouse, "hourly_sales_data"), report_schema(categories))
     return row
 
@@ -108,9 +108,9 @@ def report_backfill(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_CATEG
                     warehouse=None) -> DataFrame:
     """Replay every successful scheduled run and append its rows in run order."""
     use_utc_session(spark)
-    # One row per scheduled run at most: cached for the append and the result.
+    # One row per scheduled run at most: written out for the append and the result.
     rows = report.report_for_runs(_t(spark, data_dir, "report_runs"), _t(spark, data_dir, "order_items"),
-                                  _t(spark, data_dir, "products"), zone, categories).cache()
+                                  _t(spark, data_dir, "products"), zone, categories).checkpoint()
     path = _warehouse(spark, warehouse, "backfilled_hourly_sales_data")
     append_rows(rows.orderBy("run_id").drop("run_id").coalesce(1), path, report_schema(categories))
     return rows
@@ -133,7 +133,7 @@ def report_upsert(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
     history = _t(spark, data_dir, "hourly_sales_data")
     orders, products = _t(spark, data_dir, "order_items"), _t(spark, data_dir, "products")
     # The hour's new row (at most one), shared by the table write and the result.
-    new_row = report.hourly_report(orders, products, as_of, zone, categories).cache()
+    new_row = report.hourly_report(orders, products, as_of, zone, categories).checkpoint()
     result = report.report_upsert(history, orders, products, as_of, zone, categories, new_row)
     h = spark.range(1).select(zoned_hour_before(as_of, zone).alias("h")).first()["h"]
     path = _warehouse(spark, warehouse, "hourly_sales_data_by_hour")
@@ -149,7 +149,7 @@ def corrected_hourly_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_Z
     """Report the last complete local hour exactly and store it keyed by its start."""
     use_utc_session(spark)
     row = report.corrected_hourly_report(_t(spark, data_dir, "order_items"),
-                                         _t(spark, data_dir, "products"), as_of, zone, categories).cache()
+                                         _t(spark, data_dir, "products"), as_of, zone, categories).checkpoint()
     start = spark.range(1).select(
         hours.last_complete_hour_start(as_of, zone).alias("s")).first()["s"]
     path = _warehouse(spark, warehouse, "dated_hourly_sales")
