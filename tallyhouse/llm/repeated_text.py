@@ -69,7 +69,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """The merged ``spans`` (start, end) of repeated strings in each text, by ``text_id``; no row for a text without any."""
     segments = texts.where(F.octet_length("data") >= LENGTH).mapInArrow(_segments, _SEGMENT)
     pieces = segments.groupBy("piece").agg(F.count("*").alias("_places"), F.min("content").alias("_a"), F.max("content").alias("_b"))
-    pieces = pieces.where("_places > 1").select("piece", (F.col("_a") != F.col("_b")).alias("differ"))
+    # Written out, so that Spark can split the join where one piece has many places.
+    pieces = pieces.where("_places > 1").select("piece", (F.col("_a") != F.col("_b")).alias("differ")).checkpoint()
     segments = segments.join(pieces, "piece").checkpoint()
 
     whole = segments.where("not differ").select("text_id", "start", (F.col("start") + F.col("n") - 1 + LENGTH).alias("end"))
