@@ -2,9 +2,11 @@
 
 A suffix is smaller (S) or larger (L) than the suffix after it.  The S suffixes
 right after an L one, the leftmost smaller ones (LMS), are sorted first: by the
-text up to the next of them, and where that leaves ties, by sorting the text of
-their ranks in the same way.  One scan up and one scan down then put all other
-suffixes in place, next to the ones that they precede.
+text up to the next of them, and where that leaves ties, by the ranks of what
+follows, over twice as many of these pieces each time.  One pass up and one pass
+down the buckets of equal first values then put all other suffixes in place, next
+to the ones that they precede.  Buckets are handled as whole arrays, so the values
+should be few, as bytes are.
 """
 
 from __future__ import annotations
@@ -19,85 +21,114 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         return np.arange(n)
     # A suffix is S if the next different value is larger; the last run ends the text, so it is L.
     change = np.flatnonzero(text[1:] != text[:-1])
-    run_ends = np.append(change, n - 1)
     run_is_smaller = np.append(text[change] < text[change + 1], False)
-    smaller = np.repeat(run_is_smaller, np.diff(run_ends, prepend=-1))
+    smaller = np.repeat(run_is_smaller, np.diff(np.append(change, n - 1), prepend=-1))
     lms = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    counts = np.bincount(text)
-    ends = np.cumsum(counts)
-    values, flags = text.tolist(), smaller.tolist()
-
     if len(lms) > 1:
-        order = np.array(_induce(values, flags, lms.tolist(), ends, counts))
+        order = _induce(text, smaller, lms)
         is_lms = np.zeros(n, bool)
         is_lms[lms] = True
-        order = order[is_lms[order]]
-        ranks = _rank_substrings(text, lms, order)
-        reduced = ranks[lms]
-        lms = lms[suffix_array(reduced) if reduced.max() + 1 < len(lms) else np.argsort(reduced)]
-    return np.array(_induce(values, flags, lms.tolist(), ends, counts))
-
-
-def _induce(values: list[int], smaller: list[bool], lms: list[int], ends: np.ndarray, counts: np.ndarray) -> list[int]:
-    """All suffixes, placed by scans from the LMS suffixes in the given order."""
-    n = len(values)
-    array = [-1] * n
-    tail = ends.tolist()
-    for i in reversed(lms):
-        tail[values[i]] -= 1
-        array[tail[values[i]]] = i
-    head = (ends - counts).tolist()
+        lms = lms[_order_of_ranks(_rank_pieces(text, lms, order[is_lms[order]]))]
+    return _induce(text, smaller, lms)
+
+
+def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np.ndarray:
+    """All suffixes, placed bucket by bucket from the LMS suffixes in the given order."""
+    n, counts = len(text), np.bincount(text)
+    ends = np.cumsum(counts)
+    starts = ends - counts
+    array = np.zeros(n, np.int64)
+    by_value = lms[np.argsort(text[lms], kind="stable")]
+    lms_ends = np.cumsum(np.bincount(text[lms], minlength=len(counts)))
+
+    def place(found: np.ndarray, wanted: bool, at: np.ndarray, step: int) -> None:
+        """Put the suffixes one before ``found`` next in their buckets, from ``at`` in the direction of ``step``."""
+        before = found[found > 0] - 1
+        before = before[smaller[before] == wanted]
+        values = text[before]
+        order = np.argsort(values, kind="stable")
+        n_each = np.bincount(values, minlength=len(counts))
+        rank = np.arange(len(before)) - np.repeat(np.cumsum(n_each) - n_each, n_each)
+        array[at[values[order]] + step * rank] = before[order]
+        at += step * n_each
+
+    head = starts.copy()
     # The last suffix has nothing after it, and comes first among those of its value.
-    array[head[values[-1]]] = n - 1
-    head[values[-1]] += 1
-    for i in array:
-        if i > 0 and not smaller[i - 1]:
-            value = values[i - 1]
-            array[head[value]] = i - 1
-            head[value] += 1
-    tail = ends.tolist()
-    for at in range(n - 1, -1, -1):
-        i = array[at]
-        if i > 0 and smaller[i - 1]:
-            value = values[i - 1]
-            tail[value] -= 1
-            array[tail[value]] = i - 1
+    array[head[text[-1]]] = n - 1
+    head[text[-1]] += 1
+    for value in np.flatnonzero(counts):
+        done = starts[value]
+        while done < head[value]:
+            batch, done = array[done:head[value]], head[value]
+            place(batch, False, head, 1)
+        place(by_value[lms_ends[value - 1] if value else 0:lms_ends[value]], False, head, 1)
+    tail = ends - 1
+    for value in np.flatnonzero(counts)[::-1]:
+        done = ends[value] - 1
+        while done > tail[value]:
+            batch, done = array[tail[value] + 1:done + 1][::-1], tail[value]
+            place(batch, True, tail, -1)
+        place(array[starts[value]:head[value]][::-1], True, tail, -1)
     return array
 
 
-def _rank_substrings(text: np.ndarray, lms: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """The rank of each LMS position's text up to and with the next one; equal texts share a rank."""
-    end = np.full(len(text), len(text))
-    end[lms[:-1]] = lms[1:] + 1
+def _equal_length(text: np.ndarray, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """How many values from ``a`` on equal those from ``b`` on, up to ``limit``."""
+    length = np.zeros(len(a), np.int64)
+    going = np.flatnonzero(limit > 0)
+    while len(going):
+        going = going[text[a[going] + length[going]] == text[b[going] + length[going]]]
+        length[going] += 1
+        going = going[length[going] < limit[going]]
+    return length
+
+
+def _rank_pieces(text: np.ndarray, lms: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each LMS position, the rank of the text up to and with the next one; equal texts share a rank."""
+    length = np.zeros(len(text), np.int64)
+    length[lms[:-1]] = np.diff(lms) + 1  # the last piece reaches the end, and equals no other
     a, b = order[:-1], order[1:]
-    length = end[a] - a
-    # The text that reaches the end equals no other.
-    same = (length == end[b] - b) & (end[a] < len(text)) & (end[b] < len(text))
-    open_pairs, offset = np.flatnonzero(same), 0
-    while len(open_pairs):
-        equal = text[a[open_pairs] + offset] == text[b[open_pairs] + offset]
-        same[open_pairs[~equal]] = False
-        offset += 1
-        open_pairs = open_pairs[equal & (length[open_pairs] > offset)]
+    limit = np.where(length[a] == length[b], length[a], 0)
+    differs = (limit == 0) | (_equal_length(text, a, b, limit) < limit)
     ranks = np.zeros(len(text), np.int64)
-    ranks[order] = np.concatenate([[0], np.cumsum(~same)])
-    return ranks
+    ranks[order] = np.concatenate([[0], np.cumsum(differs)])
+    return ranks[lms]
+
+
+def _order_of_ranks(ranks: np.ndarray) -> np.ndarray:
+    """The order of the suffixes of a text of ranks, by the ranks of 1, 2, 4, ... pieces."""
+    n, pieces = len(ranks), 1
+    while True:
+        following = np.zeros(n, np.int64)
+        following[:-pieces] = ranks[pieces:] + 1
+        key = ranks * (n + 1) + following
+        order = np.argsort(key, kind="stable")
+        differs = key[order[1:]] != key[order[:-1]]
+        if differs.all():
+            return order
+        ranks = np.empty(n, np.int64)
+        ranks[order] = np.concatenate([[0], np.cumsum(differs)])
+        pieces *= 2
 
 
 def permuted_common_prefixes(text: np.ndarray, array: np.ndarray) -> np.ndarray:
-    """For each suffix, in text order, how much of its start it shares with the suffix before it in ``array``."""
+    """For each suffix, in text order, how much of its start it shares with the suffix before it in ``array``.
+
+    Zeros separate texts: what is shared ends before the next zero.
+    """
     n = len(text)
     before = np.full(n, -1)
     before[array[1:]] = array[:-1]
-    values, shared, length = text.tolist(), [0] * n, 0
-    for i, j in enumerate(before.tolist()):
-        if j < 0:
-            length = 0
-            continue
-        # One character fewer than the suffix that starts one earlier, at least.
-        limit = n - max(i, j)
-        while length < limit and values[i + length] == values[j + length]:
-            length += 1
-        shared[i] = length
-        length -= length > 0
-    return np.array(shared)
+    at = np.arange(n)
+    # If the values in front of both are equal too, one less is shared than one place earlier.
+    follows = (at > 0) & (before > 0)
+    follows[1:] &= text[:-1] != 0
+    follows[follows] = text[at[follows] - 1] == text[before[follows] - 1]
+    first = np.flatnonzero(~follows)
+    other = before[first]
+    shared = np.zeros(n, np.int64)
+    end = np.minimum.accumulate(np.where(text == 0, at, n)[::-1])[::-1]
+    limit = np.minimum(n - np.maximum(first, other), end[first] - first)
+    shared[first] = _equal_length(text, first, np.maximum(other, 0), np.where(other < 0, 0, limit))
+    last_first = np.maximum.accumulate(np.where(follows, 0, at))
+    return shared[last_first] - (at - last_first)
