@@ -88,9 +88,9 @@ def report_drift(runs: DataFrame, orders: DataFrame, products: DataFrame,
     of day), ``exact`` (the exact revenue of the calendar hour before the
     scheduled hour, 0 when none) and ``drift = reported - exact``.
 
-    Both reports come from one per-(product, dated hour) aggregate of the
-    orders, holding the double and the exact sums, so the order table is
-    scanned and shuffled once.  The 24-row hour table is broadcast.
+    Both reports come from per-(product, dated hour) sums of the orders, double
+    for one and exact for the other, each with its own scan of the columns it
+    needs.  The 24-row hour table is broadcast.
     """
     from tallyhouse.functions.money import line_revenue
     from tallyhouse.functions.timeparse import with_local_time

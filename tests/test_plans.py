@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from tallyhouse.operators.catalog import catalog_join
 from tallyhouse.operators.revenue import category_revenue, dated_category_report
-from tallyhouse.plans import report
+from tallyhouse.plans import jobs, report
 from tallyhouse.schemas import DEFAULT_AS_OF
 from tallyhouse.sources.tables import read_table
 
@@ -86,3 +86,11 @@ def test_hour_partitioned_orders_are_pruned(spark, tables, scratch):
     window = report.corrected_hourly_report(by_hour, products, DEFAULT_AS_OF)
     assert "PartitionFilters: [isnotnull(event_date" in plan_text(window)
     assert window.collect() == report.corrected_hourly_report(orders, products, DEFAULT_AS_OF).collect()
+
+
+@pytest.mark.parametrize("job, table", [(jobs.price_drift, "order_items"), (jobs.offset_gaps, "order_messages")])
+def test_the_large_table_is_read_once(spark, tables, job, table):
+    result = job(spark, f"{data_root()}/sf0.001")
+    result.collect()  # shows in the final plan which scans and shuffles are shared
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len([line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]) == 1
