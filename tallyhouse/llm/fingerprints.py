@@ -79,11 +79,13 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
         F.col("id").alias("_id"), F.col("hash").alias("_hash"), F.coalesce("after", "lowest").alias("to"))
     placed = docs.join(near, F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")))
     third = F.floor(F.col("n") / 3).cast("int")
+    # Both uses of docs take the same columns, so that Spark shuffles the texts once for both.
+    length = F.least(F.floor(F.col("to.n") / 3), F.col("n")).cast("int")
     heads = placed.select(F.col("to.id").alias("to_id"), F.col("to.hash").alias("to_hash"), F.col("anchors").alias("next"),
-                          F.left("body", F.floor(F.col("to.n") / 3).cast("int")).alias("head"))
+                          F.left("body", length).alias("head"))
     heads = heads.dropDuplicates(["to_id", "to_hash"])
     edited = F.concat(F.left("body", F.col("n") - third), F.col("head"))
-    both = (placed.join(heads, F.col("id").eqNullSafe(F.col("to_id")) & (F.col("hash") == F.col("to_hash")))
+    both = (docs.join(heads, F.col("id").eqNullSafe(F.col("to_id")) & (F.col("hash") == F.col("to_hash")))
             .select("id", "n", "anchors", "next", edited.alias("edited"))
             .withColumn("edited_anchors", anchors(F.col("edited"))))
     return both.select(
