@@ -22,6 +22,7 @@ from tallyhouse.plans import corrections, publish, report
 from tallyhouse.schemas import (
     DEFAULT_AS_OF, DEFAULT_CATEGORIES, DEFAULT_GROUP, DEFAULT_ZONE, ORDER_TOPIC, report_schema)
 from tallyhouse.session import fresh_state_path, state_path
+from tallyhouse.sources.csv import read_catalog_csv
 from tallyhouse.sources.kafka import read_record_stream
 from tallyhouse.sources.tables import (
     append_rows, read_table, read_table_stream, replace_partition, replace_table, table_exists, table_path,
@@ -29,7 +30,7 @@ from tallyhouse.sources.tables import (
 from tallyhouse.streaming import ingest as stream_ingest_jobs
 from tallyhouse.streaming import publish as stream_publish
 from tallyhouse.streaming import revenue as stream_revenue
-from tallyhouse.streaming.ingest import KEYED_ORDER_COLUMNS, ORDER_COLUMNS, QUARANTINE_COLUMNS
+from tallyhouse.streaming.ingest import KEYED_ORDER_COLUMNS, ORDER_COLUMNS
 
 
 
@@ -71,13 +72,18 @@ def category_pivot(spark, data_dir, categories=DEFAULT_CATEGORIES) -> DataFrame:
 
 
 def hourly_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
-                  categories=DEFAULT_CATEGORIES, warehouse=None) -> DataFrame:
-    """One scheduled report run: reload the catalog table, compute the row, append it."""
+                  categories=DEFAULT_CATEGORIES, warehouse=None, catalog_csv=None) -> DataFrame:
+    """One scheduled report run: reload the catalog table, compute the row, append it.
+
+    ``catalog_csv`` is the path of a CSV file to load the catalog from, instead
+    of the products table.
+    """
     use_utc_session(spark)
     # The run's own snapshot of the catalog, so concurrent catalog loads
     # cannot change the catalog under a running report.
     products_path = _warehouse(spark, warehouse, "report_products")
-    replace_table(_t(spark, data_dir, "products"), products_path)
+    products = read_catalog_csv(spark, catalog_csv) if catalog_csv else _t(spark, data_dir, "products")
+    replace_table(products, products_path)
     # At most one row: written out so the append and the returned result share one computation.
     row = report.hourly_report(_t(spark, data_dir, "order_items"), spark.read.parquet(products_path),
                                as_of, zone, categories).checkpoint()

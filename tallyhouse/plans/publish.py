@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.messages import encode_order
+from tallyhouse.functions.timeparse import format_event_time
 from tallyhouse.operators.catalog import price_map
 
 
@@ -30,8 +31,14 @@ def priced_orders(orders: DataFrame, products: DataFrame, on_unknown: str = "dro
                              .otherwise(F.col("ProductID")))
 
 
-def order_messages(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Keyless messages: ``value`` is UTF-8 JSON of product_id, quantity, price_per_unit, timestamp."""
+def order_messages(orders: DataFrame, products: DataFrame, sent_at: Column | None = None) -> DataFrame:
+    """Keyless messages: ``value`` is UTF-8 JSON of product_id, quantity, price_per_unit, timestamp.
+
+    With ``sent_at``, a local date-time, the messages carry that time instead of
+    the orders' own, as a shop stamps orders when it sends them.
+    """
+    if sent_at is not None:
+        orders = orders.withColumn("timestamp", format_event_time(sent_at))
     priced = priced_orders(orders, products)
     return priced.select(F.lit(None).cast("binary").alias("key"),
                          encode_order("product_id", "quantity", "Price", "timestamp").alias("value"))

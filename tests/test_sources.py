@@ -84,3 +84,22 @@ def test_price_lookup_can_refuse_unknown_products(spark):
     assert [r.Price for r in priced_orders(orders, products).collect()] == [Decimal("3.00")]
     with pytest.raises(Exception, match="no catalog price"):
         priced_orders(orders, products, on_unknown="raise").collect()
+
+
+def test_a_report_run_loads_its_catalog_from_csv_and_orders_are_stamped_when_sent(spark, scratch):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+    from tallyhouse.plans import jobs
+    from tallyhouse.plans.publish import order_messages
+
+    with open(f"{scratch}/products.csv", "w") as f:
+        f.write(CATALOG_CSV)
+    orders = spark.createDataFrame([(3, 2, 8.25, "2024-06-15-17-30-00"), (9, 1, 1.0, "2024-06-15-17-31-00")],
+                                   "product_id int, quantity int, price_per_unit float, timestamp string")
+    orders.write.parquet(f"{scratch}/order_items.parquet")
+    (row,) = jobs.hourly_report(spark, scratch, warehouse=f"{scratch}/tables", catalog_csv=f"{scratch}/products.csv").collect()
+    assert (row.hour_of_day, row.Sports, row.Kitchen) == (17, 16.5, 0)
+    sent = order_messages(orders, read_catalog_csv(spark, f"{scratch}/products.csv"), F.lit(datetime(2024, 7, 1, 9, 5)))
+    (message,) = [json.loads(bytes(r.value)) for r in sent.collect()]
+    assert message == {"product_id": 3, "quantity": 2, "price_per_unit": 8.25, "timestamp": "2024-07-01-09-05-00"}

@@ -4,7 +4,7 @@ import os
 from datetime import datetime
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -213,3 +213,26 @@ def test_pipeline_lands_orders_and_report(spark, small_dir, scratch):
     got = spark.read.parquet(layout.report).drop("report_date").collect()
     expected = duck_connection(small_dir).execute(revenue.STREAM_REPORT_UPSERT_SQL).fetchall()
     assert compare_rows(got, expected) == []
+
+
+def test_a_failed_write_stops_the_stream_and_nothing_is_lost(spark, small_dir, scratch):
+    split_records(spark, small_dir, f"{scratch}/all")
+    table, written = f"{scratch}/orders", []
+
+    def append(batch, batch_id):
+        if batch_id == 1 and len(written) < 2:
+            written.append("failed")
+            raise OSError("disk full")
+        batch.write.mode("append").parquet(table)
+        written.append(batch_id)
+    for attempt in range(2):
+        stream = read_record_stream(spark, f"{scratch}/all", max_files_per_trigger=1)
+        query = ingest.stream_ingest_to(stream, append, f"{scratch}/cp", available_now=True)
+        if attempt:
+            query.awaitTermination()
+        else:
+            with pytest.raises(StreamingQueryException):
+                query.awaitTermination()
+    assert written == [0, "failed", 1, 2, 3]
+    expected = ingest.parse_orders(read_table(spark, small_dir, "order_messages")).collect()
+    assert compare_rows(spark.read.parquet(table).collect(), expected) == []
