@@ -11,12 +11,11 @@ start, so their number does not matter.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components
@@ -183,7 +182,7 @@ def similar_texts(texts: DataFrame, rarity: Broadcast, similarity: float) -> Dat
     return links.unionByName(_verify(more, packed, rarity, similarity))
 
 
-def _with_leaders(shared: DataFrame, order) -> DataFrame:
+def _with_leaders(shared: DataFrame, order: Column) -> DataFrame:
     """Pairs of the highest text of each band, by ``order``, as ``a``, with each other text, as ``b``."""
     leaders = shared.groupBy("band").agg(F.max_by("text_hash", order).alias("a"))
     return shared.join(leaders, "band").select("a", F.col("text_hash").alias("b")).where("a != b")

@@ -77,7 +77,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     differ = segments.where("differ")
     runs = _repeats_in_shards(texts, differ)
     part = (differ.join(runs, ["piece", "content"]).withColumn("run", F.explode("runs"))
-            .select("text_id", (F.col("start") + F.col("run.start")).alias("start"), (F.col("start") + F.col("run.end")).alias("end")))
+            .select("text_id", (F.col("start") + F.col("run.start")).alias("start"),
+                    (F.col("start") + F.col("run.end")).alias("end")))
     # Copies of a text give the same spans.
     spans = whole.unionByName(part).distinct()
     return (spans.groupBy("text_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
@@ -141,7 +142,8 @@ def _repeats_in_shards(texts: DataFrame, segments: DataFrame) -> DataFrame:
     crowded = distinct.groupBy("piece").agg(F.count("*").alias("segments")).checkpoint()
     n_shards = (crowded.agg(F.sum("segments")).first()[0] or 0) // SHARD_SEGMENTS + 1
     wanted = distinct.groupBy(F.col("at.text_id").alias("text_id")).agg(
-        F.collect_list(F.struct("piece", "content", "places", F.col("at.start").alias("start"), F.col("at.n").alias("n"))).alias("cuts"))
+        F.collect_list(F.struct("piece", "content", "places", F.col("at.start").alias("start"),
+                                F.col("at.n").alias("n"))).alias("cuts"))
     cut = F.inline(F.transform("cuts", lambda c: F.struct(
         c["piece"].alias("piece"), c["content"].alias("content"), c["places"].alias("places"),
         F.substring(F.col("data"), (c["start"] + 1).cast("int"), c["n"] + LENGTH - 1).alias("bytes"))))
@@ -155,7 +157,8 @@ def _repeats_in_shards(texts: DataFrame, segments: DataFrame) -> DataFrame:
     many = cuts.where(F.col("segments") > SHARD_SEGMENTS)
     strings = many.select("piece", "content", "places", F.posexplode(F.arrow_udf(_string_hashes, "array<bigint>")("bytes")))
     repeated = strings.groupBy("piece", "col").agg(F.sum("places").alias("_places")).where("_places > 1")
-    many = strings.join(repeated, ["piece", "col"]).groupBy("piece", "content").agg(F.array_sort(F.collect_list("pos")).alias("strings"))
+    many = (strings.join(repeated, ["piece", "col"]).groupBy("piece", "content")
+            .agg(F.array_sort(F.collect_list("pos")).alias("strings")))
     runs = F.transform("strings", lambda i: F.struct(i.cast("bigint").alias("start"), (i + LENGTH).cast("bigint").alias("end")))
     return few.unionByName(many).select("piece", "content", F.arrow_udf(
         _merged, "array<struct<start: bigint, end: bigint>>")(runs).alias("runs"))
