@@ -19,6 +19,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     n = len(text)
     if n < 2:
         return np.arange(n)
+    text = text.astype(np.min_scalar_type(int(text.max())))  # short integers sort fastest
     # A suffix is S if the next different value is larger; the last run ends the text, so it is L.
     change = np.flatnonzero(text[1:] != text[:-1])
     run_is_smaller = np.append(text[change] < text[change + 1], False)
@@ -102,7 +103,7 @@ def _order_of_ranks(ranks: np.ndarray) -> np.ndarray:
         following = np.zeros(n, np.int64)
         following[:-pieces] = ranks[pieces:] + 1
         key = ranks * (n + 1) + following
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         differs = key[order[1:]] != key[order[:-1]]
         if differs.all():
             return order
