@@ -120,11 +120,10 @@ def train(texts: list[str], toxic: np.ndarray, *, dimensions: int = 8, steps: in
         share = min(max(toxic.mean() if len(toxic) else 0.5, 1e-3), 1 - 1e-3)
         return ToxicityModel(model.vectors * 0, model.weights, np.log([1 - share, share]))
     words, tokens = _vocabulary(texts)
-    starts, ends, buckets = _subwords(_characters(" ".join(words)))
-    known = buckets >= 0
-    counts = np.concatenate([[0], np.cumsum(known.sum(0))])
-    flat = buckets.T[known.T]  # the n-grams of the first word, of the second, ...
-    first, n = counts[starts - 1], np.maximum(counts[ends] - counts[starts - 1], 1)
+    grams_of = [_word_buckets(words[i:i + 20_000]) for i in range(0, len(words), 20_000)]
+    flat = np.concatenate([np.zeros(0, np.int32), *(buckets for buckets, _ in grams_of)])
+    n = np.concatenate([np.zeros(0, np.int64), *(sizes for _, sizes in grams_of)])
+    first = np.cumsum(n) - n
 
     target = toxic.astype(float)
     importance = np.where(toxic, 0.3 / toxic.sum(), 0.7 / (~toxic).sum())
@@ -156,6 +155,14 @@ def train(texts: list[str], toxic: np.ndarray, *, dimensions: int = 8, steps: in
     return model
 
 
+def _word_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of the first word, of the second, and so on, and how many each has."""
+    starts, ends, buckets = _subwords(_characters(" ".join(words)))
+    known = buckets >= 0
+    counts = np.concatenate([[0], np.cumsum(known.sum(0))])
+    return buckets.T[known.T], counts[ends] - counts[starts - 1]
+
+
 def _vocabulary(texts: list[str]) -> tuple[list[str], list[np.ndarray]]:
     """The distinct words of the texts, and each text as positions in that list."""
     numbers: dict[str, int] = {}
