@@ -4,8 +4,10 @@ Texts are multisets of five-word shingles, weighted by frequency in the text and
 rarity in the corpus.  Improved consistent weighted sampling draws shingles such
 that two texts draw the same one with a probability equal to their weighted
 Jaccard similarity.  Texts that agree on a whole band of draws are candidates;
-their similarity is then computed in full.  Exact copies are one text from the
-start, so their number does not matter.
+their similarity is then computed in full.  In large sets of candidates, texts are
+first compared with a few central ones; pairs that this leaves apart are found by
+their rarest shingles, of which similar texts must share one.  Exact copies are one
+text from the start, so their number does not matter.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ BANDS, ROWS = 12, 4
 BUCKETS = 1 << 18
 # The least weight of a shingle, however common: text shared by thousands of near copies is common too.
 LEAST_RARITY = 0.7
-# Buckets of up to this many texts are compared pair by pair, larger ones through leaders.
+# Buckets of up to this many texts are compared pair by pair, larger ones through leaders first.
 SMALL_BUCKET = 8
 
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -52,8 +54,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
 
     Two texts are linked if their weighted Jaccard similarity, or that of their
     plain sets of shingles, is at least ``similarity``; groups are the connected
-    texts.  In candidate sets of more than a few texts, each text is compared
-    with texts that are central to the set instead of with all.
+    texts.
 
     Null texts count as empty, and empty texts are copies of each other.  Texts
     of fewer than five words have one shingle; texts without words are linked to
@@ -94,7 +95,7 @@ def _text_shingles(data: np.ndarray) -> np.ndarray:
 
 
 def shingle_rarity(texts: DataFrame) -> np.ndarray:
-    """A weight from LEAST_RARITY to 1 for each hash bucket of shingles, by its share of all shingles."""
+    """The rarity of each hash bucket of shingles, by its share of all shingles: 1 for an average one, more for rarer ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
@@ -108,15 +109,14 @@ def shingle_rarity(texts: DataFrame) -> np.ndarray:
     total = np.zeros(BUCKETS)
     counted = texts.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     total[counted["bucket"].to_numpy()] = counted["n"]
-    # As rare as the average bucket or rarer: 1.
-    rarity = np.log(max(total.sum(), 1) / np.maximum(total, 1)) / np.log(BUCKETS)
-    return np.clip(rarity, LEAST_RARITY, 1).astype(np.float32)
+    return (np.log(max(total.sum(), 1) / np.maximum(total, 1)) / np.log(BUCKETS)).astype(np.float32)
 
 
 def _weights(found: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of a sorted array, and their weights: (1 + ln frequency) * rarity."""
+    """The distinct shingles of a sorted array, and their weights: (1 + ln frequency) * rarity, that from LEAST_RARITY to 1."""
     distinct, n = np.unique(found, return_counts=True)
-    return distinct, (1 + np.log(n.astype(np.float32))) * rarity[distinct & np.uint32(BUCKETS - 1)]
+    rare = np.clip(rarity[distinct & np.uint32(BUCKETS - 1)], LEAST_RARITY, 1)
+    return distinct, (1 + np.log(n.astype(np.float32))) * rare
 
 
 def sample(distinct: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -155,7 +155,7 @@ def _bands(rarity: Broadcast):
 
 
 def similar_texts(texts: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
-    """Links (a, b) between the hashes of different texts (text_hash, _text) that are similar."""
+    """Links (a, b) between the hashes of different texts (text_hash, _text) that connect all similar ones."""
     drawn = texts.select("text_hash", _bands(rarity)(F.col("_text")).alias("bands"))
     drawn = drawn.groupBy("text_hash").agg(F.first("bands").alias("bands"))
     drawn = drawn.select("text_hash", F.explode("bands").alias("band"))
@@ -179,7 +179,65 @@ def similar_texts(texts: DataFrame, rarity: Broadcast, similarity: float) -> Dat
     more = _with_leaders(large, F.struct(F.xxhash64("band", "text_hash"), "text_hash"))
     more = (more.join(alone, F.col("b") == F.col("text_hash"), "left_semi").distinct()
             .join(pairs, ["a", "b"], "left_anti").checkpoint())
-    return links.unionByName(_verify(more, packed, rarity, similarity))
+    groups = connected_components(links.unionByName(_verify(more, packed, rarity, similarity)))
+
+    # Where a large bucket still has several groups, similar texts may be in different ones.
+    group = F.coalesce("component", "text_hash")
+    large = large.join(groups, F.col("text_hash") == F.col("node"), "left").select("band", "text_hash", group.alias("group"))
+    several = large.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    apart = large.join(several, "band", "left_semi").select("text_hash", "group").distinct().checkpoint()
+    rest = _pairs_apart(apart, packed, rarity, similarity).checkpoint()
+    return (groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            .unionByName(_verify(rest, packed, rarity, similarity)))
+
+
+def _pairs_apart(texts: DataFrame, packed: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
+    """All pairs of ``texts`` (text_hash, group) of different groups that can be similar, and few others.
+
+    With the shingles of each text in one order, rarest first, the first one that two
+    texts share has all that they share behind it.  So it stands where enough of
+    both texts is left, by number or by weight, for the similarity wanted.
+    """
+    def rarest(shingles_of: pa.Array) -> pa.Array:
+        return pa.array([_first_shingles(np.frombuffer(own.as_py(), np.uint32), rarity.value, similarity)
+                         for own in shingles_of], pa.list_(kind))
+
+    kind = pa.struct([("shingle", pa.int32()), ("n", pa.float32()), ("n_left", pa.float32()), ("w", pa.float32()),
+                      ("w_left", pa.float32())])
+    sql_kind = "array<struct<shingle: int, n: float, n_left: float, w: float, w_left: float>>"
+    sizes = texts.groupBy(F.col("group").alias("_group")).agg(F.count("*").alias("size"))
+    # Short ids: should two texts have the same, both are compared.
+    ids = texts.select("text_hash", F.xxhash64("text_hash").alias("id"))
+    rows = (texts.join(sizes, F.col("group") == F.col("_group")).join(packed, "text_hash")
+            .select(F.xxhash64("text_hash").alias("id"), F.struct("size", F.xxhash64("group").alias("group")).alias("group"),
+                    F.arrow_udf(rarest, sql_kind).asNondeterministic()(F.col("packed")).alias("rarest"))
+            .select("id", "group", F.inline("rarest")).checkpoint())
+    # Of two groups one is not the largest with the shingle, so the largest is never compared with itself.
+    largest = rows.groupBy("shingle").agg(F.max("group").alias("largest"), F.min("group").alias("least")).where("largest != least")
+    left = rows.join(largest.select("shingle", "largest"), "shingle").where("group != largest").drop("largest")
+
+    # The share of both texts together that similar texts have in common, less what rounding may take.
+    common = similarity / (1 + similarity) * (1 - 1e-5)
+    enough = [F.least(F.col(f"l.{of}_left"), F.col(f"r.{of}_left")) >= common * (F.col(f"l.{of}") + F.col(f"r.{of}")) for of in "nw"]
+    possible = (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.group") != F.col("r.group")) & (enough[0] | enough[1])
+    # That much must be left of the smaller text by itself, which few common shingles fulfil.
+    early = f"n_left >= {2 * common} * n or w_left >= {2 * common} * w"
+    pairs = [a.alias("l").join(b.alias("r"), possible).select(F.least("l.id", "r.id").alias("x"), F.greatest("l.id", "r.id").alias("y"))
+             for a, b in ((left.where(early), rows), (left, rows.where(early)))]
+    return (pairs[0].union(pairs[1]).distinct()
+            .join(ids.select(F.col("id").alias("x"), F.col("text_hash").alias("a")), "x")
+            .join(ids.select(F.col("id").alias("y"), F.col("text_hash").alias("b")), "y").select("a", "b"))
+
+
+def _first_shingles(found: np.ndarray, rarity: np.ndarray, similarity: float) -> list[dict]:
+    """The rarest shingles of a text, one of which each similar text has, with the number and weight of all and of those from there on."""
+    distinct, weights = _weights(found, rarity)
+    order = np.lexsort((distinct, -rarity[distinct & np.uint32(BUCKETS - 1)]))
+    left = np.cumsum(weights[order][::-1], dtype=np.float64)[::-1]
+    n, needed = len(distinct), similarity * (1 - 1e-5)
+    last = max(np.count_nonzero(np.arange(n, 0, -1) >= needed * n), np.count_nonzero(left >= needed * left[0]))
+    return [{"shingle": shingle, "n": n, "n_left": n - at, "w": left[0], "w_left": left[at]}
+            for at, shingle in enumerate(distinct[order[:last]].view(np.int32).tolist())]
 
 
 def _with_leaders(shared: DataFrame, order: Column) -> DataFrame:

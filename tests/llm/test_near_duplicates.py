@@ -30,6 +30,19 @@ def test_groups_are_the_similar_texts(spark):
     assert {r.class_size for r in rows if r.class_id == 0} == {40}
 
 
+def test_near_copies_in_a_large_family_of_similar_texts(spark):
+    rng = random.Random(4)
+    template, docs, expected = text(rng, 300), [], {}
+    for member in range(600):
+        # Members have 296 of 374 shingles in common, a similarity just under 0.8; the pairs among them have 304 of 366.
+        common, first = text(rng, 8), len(docs)
+        for _ in range(2 if member < 60 else 1):
+            docs.append((len(docs), " ".join(template + common + text(rng, 31))))
+            expected[len(docs) - 1] = first
+    rows = near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == expected
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i + 1, i) for i in range(10, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     rows = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
