@@ -1,8 +1,8 @@
 """Main text of web pages, by their structure and by comparison with the nearest page of the same site.
 
 A page's blocks of text each get a role from the elements around them.  Blocks
-inside the article are its text; menus, footers, adverts and the like are not.
-Pages without a marked article leave blocks of unknown role.  Those are compared
+inside the main part or an article are its text; menus, footers, adverts and the
+like are not.  Pages without either leave blocks of unknown role.  Those are compared
 with the page of the same host whose URL path is nearest: lines that the longest
 common subsequence of both pages shares come from the site's template and are
 deleted, and the rest is the page's own text.
@@ -30,7 +30,6 @@ FRAME_NAME = re.compile(
     r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|form|header|masthead|menu"
     r"|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|search|share|sharing|sidebar|social|sponsored"
     r"|subscribe|widget|complementary|contentinfo|dialog|alert)($|[\s_-])", re.IGNORECASE)
-ARTICLE = {"article", "main"}
 ARTICLE_NAME = re.compile(r"(^|[\s_-])(main|article|content|post|entry|story)($|[\s_-])", re.IGNORECASE)
 # Elements that continue the line they stand in.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -42,7 +41,7 @@ PARAGRAPH_END = {"address", "article", "aside", "blockquote", "div", "dl", "fiel
                  "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 
 # How surely an element holds the page's own text.
-UNKNOWN, NAMED, MAIN, IN_ARTICLE = range(4)
+UNKNOWN, NAMED, MARKED = range(3)
 
 
 class _Blocks(HTMLParser):
@@ -79,15 +78,13 @@ class _Blocks(HTMLParser):
         names = " ".join(values.get(k, "") for k in ("class", "id", "role"))
         if tag in UNSEEN or "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")):
             counts = False
-        elif tag in FRAME or tag == "header" and certainty < MAIN:
+        elif tag in FRAME or tag == "header" and certainty < MARKED:
             counts = False
         elif names and FRAME_NAME.search(names) and tag not in ("html", "body", "article", "main"):
             # The header of an article holds its title.
-            counts = counts and certainty >= MAIN and not FRAME_NAME.search(re.sub(r"(?i)header|masthead", "", names))
-        if tag == "article":
-            certainty = IN_ARTICLE
-        elif tag == "main" or values.get("role") == "main":
-            certainty = max(certainty, MAIN)
+            counts = counts and certainty >= MARKED and not FRAME_NAME.search(re.sub(r"(?i)header|masthead", "", names))
+        if tag in ("article", "main") or values.get("role") == "main":
+            certainty = MARKED
         elif names and tag not in ("html", "body") and ARTICLE_NAME.search(names):
             certainty = max(certainty, NAMED)
         self.open.append((tag, counts, certainty))
@@ -118,14 +115,19 @@ class _Blocks(HTMLParser):
             self.line.append(data)
 
 
-def page_blocks(html: str) -> tuple[int, list[str]]:
-    """The blocks of text outside the page's frame that most surely are its own, and how sure that is."""
+def _all_blocks(html: str) -> list[tuple[int, str]]:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    best = max((certainty for certainty, _ in parser.blocks), default=UNKNOWN)
-    return best, [text for certainty, text in parser.blocks if certainty == best]
+    return parser.blocks
+
+
+def page_blocks(html: str) -> tuple[bool, list[str], list[str]]:
+    """Whether the page marks its own text; that text's blocks, or else all outside the frame; those named like an article."""
+    blocks = _all_blocks(html)
+    marked = [text for certainty, text in blocks if certainty == MARKED]
+    return bool(marked), marked or [text for _, text in blocks], [text for certainty, text in blocks if certainty == NAMED]
 
 
 def without_shared_lines(lines: list[str], other: list[str]) -> list[str]:
@@ -150,12 +152,18 @@ def without_shared_lines(lines: list[str], other: list[str]) -> list[str]:
 
 def _parse(pages: pa.Array) -> pa.Array:
     found = [page_blocks(page.as_py() or "") for page in pages]
-    return pa.array([{"certainty": certainty, "lines": lines} for certainty, lines in found],
-                    pa.struct([("certainty", pa.int32()), ("lines", pa.list_(pa.string()))]))
+    return pa.array([{"marked": marked, "lines": lines, "named": [] if marked else named} for marked, lines, named in found],
+                    pa.struct([("marked", pa.bool_()), ("lines", pa.list_(pa.string())), ("named", pa.list_(pa.string()))]))
+
+
+def _all_lines(pages: pa.Array) -> pa.Array:
+    return pa.array([[text for _, text in _all_blocks(page.as_py() or "")] for page in pages], pa.list_(pa.string()))
 
 
-def _own_lines(pages: pa.Array, others: pa.Array) -> pa.Array:
-    return pa.array([without_shared_lines(page, other or []) for page, other in zip(pages.to_pylist(), others.to_pylist())],
+def _own_lines(pages: pa.Array, named: pa.Array, others: pa.Array) -> pa.Array:
+    # A page that shares all its lines is a copy of the other, not a template.
+    return pa.array([without_shared_lines(page, other or []) or likely or page
+                     for page, likely, other in zip(pages.to_pylist(), named.to_pylist(), others.to_pylist())],
                     pa.list_(pa.string()))
 
 
@@ -167,24 +175,27 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     as one space.  An input column named ``text`` is replaced.
 
     Null and empty pages, and pages of nothing but a frame, have the text "".
-    Repeated rows each get their text.  A page without a marked article is
-    compared with the nearest URL of its host; a page without a URL, or alone on
-    its host, keeps all lines outside its frame.
+    Repeated rows each get their text.  A page without a marked article or main
+    part is compared with the nearest URL of its host; a page without a URL, or
+    alone on its host, keeps all lines outside its frame.  If the nearest page has
+    all its lines, those in elements named like an article stay, or else all.
     """
     kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in (html.lower(), "text")]
     # Not deterministic: else Spark may parse a page once for each use of the result.
-    parse = F.arrow_udf(_parse, "struct<certainty: int, lines: array<string>>").asNondeterministic()
+    parse = F.arrow_udf(_parse, "struct<marked: boolean, lines: array<string>, named: array<string>>").asNondeterministic()
+    all_lines = F.arrow_udf(_all_lines, "array<string>").asNondeterministic()
     parsed = pages.withColumn("_page", parse(F.col(html))).select(*kept, "_page")
-    unsure = (F.col("_page.certainty") == UNKNOWN) & (F.size("_page.lines") > 0) & F.col(url).isNotNull()
+    unsure = ~F.col("_page.marked") & (F.size("_page.lines") > 0) & F.col(url).isNotNull()
     sure = parsed.where(~unsure).withColumn("_lines", F.col("_page.lines"))
 
     nearest = _nearest_urls(pages.select(F.col(url).alias("_url")))
     unsure = parsed.where(unsure).join(nearest, F.col(url) == F.col("_url"), "left")
     wanted = unsure.select(F.col("_nearest").alias("_other")).distinct()
-    others = (pages.join(wanted, F.col(url) == F.col("_other")).select("_other", parse(F.col(html))["lines"].alias("_shared"))
+    others = (pages.join(wanted, F.col(url) == F.col("_other")).select("_other", all_lines(F.col(html)).alias("_shared"))
               .groupBy("_other").agg(F.min("_shared").alias("_shared")))
     unsure = (unsure.join(others, F.col("_nearest") == F.col("_other"), "left")
-              .withColumn("_lines", F.arrow_udf(_own_lines, "array<string>")(F.col("_page.lines"), F.col("_shared"))))
+              .withColumn("_lines", F.arrow_udf(_own_lines, "array<string>")(
+                  F.col("_page.lines"), F.col("_page.named"), F.col("_shared"))))
     both = sure.select(*kept, "_lines").unionByName(unsure.select(*kept, "_lines"))
     return both.select(*kept, F.array_join("_lines", "\n").alias("text"))
 

@@ -13,6 +13,18 @@ def test_the_article_is_the_text():
     assert page_blocks(page)[1] == ["Fish & chips", "One two three", "Four five six"]
 
 
+def test_names_and_articles_do_not_displace_other_text(spark):
+    page = lambda own: f'<div>Welcome to us</div><div class="post-meta">By {own}</div><p>Long article of {own}</p>'
+    pages = [(1, "http://a.org/", '<div class="post-meta">By Ann</div><p>Long article</p>'),
+             (2, "http://b.org/", "<p>Top</p><main><h1>Title</h1><nav>Menu</nav><article>Body</article></main>"),
+             (3, "http://c.org/x/1", page("Ann")), (4, "http://c.org/x/2", page("Bob")),
+             (5, "http://d.org/1", '<p>Hello</p><div class="content">Same</div>'), (6, "http://d.org/2", '<p>Hello</p><div class="content">Same</div>')]
+    rows = main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {
+        1: "By Ann\nLong article", 2: "Title\nBody", 3: "By Ann\nLong article of Ann", 4: "By Bob\nLong article of Bob",
+        5: "Same", 6: "Same"}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert without_shared_lines(list("abcxd"), list("qabcd")) == ["x"]
     assert without_shared_lines(["a", "a", "b"], ["a"]) in (["a", "b"],)
