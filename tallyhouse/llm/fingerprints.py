@@ -3,8 +3,8 @@
 A run of k words is a closed syncmer if the word with the least hash stands at
 one of its ends.  That depends on the run alone, not on what surrounds it, so an
 edit only changes the anchors that it touches, and the same passage gives the
-same anchors in any document.  The fingerprint keeps the least anchor hashes of
-the whole text, a fair sample from which the likeness of two texts is estimated.
+same anchors in any document.  The likeness of two texts is computed from all their
+anchors.  The fingerprint is a short form: the least anchor hashes of the whole text.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.ordering import with_neighbours
 
-ANCHORS = 64
+# How many anchors a fingerprint shows.
+SHOWN = 64
 
 
 def _let(value: Column, use) -> Column:
@@ -23,38 +24,39 @@ def _let(value: Column, use) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """The ANCHORS least hashes of the closed syncmers of three words in a text, in order.
+    """All closed syncmers of three words in a text, in text order: their ``hash`` and ``position``, the number of words before.
 
     Words are runs without white space.  A text of one or two words has one
     anchor, the hash of all its words; one without words, or null, has none.
     """
+    def placed(hashed: Column, at: Column) -> Column:
+        return F.struct(hashed.alias("hash"), at.alias("position"))
+
     def syncmers(words: Column) -> Column:
         def anchor(first: Column, at: Column) -> Column:
             middle, last = F.get(words, at + 1), F.get(words, at + 2)
-            return F.when(F.least(first, last) <= middle, F.hash(first, middle, last))
+            return F.when(F.least(first, last) <= middle, placed(F.hash(first, middle, last), at))
 
         # The last two words begin no run: their middle or last word is null, and so is the condition.
         runs = F.array_compact(F.transform(words, lambda first, at: F.when(at + 2 < F.size(words), anchor(first, at))))
-        return F.when(F.size(words) > 2, runs).when(F.size(words) > 0, F.array(F.hash(words))).otherwise(F.array())
+        return F.when(F.size(words) > 2, runs).when(F.size(words) > 0, F.array(placed(F.hash(words), F.lit(0)))).otherwise(F.slice(runs, 1, 0))
 
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda word: word != "")
     hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return F.slice(F.array_sort(F.array_distinct(_let(hashes, syncmers))), 1, ANCHORS)
+    return _let(hashes, syncmers)
 
 
 def fingerprint(anchors: Column) -> Column:
-    """Anchors as one string: eight hexadecimal digits each, in ascending order."""
-    digits = F.transform(anchors, lambda a: F.lpad(F.hex(a.cast("bigint") + 2**31), 8, "0"))
+    """The SHOWN least hashes of the anchors as one string: eight hexadecimal digits each, in ascending order."""
+    least = F.slice(F.array_sort(F.array_distinct(anchors["hash"])), 1, SHOWN)
+    digits = F.transform(least, lambda a: F.lpad(F.hex(a.cast("bigint") + 2**31), 8, "0"))
     return F.array_join(digits, "")
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The estimated Jaccard similarity of all anchors of two texts, from 0 to 1; two texts without any are alike."""
-    def share(least: Column) -> Column:
-        both = F.array_intersect(least, F.array_intersect(left, right))
-        return F.when(F.size(least) == 0, 1.0).otherwise(F.size(both) / F.size(least))
-
-    return _let(F.slice(F.array_sort(F.array_union(left, right)), 1, ANCHORS), share)
+    """The Jaccard similarity of all anchors of two texts, from 0 to 1; two texts without any are alike."""
+    both = F.size(F.array_intersect(left["hash"], right["hash"]))
+    return _let(F.size(F.array_union(left["hash"], right["hash"])), lambda n: F.when(n == 0, 1.0).otherwise(both / n))
 
 
 def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -66,27 +68,27 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     Returns the key and ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, and ``near_edited`` and ``near_next``: the likeness of
-    the fingerprint to those of the edited text and of the next document.  Null
+    the text to the edited text and to the next document.  Null
     texts count as empty.  A single document is its own next one.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    docs = docs.select(F.col(key).alias("id"), body.alias("body"), F.unhex(F.md5(body)).alias("hash"),
-                       F.char_length(body).alias("n"), anchors(body).alias("anchors"))
-    near = with_neighbours(docs.select("id", "hash", "n").distinct())
-    lowest = near.where("before is null").select(F.struct("id", "hash", "n").alias("lowest"))
+    docs = docs.select(F.col(key).alias("id"), body.alias("body"), F.unhex(F.md5(body)).alias("hash"))
+    near = with_neighbours(docs.select("id", "hash").distinct())
+    lowest = near.where("before is null").select(F.struct("id", "hash").alias("lowest"))
     # The document that each one follows, whose text it helps to edit.
     near = near.join(lowest, F.lit(True), "left").select(
         F.col("id").alias("_id"), F.col("hash").alias("_hash"), F.coalesce("after", "lowest").alias("to"))
-    placed = docs.join(near, F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")))
-    third = F.floor(F.col("n") / 3).cast("int")
     # Both uses of docs take the same columns, so that Spark shuffles the texts once for both.
-    length = F.least(F.floor(F.col("to.n") / 3), F.col("n")).cast("int")
-    heads = placed.select(F.col("to.id").alias("to_id"), F.col("to.hash").alias("to_hash"), F.col("anchors").alias("next"),
-                          F.left("body", length).alias("head"))
-    heads = heads.dropDuplicates(["to_id", "to_hash"])
-    edited = F.concat(F.left("body", F.col("n") - third), F.col("head"))
-    both = (docs.join(heads, F.col("id").eqNullSafe(F.col("to_id")) & (F.col("hash") == F.col("to_hash")))
-            .select("id", "n", "anchors", "next", edited.alias("edited"))
+    placed = docs.join(near, F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")))
+    following = placed.select(F.col("to.id").alias("to_id"), F.col("to.hash").alias("to_hash"), F.col("body").alias("next"))
+    following = following.dropDuplicates(["to_id", "to_hash"])
+    n = F.char_length("body")
+    third = F.floor(n / 3).cast("int")
+    edited = F.concat(F.left("body", n - third), F.left("next", third))
+    # Anchors take more room than the text, so they are made where they are compared.
+    both = (docs.join(following, F.col("id").eqNullSafe(F.col("to_id")) & (F.col("hash") == F.col("to_hash")))
+            .select("id", n.alias("n"), edited.alias("edited"), anchors(F.col("body")).alias("anchors"),
+                    anchors(F.col("next")).alias("next"))
             .withColumn("edited_anchors", anchors(F.col("edited"))))
     return both.select(
         F.col("id").alias(key), F.col("n").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),

@@ -34,6 +34,19 @@ def test_likeness_estimates_the_share_of_common_anchors(spark):
     assert all(abs(r.like - share) < 0.2 for r, share in zip(rows, (1, 0.75, 0.5, 0.25, 0)))
 
 
+def test_a_passage_that_long_texts_share_is_found_with_its_places(spark):
+    rng = random.Random(3)
+    own = [[f"{side}{rng.randrange(10**9)}" for _ in range(20_000)] for side in "ab"]
+    passage = [f"p{i}" for i in range(200)]
+    texts = " ".join(own[0][:5000] + passage + own[0][5000:]), " ".join(own[1][:12_000] + passage + own[1][12_000:])
+    a, b = anchors(F.col("a")), anchors(F.col("b"))
+    row = spark.createDataFrame([texts], "a string, b string").select(a.alias("of_a"), b.alias("of_b"), likeness(a, b).alias("like")).first()
+    places = [{anchor.hash: anchor.position for anchor in side} for side in (row.of_a, row.of_b)]
+    common = places[0].keys() & places[1].keys()
+    assert len(common) > 90 and row.like > 0.003
+    assert sum(places[1][c] - places[0][c] == 7000 for c in common) > 90
+
+
 def test_odd_rows(odd):
     rows = compare_with_edits(odd("n", "fingerprint")).collect()
     assert len(rows) == 9
