@@ -16,16 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import license_texts
 from tallyhouse.llm.words import hash_words, shingles, texts_as_bytes, word_spans
 
 TRIPLE = 3
 # One of this many neighbouring triples is filed, so any five words in a row hold a filed one.
 WINNOW = 3
-# How many words the text may run ahead of the notice or behind it.
+# How many words the text may run ahead of the notice or behind it, from where both last had three words in common.
 BAND = 8
 
-# Notices as they stand in source files and at the foot of documents, by SPDX license identifier.
+# Whole licenses, and notices as they stand in source files and at the foot of documents, by SPDX license identifier.
 NOTICES = [
+    ("MIT", license_texts.MIT),
+    ("ISC", license_texts.ISC),
+    ("BSD-2-Clause", license_texts.BSD_2_CLAUSE),
+    ("BSD-3-Clause", license_texts.BSD_3_CLAUSE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
                    " compliance with the License. You may obtain a copy of the License at"
@@ -46,6 +51,11 @@ NOTICES = [
     ("GPL-2.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU General Public License as"
                          " published by the Free Software Foundation; either version 2 of the License, or (at your option)"
                          " any later version"),
+    *[(name, f"you can redistribute it and/or modify it under the terms of the GNU {kind} General Public License as published"
+             f" by the Free Software Foundation, either version {version} of the License, or (at your option) any later version")
+      for name, kind, version in [("LGPL-2.0-or-later", "Library", "2"), ("LGPL-2.1-or-later", "Lesser", "2.1"),
+                                  ("LGPL-3.0-or-later", "Lesser", "3"), ("AGPL-3.0-or-later", "Affero", "3")]],
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -148,11 +158,15 @@ def align(notice: np.ndarray, words: np.ndarray, begin: int) -> list[int]:
     ends: list[int] = []
     chains: list[tuple] = []
     for i, word in enumerate(notice):
-        low = max(begin + i - BAND, 0)
+        low, runs = max(begin + i - BAND, 0), []
         for at in (np.flatnonzero(words[low:max(begin + i + BAND + 1, 0)] == word) + low)[::-1].tolist():
             length = bisect_left(ends, at)
             chain = (at, chains[length - 1] if length else None)
             ends[length:length + 1], chains[length:length + 1] = [at], [chain]
+            if i >= 2 and at >= 2 and words[at - 1] == notice[i - 1] and words[at - 2] == notice[i - 2]:
+                runs.append(at - i)
+        # Added and missing words add up in a long text, so the band follows.
+        begin = min(runs, key=lambda run: abs(run - begin), default=begin)
     matched, chain = [], chains[-1] if chains else None
     while chain:
         matched.append(chain[0])

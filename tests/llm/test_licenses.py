@@ -1,5 +1,6 @@
 """Notices are found with their place, also when words are changed."""
 
+from tallyhouse.llm import license_texts
 from tallyhouse.llm.licenses import NOTICES, find_licenses
 
 
@@ -26,6 +27,16 @@ def test_changed_words_and_near_misses(spark):
     assert both == [("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"), ("all-rights-reserved", "All rights reserved")]
 
 
+def test_whole_licenses_and_their_variants(spark):
+    holder = "Neither the name of the Example University of Applied Sciences and Arts of Northern Somewhere nor"
+    named = license_texts.BSD_3_CLAUSE.replace("Neither the name of the copyright holder nor", holder)
+    for name, text in [("MIT", license_texts.MIT), ("BSD-2-Clause", license_texts.BSD_2_CLAUSE), ("BSD-3-Clause", named)]:
+        assert found(spark, f"Copyright 2001 Foo. {text} End") == [(name, text[:-1])]
+    lesser = ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by"
+              " the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version")
+    assert found(spark, lesser) == [("LGPL-2.1-or-later", lesser)]
+
+
 def test_odd_rows(odd):
     rows = find_licenses(odd("licenses", "extra")).collect()
     assert len(rows) == 9 and rows[0].extra == "input" and not any(r.licenses for r in rows)
