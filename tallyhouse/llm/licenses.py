@@ -127,18 +127,22 @@ def _find(data: np.ndarray, index: dict, min_coverage: float) -> tuple[list[dict
     triples = shingles(words, TRIPLE)
     first = np.searchsorted(index["triples"], triples, "left")
     last = np.searchsorted(index["triples"], triples, "right")
-    # Where each notice would begin; hits a few words apart are one proposal.
+    # Where each notice would begin.
     proposals = sorted({(index["notice"][row], int(at) - index["at"][row])
                         for at in np.flatnonzero(last > first) for row in range(first[at], last[at])})
-    found, previous = [], (-1, 0)
+    found, previous, free = [], None, 0
     for number, begin in proposals:
-        if number == previous[0] and begin - previous[1] <= BAND // 2:
-            continue
-        previous = number, begin
+        if number != previous:
+            previous, free = number, 0
         notice = index["words"][number]
-        matched = align(notice, words, begin)
-        if len(matched) >= min_coverage * len(notice):
-            found.append((-len(matched), -len(matched) / len(notice), number, matched[0], matched[-1] + 1))
+        # A notice may be repeated at once, so each match leaves the words after it to the next.
+        while len(matched := align(notice, words, begin, free)) >= min_coverage * len(notice):
+            end = matched[-1] + 1
+            # Of equal matches that end there, the one that starts last.
+            back = align(notice[::-1], words[free:end][::-1], 0)
+            start = end - 1 - back[-1] if len(back) >= len(matched) else matched[0]
+            found.append((-len(matched), -len(matched) / len(notice), number, start, end))
+            free = end
     taken = np.zeros(len(words), bool)
     licenses = []
     for _, coverage, number, begin, end in sorted(found):
@@ -152,13 +156,16 @@ def _find(data: np.ndarray, index: dict, min_coverage: float) -> tuple[list[dict
             float(taken.mean()) if len(words) else 0.0)
 
 
-def align(notice: np.ndarray, words: np.ndarray, begin: int) -> list[int]:
-    """Positions in ``words`` of a longest common subsequence with ``notice``, near where the notice would stand from ``begin``."""
+def align(notice: np.ndarray, words: np.ndarray, begin: int, free: int = 0) -> list[int]:
+    """Positions in ``words`` of a longest common subsequence with ``notice``, near where the notice would stand from ``begin``.
+
+    Words before ``free`` don't count.
+    """
     # For each length, the common subsequence that ends soonest, as linked (position, rest) pairs.
     ends: list[int] = []
     chains: list[tuple] = []
     for i, word in enumerate(notice):
-        low, runs = max(begin + i - BAND, 0), []
+        low, runs = max(begin + i - BAND, free), []
         for at in (np.flatnonzero(words[low:max(begin + i + BAND + 1, 0)] == word) + low)[::-1].tolist():
             length = bisect_left(ends, at)
             chain = (at, chains[length - 1] if length else None)

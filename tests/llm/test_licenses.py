@@ -37,6 +37,14 @@ def test_whole_licenses_and_their_variants(spark):
     assert found(spark, lesser) == [("LGPL-2.1-or-later", lesser)]
 
 
+def test_repeated_notices_are_all_found(spark):
+    notice = ("all-rights-reserved", "All rights reserved")
+    assert found(spark, "Copyright 2001 Foo. All rights reserved. Copyright 2003 Bar. All rights reserved.") == [notice] * 2
+    assert found(spark, "All rights reserved. " * 5) == [notice] * 5
+    assert found(spark, "".join(f"(c) {year} Holder {year}. All rights reserved.\n" for year in range(1990, 2010))) == [notice] * 20
+    assert found(spark, "All members. All rights reserved.") == [notice]
+
+
 def test_odd_rows(odd):
     rows = find_licenses(odd("licenses", "extra")).collect()
     assert len(rows) == 9 and rows[0].extra == "input" and not any(r.licenses for r in rows)
