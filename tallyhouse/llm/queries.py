@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from tallyhouse.llm.near_duplicates import near_duplicates as group_near_duplica
 from tallyhouse.llm.page_text import main_text
 from tallyhouse.llm.quality import fit_quality, quality_score
 from tallyhouse.llm.repeated_text import remove_repeats
+from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.toxicity import fit_toxicity, toxicity_score
+from tallyhouse.session import fresh_state_path
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +80,16 @@ def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices in each document."""
     return find_licenses(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+
+
+def token_ids(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode the documents, write their token ids to binary files, and describe each document as the files hold it.
+
+    Without ``tokenizer_file``, takes ``word_bpe_49k.json`` from the folder in the environment variable TOKENIZER_DIR.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    folder = fresh_state_path(spark, "token_ids")
+    tokenizer_file = tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    write_token_files(docs, folder, tokenizer_file, end_id=1, word_by_word=True)
+    return read_token_files(spark, folder).select(
+        F.col("key").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
