@@ -149,6 +149,24 @@ def unlisted_category_revenue(orders: DataFrame, products: DataFrame,
     return per_bucket.where(unlisted).select("hour_start", "Category", "revenue", "lines")
 
 
+def revenue_against_usual(orders: DataFrame, products: DataFrame, categories=DEFAULT_CATEGORIES) -> DataFrame:
+    """Exact ``revenue`` of each dated hour and listed category, and ``usual``, the median of that hour of day over all days.
+
+    Days are the dates with an order of a listed category.  Each has all 24 hours
+    and all categories, also those without sales, which count as 0 in the median.
+    """
+    hourly = exact_revenue_by(orders, products, hour_start_of(), "hour_start").where(F.col("Category").isin(*categories))
+    # A day has at most one entry for each hour and category.
+    sold = F.map_from_entries(F.collect_list(F.struct(F.struct(F.hour("hour_start").alias("hour"), "Category"), "revenue")))
+    days = hourly.groupBy(F.date_trunc("day", "hour_start").cast("timestamp_ntz").alias("day")).agg(sold.alias("sold"))
+    grid = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).withColumn(
+        "Category", F.explode(F.array(*[F.lit(c) for c in categories])))
+    revenue = F.coalesce(F.try_element_at("sold", F.struct("hour", "Category")), zero_money()).cast(MONEY)
+    usual = F.median("revenue").over(Window.partitionBy("hour", "Category"))  # one row for each day
+    return grid.withColumn("revenue", revenue).select(
+        (F.col("day") + F.make_dt_interval(F.lit(0), F.col("hour"))).alias("hour_start"), "Category", "revenue", usual.cast("double").alias("usual"))
+
+
 def dynamic_category_pivot(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Dated hourly report with one exact revenue column per catalog category.
 
@@ -356,6 +374,18 @@ FROM ({EXACT_ORDERS_SQL}) o JOIN products p ON p.ProductID = o.product_id
 GROUP BY CAST(o.event_time AS DATE), p.Category
 """
 
+REVENUE_AGAINST_USUAL_SQL = f"""
+WITH o AS (SELECT date_trunc('hour', {LOCAL_TIME}) AS h, product_id, {exact_revenue_sql()} AS revenue FROM order_items
+  WHERE quantity IS NOT NULL AND price_per_unit IS NOT NULL AND {LOCAL_TIME} IS NOT NULL),
+j AS (SELECT h, Category, SUM(revenue) AS revenue FROM o JOIN products ON ProductID = product_id
+  WHERE Category IN ({category_list_sql()}) GROUP BY h, Category),
+g AS (
+  SELECT d + to_hours(k) AS h, k, c AS Category FROM (SELECT DISTINCT date_trunc('day', h) AS d FROM j), range(24) AS r(k),
+    (SELECT unnest([{category_list_sql()}]) AS c)),
+r AS (SELECT g.h, k, g.Category, CAST(coalesce(revenue, 0) AS DECIMAL(38,2)) AS revenue FROM g LEFT JOIN j ON j.h = g.h AND j.Category = g.Category)
+SELECT CAST(h AS TIMESTAMP) AS hour_start, Category, revenue, median(CAST(revenue AS DOUBLE)) OVER (PARTITION BY k, Category) AS usual FROM r
+"""
+
 UNLISTED_CATEGORY_REVENUE_SQL = f"""
 SELECT date_trunc('hour', o.event_time) AS hour_start, p.Category,
   CAST(SUM(o.revenue) AS DECIMAL(38,2)) AS revenue, COUNT(*) AS lines

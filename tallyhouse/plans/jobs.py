@@ -11,26 +11,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.messages import record_fields_sql
 from tallyhouse.functions.money import line_revenue_sql
 from tallyhouse.sql_text import LOCAL_TIME, max_case_cells, target_hour_sql
 from tallyhouse.functions.timeparse import (
     local_event_time, local_to_instant, use_utc_session, zoned_hour_before)
-from tallyhouse.operators import catalog, catalog_files, hours, offsets, records, revenue, runs
+from tallyhouse.operators import catalog, catalog_files, hours, offsets, prices, records, recovery, revenue, runs
 from tallyhouse.plans import corrections, publish, report
 from tallyhouse.schemas import (
-    DEFAULT_AS_OF, DEFAULT_CATEGORIES, DEFAULT_GROUP, DEFAULT_ZONE, ORDER_TOPIC, report_schema)
+    DEFAULT_AS_OF, DEFAULT_CATEGORIES, DEFAULT_GROUP, DEFAULT_ZONE, MONEY, ORDER_TOPIC, report_schema)
 from tallyhouse.session import fresh_state_path, state_path
 from tallyhouse.sources.csv import read_catalog_csv
 from tallyhouse.sources.kafka import read_record_stream
 from tallyhouse.sources.tables import (
-    append_rows, read_table, read_table_stream, replace_partition, replace_table, table_exists, table_path,
+    cast_by_position, read_table, read_table_stream, replace_partition, replace_table, table_exists, table_path,
     write_partitioned)
+from tallyhouse.sources.versions import VersionedTable
 from tallyhouse.streaming import ingest as stream_ingest_jobs
+from tallyhouse.streaming import offset_index
 from tallyhouse.streaming import publish as stream_publish
 from tallyhouse.streaming import revenue as stream_revenue
-from tallyhouse.streaming.ingest import KEYED_ORDER_COLUMNS, ORDER_COLUMNS
+from tallyhouse.streaming.ingest import ORDER_COLUMNS
 
 
 
@@ -43,6 +46,17 @@ def _warehouse(spark: SparkSession, warehouse: str | None, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}" if warehouse else state_path(spark, "warehouse", name)
 
 
+def _shared(spark: SparkSession, warehouse: str | None, name: str, first: DataFrame | None = None) -> VersionedTable:
+    """The warehouse's table ``name``, which all jobs on this warehouse read and change; new ones start with the rows ``first``.
+
+    Without a warehouse, the job works on a new one of its own.
+    """
+    table = VersionedTable(spark, f"{warehouse.rstrip('/') if warehouse else fresh_state_path(spark, 'warehouse')}/{name}")
+    if first is not None and not table.version():
+        table.replace(first)
+    return table
+
+
 # ---------------------------------------------------------------------------
 # The scheduled report and its parts.
 
@@ -79,28 +93,24 @@ def hourly_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
     of the products table.
     """
     use_utc_session(spark)
-    # The run's own snapshot of the catalog, so concurrent catalog loads
-    # cannot change the catalog under a running report.
-    products_path = _warehouse(spark, warehouse, "report_products")
-    products = read_catalog_csv(spark, catalog_csv) if catalog_csv else _t(spark, data_dir, "products")
-    replace_table(products, products_path)
+    catalog_table = _shared(spark, warehouse, "products")
+    loaded = catalog_table.replace(read_catalog_csv(spark, catalog_csv) if catalog_csv else _t(spark, data_dir, "products"))
+    # The version just loaded, so that no other load can change the catalog under a running report.
+    return _report_and_append(spark, data_dir, catalog_table.read(loaded), as_of, zone, categories, warehouse)
+
+
+def _report_and_append(spark, data_dir, products, as_of, zone, categories, warehouse) -> DataFrame:
     # At most one row: written out so the append and the returned result share one computation.
-    row = report.hourly_report(_t(spark, data_dir, "order_items"), spark.read.parquet(products_path),
-                               as_of, zone, categories).checkpoint()
-    append_rows(row, _warehouse(spark, warehouse, "hourly_sales_data"), report_schema(categories))
+    row = report.hourly_report(_t(spark, data_dir, "order_items"), products, as_of, zone, categories).checkpoint()
+    _shared(spark, warehouse, "hourly_sales_data").append(cast_by_position(row, report_schema(categories)))
     return row
 
 
 def scheduled_report_run(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
                          categories=DEFAULT_CATEGORIES, warehouse=None) -> DataFrame:
     """One full scheduled run: load the catalog from its CSV exports, report the previous hour of day, append the row."""
-    use_utc_session(spark)
-    catalog_load(spark, data_dir, warehouse)
-    products = spark.read.parquet(_warehouse(spark, warehouse, "products"))
-    # At most one row: written out so the append and the returned result share one computation.
-    row = report.hourly_report(_t(spark, data_dir, "order_items"), products, as_of, zone, categories).checkpoint()
-    append_rows(row, _warehouse(spark, warehouse, "hourly_sales_data"), report_schema(categories))
-    return row
+    products = catalog_load(spark, data_dir, warehouse)
+    return _report_and_append(spark, data_dir, products, as_of, zone, categories, warehouse)
 
 
 def late_revenue_by_hour(spark, data_dir, zone=DEFAULT_ZONE) -> DataFrame:
@@ -117,8 +127,8 @@ def report_backfill(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_CATEG
     # One row per scheduled run at most: written out for the append and the result.
     rows = report.report_for_runs(_t(spark, data_dir, "report_runs"), _t(spark, data_dir, "order_items"),
                                   _t(spark, data_dir, "products"), zone, categories).checkpoint()
-    path = _warehouse(spark, warehouse, "backfilled_hourly_sales_data")
-    append_rows(rows.orderBy("run_id").drop("run_id").coalesce(1), path, report_schema(categories))
+    in_order = rows.orderBy("run_id").drop("run_id").coalesce(1)
+    _shared(spark, warehouse, "hourly_sales_data").append(cast_by_position(in_order, report_schema(categories)))
     return rows
 
 
@@ -130,24 +140,21 @@ def report_drift(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_CATEGORI
 
 def report_upsert(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
                   categories=DEFAULT_CATEGORIES, warehouse=None) -> DataFrame:
-    """Rerun one report hour: the report table with that hour's rows replaced by the new row.
+    """Rerun one report hour: the report table with that hour's rows replaced by the new row, in one step.
 
-    The report table is kept partitioned by hour of day, so the hour's rows are
-    replaced by one partition overwrite; an hour with no new row ends up empty.
+    A new warehouse's report table starts with the rows of ``data_dir``.
     """
     use_utc_session(spark)
-    history = _t(spark, data_dir, "hourly_sales_data")
-    orders, products = _t(spark, data_dir, "order_items"), _t(spark, data_dir, "products")
-    # The hour's new row (at most one), shared by the table write and the result.
-    new_row = report.hourly_report(orders, products, as_of, zone, categories).checkpoint()
-    result = report.report_upsert(history, orders, products, as_of, zone, categories, new_row)
-    h = spark.range(1).select(zoned_hour_before(as_of, zone).alias("h")).first()["h"]
-    path = _warehouse(spark, warehouse, "hourly_sales_data_by_hour")
-    if not table_exists(spark, path):
-        history.write.partitionBy("hour_of_day").parquet(path)
-    if h >= 0:
-        replace_partition(spark, new_row, path, {"hour_of_day": int(h)})
-    return result
+    table = _shared(spark, warehouse, "hourly_sales_data", _t(spark, data_dir, "hourly_sales_data"))
+    row = report.hourly_report(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"), as_of, zone, categories)
+    table.replace_where(F.col("hour_of_day") == zoned_hour_before(as_of, zone), row)
+    return table.read()
+
+
+def report_table_compaction(spark, appended: VersionedTable, file_rows=1000) -> DataFrame:
+    """Merge the small files that hourly appends have left in a report table; returns its rows with the ``file`` that holds each."""
+    appended.compact(file_rows)
+    return appended.read().select("*", F.col("_metadata.file_name").alias("file"))
 
 
 def corrected_hourly_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,
@@ -208,6 +215,11 @@ def category_share_by_day(spark, data_dir, categories=DEFAULT_CATEGORIES) -> Dat
                                          _t(spark, data_dir, "products"), categories)
 
 
+def revenue_against_usual(spark, data_dir, categories=DEFAULT_CATEGORIES) -> DataFrame:
+    """Each dated hour's revenue per listed category beside the median of that hour of day."""
+    return revenue.revenue_against_usual(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"), categories)
+
+
 def unlisted_category_revenue(spark, data_dir, categories=DEFAULT_CATEGORIES) -> DataFrame:
     """Revenue per dated hour and category that falls outside the report's columns."""
     return revenue.unlisted_category_revenue(_t(spark, data_dir, "order_items"),
@@ -284,6 +296,11 @@ def price_map(spark, data_dir) -> DataFrame:
     return catalog.price_map(_t(spark, data_dir, "products"))
 
 
+def outdated_price_orders(spark, data_dir, zone=DEFAULT_ZONE) -> DataFrame:
+    """Per local date, orders charged at the catalog's price of the time, at an earlier one, or at neither."""
+    return prices.outdated_price_orders(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "catalog_history"), zone)
+
+
 def product_price_history(spark, data_dir) -> DataFrame:
     """Per product and price, the periods in which successive catalog exports list it."""
     return catalog.product_price_history(_t(spark, data_dir, "catalog_history"))
@@ -300,23 +317,25 @@ def catalog_file_status(spark, data_dir) -> DataFrame:
 
 
 def catalog_load(spark, data_dir, warehouse=None) -> DataFrame:
-    """Load catalog exports into the products table; record rejected files beside it."""
+    """Replace the products table, its columns included, with the catalog exports; record rejected files beside it."""
     lines = _t(spark, data_dir, "catalog_lines")
-    loaded = catalog_files.catalog_load(lines)
-    replace_table(loaded, _warehouse(spark, warehouse, "products"))
-    status = catalog_files.catalog_file_status(lines)
-    replace_table(status.where(~F.col("loaded")), _warehouse(spark, warehouse, "rejected_catalog_files"))
-    return loaded
+    return _replace_products(spark, catalog_files.catalog_load(lines), lines, _shared(spark, warehouse, "products"), warehouse)
 
 
 def catalog_upsert(spark, data_dir, warehouse=None) -> DataFrame:
-    """Merge catalog exports into products and replace the products table with the result."""
-    merged = catalog_files.catalog_upsert(_t(spark, data_dir, "products"), _t(spark, data_dir, "catalog_lines"))
-    path = _warehouse(spark, warehouse, "merged_products")
-    replace_table(merged, path)
-    status = catalog_files.catalog_file_status(_t(spark, data_dir, "catalog_lines"))
-    replace_table(status.where(~F.col("loaded")), _warehouse(spark, warehouse, "rejected_catalog_files"))
-    return spark.read.parquet(path)
+    """Merge catalog exports into the products table, in one step; record rejected files beside it.
+
+    A new warehouse's products table starts with the rows of ``data_dir``.
+    """
+    lines = _t(spark, data_dir, "catalog_lines")
+    table = _shared(spark, warehouse, "products", _t(spark, data_dir, "products"))
+    return _replace_products(spark, catalog_files.catalog_upsert(table.read(), lines), lines, table, warehouse)
+
+
+def _replace_products(spark, products, lines, table, warehouse) -> DataFrame:
+    status = catalog_files.catalog_file_status(lines)
+    _shared(spark, warehouse, "rejected_catalog_files").replace(status.where(~F.col("loaded")))
+    return table.read(table.replace(products))
 
 
 def csv_inferred_scan(spark, data_dir) -> DataFrame:
@@ -336,6 +355,30 @@ def rejected_orders(spark, data_dir, warehouse=None) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def landing_reconciliation(spark, data_dir) -> DataFrame:
+    """Orders that the stream and the landed table don't hold equally often, with both counts."""
+    return recovery.landing_reconciliation(_t(spark, data_dir, "order_messages"), _t(spark, data_dir, "order_items"))
+
+
+def recover_rejected_orders(spark, data_dir, zone=DEFAULT_ZONE, warehouse=None, kafka=None, topic=ORDER_TOPIC) -> DataFrame:
+    """Repair records without a usable price or time and publish them again; returns all that this warehouse has published.
+
+    Messages go to the table ``recovered_orders``, with the place of the record
+    that each repairs.  A record that is there already is not published again.
+    With Kafka options, they are first sent to the topic too.
+    """
+    use_utc_session(spark)
+    repaired = recovery.repaired_orders(_t(spark, data_dir, "order_messages"), _t(spark, data_dir, "products"), zone)
+    table = _shared(spark, warehouse, "recovered_orders", recovery.with_message(repaired).limit(0))
+    fresh = repaired.join(table.read().select(*records.RECORD_KEY), list(records.RECORD_KEY), "left_anti")
+    messages = recovery.with_message(fresh).checkpoint()
+    if kafka is not None:
+        from tallyhouse.sources.kafka import write_kafka
+        write_kafka(messages.select(F.lit(None).cast("binary").alias("key"), "value"), kafka, topic)
+    table.append(messages)
+    return table.read().drop("value")
+
+
 def message_health_by_hour(spark, data_dir) -> DataFrame:
     """Per UTC arrival hour: records, distinct records and counts per parse class."""
     return records.message_health_by_hour(_t(spark, data_dir, "order_messages"))
@@ -392,6 +435,11 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _landed(spark, path, like: DataFrame) -> DataFrame:
+    """The rows that a stream has written to ``path``, with the columns of ``like``; none if it had nothing to write."""
+    return spark.read.parquet(path).select(*like.columns) if table_exists(spark, path) else like.limit(0)
+
+
 def stream_ingest(spark, data_dir, run_folder=None) -> DataFrame:
     """Land the record stream as typed orders (every record row), then read the landed table."""
     run = run_folder or fresh_state_path(spark, "runs", "stream_ingest")
@@ -406,7 +454,15 @@ def deduplicated_stream_ingest(spark, data_dir, run_folder=None) -> DataFrame:
     _run(stream_ingest_jobs.deduplicated_stream_ingest(
         spark, _records_stream(spark, data_dir), f"{run}/order_items", f"{run}/checkpoint",
         available_now=True))
-    return spark.read.parquet(f"{run}/order_items").select(*KEYED_ORDER_COLUMNS)
+    return _landed(spark, f"{run}/order_items", stream_ingest_jobs.parse_keyed_orders(_t(spark, data_dir, "order_messages")))
+
+
+def landed_offset_index(spark, data_dir, run_folder=None, max_files_per_trigger=None) -> DataFrame:
+    """Land the record stream once per offset, and return the ranges of offsets that have landed."""
+    run = run_folder or fresh_state_path(spark, "runs", "landed_offset_index")
+    stream = read_record_stream(spark, table_path(data_dir, "order_messages"), max_files_per_trigger)
+    _run(offset_index.indexed_stream_ingest(spark, stream, f"{run}/order_items", f"{run}/checkpoint", available_now=True))
+    return offset_index.landed_ranges(spark, f"{run}/order_items")
 
 
 def validated_stream_ingest(spark, data_dir, run_folder=None) -> DataFrame:
@@ -415,7 +471,8 @@ def validated_stream_ingest(spark, data_dir, run_folder=None) -> DataFrame:
     _run(stream_ingest_jobs.validated_stream_ingest(
         spark, _records_stream(spark, data_dir), _t(spark, data_dir, "products"),
         f"{run}/order_items", f"{run}/quarantine", f"{run}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{run}/order_items").select(*ORDER_COLUMNS, "event_time")
+    return _landed(spark, f"{run}/order_items", records.valid_orders(
+        _t(spark, data_dir, "order_messages"), _t(spark, data_dir, "products")).select(*ORDER_COLUMNS, "event_time"))
 
 
 def resume_ingest_from_commits(spark, data_dir, group=DEFAULT_GROUP, run_folder=None) -> DataFrame:
@@ -432,12 +489,20 @@ def stream_hourly_revenue(spark, data_dir, allowance_hours=2, zone=DEFAULT_ZONE,
                           categories=DEFAULT_CATEGORIES, run_folder=None) -> DataFrame:
     """The row of each dated hour from the record stream; the end of the table closes the last hours."""
     use_utc_session(spark)
+    # An hour closes once all of them have passed it.
+    partitions = _t(spark, data_dir, "order_messages").select("topic", "partition").distinct().count()
     run = run_folder or fresh_state_path(spark, "runs", "stream_hourly_revenue")
     _run(stream_revenue.stream_hourly_revenue(
         spark, _records_stream(spark, data_dir), _t(spark, data_dir, "products"), f"{run}/report", f"{run}/state",
-        f"{run}/checkpoint", allowance_hours, zone, categories, available_now=True))
+        f"{run}/checkpoint", allowance_hours, zone, categories, partitions, available_now=True))
     stream_revenue.close_hours(spark, f"{run}/report", f"{run}/state", "end", allowance_hours, categories)
-    return spark.read.parquet(f"{run}/report").select("hour_start", *categories)
+    return _landed(spark, f"{run}/report", _dated_rows(spark, categories))
+
+
+def _dated_rows(spark, categories) -> DataFrame:
+    """No rows, with the columns of the dated hourly report."""
+    return spark.createDataFrame([], T.StructType([T.StructField("hour_start", T.TimestampNTZType()),
+                                                   *[T.StructField(c, MONEY) for c in categories]]))
 
 
 def stream_report_upsert(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_CATEGORIES,
@@ -448,7 +513,7 @@ def stream_report_upsert(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_
     _run(stream_revenue.stream_report_upsert(
         spark, _records_stream(spark, data_dir), _t(spark, data_dir, "products"),
         f"{run}/report", f"{run}/state", f"{run}/checkpoint", zone, categories, available_now=True))
-    return spark.read.parquet(f"{run}/report").select("hour_start", *categories)
+    return _landed(spark, f"{run}/report", _dated_rows(spark, categories))
 
 
 def end_to_end_report(spark, data_dir, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE,

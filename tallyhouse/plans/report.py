@@ -50,19 +50,6 @@ def report_for_runs(runs: DataFrame, orders: DataFrame, products: DataFrame,
             .select("run_id", "hour_of_day", *categories))
 
 
-def report_upsert(report_rows: DataFrame, orders: DataFrame, products: DataFrame, as_of,
-                  zone: str = DEFAULT_ZONE, categories=DEFAULT_CATEGORIES,
-                  new_row: DataFrame | None = None) -> DataFrame:
-    """The report table after rerunning one hour: the hour's old rows replaced by the new one.
-
-    ``new_row`` may pass the hour's already computed report row.
-    """
-    if new_row is None:
-        new_row = hourly_report(orders, products, as_of, zone, categories)
-    kept = report_rows.where(F.col("hour_of_day") != zoned_hour_before(as_of, zone))
-    return kept.select("hour_of_day", *categories).unionByName(new_row)
-
-
 def corrected_hourly_report(orders: DataFrame, products: DataFrame, as_of,
                             zone: str = DEFAULT_ZONE, categories=DEFAULT_CATEGORIES) -> DataFrame:
     """Exact revenue per category for the last complete local calendar hour before ``as_of``.

@@ -65,11 +65,15 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def cast_by_position(df: DataFrame, schema) -> DataFrame:
+    """The rows under the names and types of ``schema``, column by column, as ``INSERT ... SELECT`` does."""
+    return df.toDF(*schema.fieldNames()).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def append_rows(df: DataFrame, path: str, schema=None) -> None:
     """Append rows to a Parquet table, cast by position to the target schema."""
     if schema is not None:
-        df = df.toDF(*schema.fieldNames()).select(
-            *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        df = cast_by_position(df, schema)
     df.write.mode("append").parquet(path)
 
 

@@ -7,7 +7,10 @@ rename, which is atomic, so readers see the old version or the new one.  Two wri
 can't make the same version, and the one that comes second tries again.
 
 ``<path>/versions/<n>`` describes version n, and ``<path>/data`` holds the files.
-Earlier versions stay readable.
+Earlier versions stay readable.  A version can carry a few properties, such as how far
+a stream has been read, which then change in the same step as the rows.
+
+The file system must rename atomically, as HDFS and local disks do.
 """
 
 from __future__ import annotations
@@ -59,24 +62,26 @@ class VersionedTable:
         """The data files of a version, by default the latest."""
         return self._describe(version)[1]
 
+    def properties(self, version: int | None = None) -> dict[str, str]:
+        """What the write of a version, by default the latest, has noted; later writes that note nothing keep it."""
+        return self._describe(version)[2]
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
-        schema, files = self._describe(version)
+        schema, files, _ = self._describe(version)
         if schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        if not files:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/data/{file.name}" for file in files])
+        return self._read_files(schema, files)
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table, its columns included; returns the new version."""
         new = self._write(rows)
         return self._commit(lambda _: new, rows.schema)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, properties: dict[str, str] | None = None) -> int:
         """Add rows, keeping those that other writes add at the same time.  No rows still make a new version."""
         new = self._write(rows)
-        return self._commit(lambda files: files + new, rows.schema)
+        return self._commit(lambda files: files + new, rows.schema, properties)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> int:
         """Replace the rows that meet ``condition``, writing only the files anew that hold some.
@@ -97,7 +102,7 @@ class VersionedTable:
         meanwhile stay too.  Raises :class:`ChangedMeanwhile` if another write has
         replaced one of the small files.  Returns the latest version.
         """
-        schema, files = self._describe(None)
+        schema, files, _ = self._describe(None)
         small = [file for file in files if file.rows < file_rows]
         if len(small) < 2:
             return self.version()
@@ -119,12 +124,12 @@ class VersionedTable:
     def _exists(self, version: int) -> bool:
         return self._files.util().exists(self._uri(f"versions/{version}"))
 
-    def _describe(self, version: int | None) -> tuple[T.StructType | None, list[DataFile]]:
+    def _describe(self, version: int | None) -> tuple[T.StructType | None, list[DataFile], dict[str, str]]:
         version = self.version() if version is None else version
         if not version:
-            return None, []
+            return None, [], {}
         found = json.loads(self.spark.read.text(f"{self.path}/versions/{version}", wholetext=True).first()[0])
-        return T.StructType.fromJson(found["schema"]), [DataFile(*file) for file in found["files"]]
+        return T.StructType.fromJson(found["schema"]), [DataFile(*file) for file in found["files"]], found["properties"]
 
     def _read_files(self, schema: T.StructType, files: list[DataFile]) -> DataFrame:
         if not files:
@@ -141,10 +146,12 @@ class VersionedTable:
         counts = written.groupBy("_metadata.file_path").agg(F.count("*").alias("n")).collect()
         return sorted(DataFile(f"{name}/{row[0].rsplit(f'/{name}/', 1)[1]}", row["n"]) for row in counts)
 
-    def _commit(self, change: Callable[[list[DataFile]], list[DataFile]], schema: T.StructType) -> int:
+    def _commit(self, change: Callable[[list[DataFile]], list[DataFile]], schema: T.StructType,
+                properties: dict[str, str] | None = None) -> int:
         while True:
             version = self.version()
-            text = json.dumps({"schema": schema.jsonValue(), "files": change(self.files(version))})
+            _, files, noted = self._describe(version)
+            text = json.dumps({"schema": schema.jsonValue(), "files": change(files), "properties": noted | (properties or {})})
             if self._put(version + 1, text):
                 return version + 1
 

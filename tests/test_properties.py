@@ -11,6 +11,7 @@ from tallyhouse.functions.money import exact_revenue
 from tallyhouse.operators.hours import calendar_hour_filter
 from tallyhouse.operators.revenue import dated_category_report
 from tallyhouse.plans import jobs
+from tallyhouse.sources.versions import VersionedTable
 from tallyhouse.schemas import DEFAULT_CATEGORIES
 from tallyhouse.sources.tables import read_table
 
@@ -52,7 +53,7 @@ def test_reruns_append_twice_but_replace_once(spark, small, scratch):
     for _ in range(2):
         jobs.hourly_report(spark, small, warehouse=scratch).collect()
         jobs.corrected_hourly_report(spark, small, warehouse=scratch).collect()
-    appended = spark.read.parquet(f"{scratch}/hourly_sales_data").collect()
+    appended = VersionedTable(spark, f"{scratch}/hourly_sales_data").read().collect()
     assert len(appended) == 2 and appended[0] == appended[1]
     dated = spark.read.parquet(f"{scratch}/dated_hourly_sales").collect()
     assert len(dated) == 1
@@ -60,9 +61,9 @@ def test_reruns_append_twice_but_replace_once(spark, small, scratch):
 
 def test_upsert_twice_gives_the_same_table(spark, small, scratch):
     first = sorted(map(tuple, jobs.report_upsert(spark, small, warehouse=scratch).collect()), key=str)
-    table_once = sorted(map(tuple, spark.read.parquet(f"{scratch}/hourly_sales_data_by_hour")
+    table_once = sorted(map(tuple, VersionedTable(spark, f"{scratch}/hourly_sales_data").read()
                             .select("hour_of_day", *DEFAULT_CATEGORIES).collect()), key=str)
     jobs.report_upsert(spark, small, warehouse=scratch).collect()
-    table_twice = sorted(map(tuple, spark.read.parquet(f"{scratch}/hourly_sales_data_by_hour")
+    table_twice = sorted(map(tuple, VersionedTable(spark, f"{scratch}/hourly_sales_data").read()
                              .select("hour_of_day", *DEFAULT_CATEGORIES).collect()), key=str)
     assert table_once == table_twice == first
