@@ -4,19 +4,14 @@ A run of k words is a closed syncmer if the word with the least hash stands at
 one of its ends.  That depends on the run alone, not on what surrounds it, so an
 edit only changes the anchors that it touches, and the same passage gives the
 same anchors in any document.  The likeness of two texts is computed from all their
-anchors.  The fingerprint is a short form: the least anchor hashes of the whole text.
+anchors, and so is its fingerprint, whatever its length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.ordering import with_neighbours
-
-# How many anchors a fingerprint shows.
-SHOWN = 64
-
 
 def _let(value: Column, use) -> Column:
     """``use(value)`` with the value computed once, however often ``use`` refers to it."""
@@ -46,52 +41,20 @@ def anchors(text: Column) -> Column:
     return _let(hashes, syncmers)
 
 
-def fingerprint(anchors: Column) -> Column:
-    """The SHOWN least hashes of the anchors as one string: eight hexadecimal digits each, in ascending order."""
-    least = F.slice(F.array_sort(F.array_distinct(anchors["hash"])), 1, SHOWN)
-    digits = F.transform(least, lambda a: F.lpad(F.hex(a.cast("bigint") + 2**31), 8, "0"))
-    return F.array_join(digits, "")
-
+def anchor_hashes(text: Column) -> Column:
+    """The different hashes of a text's anchors, ascending."""
+    return F.array_sort(F.array_distinct(anchors(text)["hash"]))
 
-def likeness(left: Column, right: Column) -> Column:
-    """The Jaccard similarity of all anchors of two texts, from 0 to 1; two texts without any are alike."""
-    both = F.size(F.array_intersect(left["hash"], right["hash"]))
-    return _let(F.size(F.array_union(left["hash"], right["hash"])), lambda n: F.when(n == 0, 1.0).otherwise(both / n))
 
+def fingerprint(hashes: Column) -> Column:
+    """Anchor hashes as one string: eight hexadecimal digits each."""
+    return F.array_join(F.transform(hashes, lambda a: F.lpad(F.hex(a.cast("bigint") + 2**31), 8, "0")), "")
 
-def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Test fingerprints on edits: the last third of each text is replaced by the start of the next document.
 
-    The next document is that of the next lower ``key``, null being the lowest;
-    after the last comes the first.  Documents of the same key follow by a hash
-    of their text, and repeated rows count as one document.
+def likeness(left: Column, right: Column) -> Column:
+    """The Jaccard similarity of the anchor hashes of two texts, from 0 to 1; two texts without any are alike."""
+    def share(both: Column) -> Column:
+        n = F.size(left) + F.size(right) - both
+        return F.when(n == 0, 1.0).otherwise(both / n)
 
-    Returns the key and ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, and ``near_edited`` and ``near_next``: the likeness of
-    the text to the edited text and to the next document.  Null
-    texts count as empty.  A single document is its own next one.
-    """
-    body = F.coalesce(F.col(text), F.lit(""))
-    docs = docs.select(F.col(key).alias("id"), body.alias("body"), F.unhex(F.md5(body)).alias("hash"))
-    near = with_neighbours(docs.select("id", "hash").distinct())
-    lowest = near.where("before is null").select(F.struct("id", "hash").alias("lowest"))
-    # The document that each one follows, whose text it helps to edit.
-    near = near.join(lowest, F.lit(True), "left").select(
-        F.col("id").alias("_id"), F.col("hash").alias("_hash"), F.coalesce("after", "lowest").alias("to"))
-    # Both uses of docs take the same columns, so that Spark shuffles the texts once for both.
-    placed = docs.join(near, F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")))
-    following = placed.select(F.col("to.id").alias("to_id"), F.col("to.hash").alias("to_hash"), F.col("body").alias("next"))
-    following = following.dropDuplicates(["to_id", "to_hash"])
-    n = F.char_length("body")
-    third = F.floor(n / 3).cast("int")
-    edited = F.concat(F.left("body", n - third), F.left("next", third))
-    # Anchors take more room than the text, so they are made where they are compared.
-    both = (docs.join(following, F.col("id").eqNullSafe(F.col("to_id")) & (F.col("hash") == F.col("to_hash")))
-            .select("id", n.alias("n"), edited.alias("edited"), anchors(F.col("body")).alias("anchors"),
-                    anchors(F.col("next")).alias("next"))
-            .withColumn("edited_anchors", anchors(F.col("edited"))))
-    return both.select(
-        F.col("id").alias(key), F.col("n").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("anchors")).alias("fingerprint"), fingerprint(F.col("edited_anchors")).alias("edited_fingerprint"),
-        likeness(F.col("anchors"), F.col("edited_anchors")).alias("near_edited"),
-        likeness(F.col("anchors"), F.col("next")).alias("near_next"))
+    return _let(F.size(F.array_intersect(left, right)), share)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.contamination import find_contamination
-from tallyhouse.llm.fingerprints import compare_with_edits
 from tallyhouse.llm.licenses import find_licenses
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.near_duplicates import near_duplicates as group_near_duplicates
@@ -72,11 +71,6 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and how it compares with those of an edited text and of an unrelated one."""
-    return compare_with_edits(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
-
-
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices in each document."""
     return find_licenses(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
