@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bitmap import possibly_among
 from tallyhouse.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tallyhouse.llm.words import BYTE_VALUES, hash_words, mix, texts_as_bytes
 
@@ -56,7 +57,12 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
             F.col("_data"), (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))).alias("kept"))
 
     none = F.array().cast("array<struct<start: bigint, end: bigint>>")
-    docs = docs.join(spans, F.col("_id") == F.col("text_id"), "left").withColumn("_spans", F.coalesce("spans", none))
+    spans = spans.checkpoint()
+    # Only texts that lose something are shuffled to meet their spans.
+    cut = docs.withColumn("_cut", possibly_among(spans, "text_id")(F.col("_id")))
+    whole = cut.where("not _cut").withColumn("_spans", none)
+    docs = (cut.where("_cut").join(spans, F.col("_id") == F.col("text_id"), "left").withColumn("_spans", F.coalesce("spans", none))
+            .select(*whole.columns).unionByName(whole))
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit(b"").alias("kept"))
     kept = F.aggregate("_spans", start, keep, lambda done: F.concat(done["kept"], F.substring(
         F.col("_data"), (done["at"] + 1).cast("int"), F.octet_length("_data"))))
@@ -147,7 +153,9 @@ def _repeats_in_shards(texts: DataFrame, segments: DataFrame) -> DataFrame:
     cut = F.inline(F.transform("cuts", lambda c: F.struct(
         c["piece"].alias("piece"), c["content"].alias("content"), c["places"].alias("places"),
         F.substring(F.col("data"), (c["start"] + 1).cast("int"), c["n"] + LENGTH - 1).alias("bytes"))))
-    cuts = (texts.join(wanted, "text_id").select(cut).dropDuplicates(["piece", "content"])  # copies give the same cuts
+    wanted = wanted.checkpoint()
+    holding = texts.where(possibly_among(wanted, "text_id")(F.col("text_id")))
+    cuts = (holding.join(wanted, "text_id").select(cut).dropDuplicates(["piece", "content"])  # copies give the same cuts
             .join(crowded, "piece").checkpoint())
 
     shard = F.pmod(F.xxhash64("piece"), F.lit(n_shards))
