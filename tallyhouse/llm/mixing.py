@@ -19,7 +19,8 @@ RESULTS = ["size", "source_size", "target", "taken"]
 
 
 def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", *, weights: tuple[int, ...] = (5, 2, 1),
-                max_repeats: int = 3, block_words: int = 10, shard_words: int = 2_000_000, seed: int = 17) -> DataFrame:
+                max_repeats: int = 3, block_words: int = 10, shard_words: int = 2_000_000, seed: int = 17,
+                identity: tuple[str, ...] | None = None) -> DataFrame:
     """How many words of each document a mix by source weight takes.
 
     Sources, sorted by code point with null last, get ``weights`` in turn.  The
@@ -32,14 +33,15 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", *,
     and ``taken``, the words that the mix takes, repeats counted: from 0 to
     ``max_repeats`` times ``size``.  Input columns of these names are replaced.
 
-    The same rows and ``seed`` give the same mix.  Repeated rows are separate
+    The same rows and ``seed`` give the same mix.  The columns in ``identity``, by
+    default all, decide the seeded order of the documents.  Repeated rows are separate
     documents.  An empty table stays empty, and a source without words has a
     target of 0.  A shard holds about ``shard_words`` words, so a large source
     has many.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in (text.lower(), *RESULTS)]
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint")
-    order = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`").cast("string") for c in docs.columns])
+    order = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`").cast("string") for c in identity or docs.columns])
     sized = docs.select(*kept, size.alias("size"), order.alias("_order")).checkpoint()
 
     sources = sized.groupBy(F.col(source).alias("_source")).agg(F.sum("size").alias("source_size"))

@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bitmap import possibly_among
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.words import hash_words, mix, shingles, texts_as_bytes, word_spans
 
@@ -247,13 +248,17 @@ def _with_leaders(shared: DataFrame, order: Column) -> DataFrame:
 
 
 def _packed(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles of the ``wanted`` texts, once for each text_hash."""
+    """The shingles of the ``wanted`` texts and perhaps a few others, once for each text_hash.
+
+    Copies are reduced to one where they are read, so no task gets all of them.
+    """
 
     def pack(texts: pa.Array) -> pa.Array:
         return pa.array([_text_shingles(data).tobytes() for data in texts_as_bytes(texts)], pa.binary())
 
     shingles_of = F.arrow_udf(pack, "binary").asNondeterministic()(F.col("_text"))
-    return (texts.join(wanted, "text_hash", "left_semi").select("text_hash", shingles_of.alias("packed"))
+    texts = texts.where(possibly_among(wanted, "text_hash")(F.col("text_hash")))
+    return (texts.select("text_hash", shingles_of.alias("packed"))
             .groupBy("text_hash").agg(F.first("packed").alias("packed")))
 
 

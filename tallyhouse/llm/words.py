@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 IS_WORD = np.zeros(256, bool)
 IS_WORD[list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = True
@@ -19,6 +20,8 @@ IS_WORD[0x80:] = True
 # Words are hashed in slices of about this many bytes, which bounds the memory of a long text.
 SLICE_BYTES = 1 << 18
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -45,6 +48,12 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _POWERS, _INVERSES = _powers(_BASE, SLICE_BYTES + 1), _powers(_INVERSE, SLICE_BYTES + 1)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers by the thousand, as Spark's 10,000 rows at once take hundreds of MB in each worker."""
+    if int(spark.conf.get(_BATCH_ROWS)) > 1000:
+        spark.conf.set(_BATCH_ROWS, "1000")
+
+
 def texts_as_bytes(column: pa.Array) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each text of an Arrow column; a null counts as empty."""
     column = column.cast(pa.large_binary())

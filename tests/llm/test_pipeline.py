@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -42,3 +44,20 @@ def test_stages_drop_and_cut_what_they_should(spark, scratch):
     assert left["benchmark contamination"].keys() == kept - {400}
     mixed = left["source mix"]
     assert mixed.keys() <= kept and all(r.taken > 0 for r in mixed.values()) and 500 not in mixed
+
+
+@pytest.mark.parametrize("n", [0, 9])
+def test_stages_take_odd_rows(spark, odd, scratch, n):
+    docs = odd("lang", "id", "n_words", "size", "n_bytes", "text_hash", "target").limit(n).selectExpr("*", "char_length(text) as n_chars")
+    spark.createDataFrame([(1, 1, 0), (7, 0, 1)], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([("q", "an item")], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs.write.parquet(f"{scratch}/docs")
+    docs, kept = spark.read.parquet(f"{scratch}/docs"), {}
+    for name, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, scratch).collect()
+        kept[name] = len(found)
+        assert all(r.n_words == r.id == r.n_bytes == "input" for r in found)
+    # Both copies of document 1 have 14 words, the two empty texts and the blank one have none.
+    assert kept["benchmark contamination"] == n
+    assert kept["near duplicates"] == (7 if n else 0)
+    assert kept["source mix"] <= (6 if n else 0)
