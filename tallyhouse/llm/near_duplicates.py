@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.bitmap import possibly_among
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.words import hash_words, mix, shingles, texts_as_bytes, word_spans
+from tallyhouse.llm.words import hash_words, mix, shingles, texts_as_bytes, use_small_batches, word_spans
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 12, 4
@@ -61,6 +61,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     of fewer than five words have one shingle; texts without words are linked to
     exact copies only.  Repeated rows are copies.
     """
+    use_small_batches(docs.sparkSession)
     results = ["class_id", "class_size", "class_hash", "text_hash"]
     names = [c for c in docs.columns if c.lower() not in (text.lower(), *results)]
     docs = docs.withColumn("_text", F.coalesce(F.col(text), F.lit(""))).withColumn("text_hash", F.md5("_text"))

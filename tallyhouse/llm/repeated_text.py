@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.bitmap import possibly_among
 from tallyhouse.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tallyhouse.llm.words import BYTE_VALUES, hash_words, mix, texts_as_bytes
+from tallyhouse.llm.words import BYTE_VALUES, hash_words, mix, texts_as_bytes, use_small_batches
 
 LENGTH = 200
 PIECE = 32
@@ -46,6 +46,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     being first.  Null and empty texts, and those of under 200 bytes, lose
     nothing.  Repeated rows are copies and lose everything from 200 bytes on.
     """
+    use_small_batches(docs.sparkSession)
     results = ["n_bytes", "n_removed", "n_spans", "kept"]
     names = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in (text.lower(), *results)]
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
