@@ -22,6 +22,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -35,7 +36,7 @@ BLOCK = 4096
 # The share of a block's ids that its bit width holds; the others are exceptions.
 PERCENTILE = 95
 # Texts are encoded in pieces of about this many characters, which bounds the memory of a long text.
-PIECE_CHARS = 1 << 20
+PIECE_CHARS = 1 << 22
 # Distinct words that a Python worker remembers; with more, it starts anew.
 REMEMBERED = 1 << 20
 
@@ -82,7 +83,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("content")
     sizes = files.mapInArrow(_file_sizes, "file bigint, size bigint")
     before = F.sum("size").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))  # one row for each file
-    sizes = sizes.select(F.col("file").alias("_file"), F.coalesce(before, F.lit(0)).alias("_before"))
+    # Broadcast: a file is a shuffle partition, so this has as many rows as the write had partitions.
+    sizes = F.broadcast(sizes.select(F.col("file").alias("_file"), F.coalesce(before, F.lit(0)).alias("_before")))
     docs = files.mapInArrow(_read_documents, "file bigint, key string, start bigint, n_tokens bigint, ids binary")
     return docs.join(sizes, F.col("file") == F.col("_file")).select(
         "key", (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "ids")
@@ -215,14 +217,15 @@ class _Encoder:
         words = lists.flatten().dictionary_encode()
         if len(self.known) > REMEMBERED:
             self._forget()
-        distinct = words.dictionary.to_pylist()
-        new = [word for word in distinct if word not in self.known]
-        if new:
-            ids, sizes = self._by_library(new)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        place = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            ids, sizes = self._by_library(distinct[new].tolist())
             of_new = np.stack([len(self.flat) + np.cumsum(sizes) - sizes, sizes])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            place[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known.update(zip(distinct[new], place[new].tolist()))
             self.of_word, self.flat = np.concatenate([self.of_word, of_new], 1), np.concatenate([self.flat, ids])
-        place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         start, size = self.of_word[:, place[np.asarray(words.indices)]]
         ends = np.cumsum(size)
         ids = self.flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)]
@@ -232,7 +235,7 @@ class _Encoder:
     def _by_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())), sizes
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
 
 @lru_cache(maxsize=2)

@@ -37,7 +37,7 @@ def test_equals_the_tokenizer(spark, scratch, name, by_word):
     words = ["it's", "Straße", "éa", "́x", "漢字😀", "<|endoftext|>", "don't", "x y", "A1b2", "...", " ", "ΣΑΣ", "a\x1cb"]
     texts = ["".join(rng.choice(words) + rng.choice([" ", "  ", "\n", "\t", "\x0b", "\x0c\r"]) for _ in range(rng.randrange(400)))
              for _ in range(150)]
-    texts += [None, "", " ", "word " * 300_000 + "x" * 1000]
+    texts += [None, "", " ", "word " * 900_000 + "x" * 1000]
     docs = [(1000 - i, text, "input") for i, text in enumerate(texts)]
     write_token_files(spark.createDataFrame(docs, "doc_id int, text string, start string").repartition(5), f"{scratch}/ids",
                       vocabulary(name), end_id=1, word_by_word=by_word)
