@@ -32,11 +32,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.words import use_small_batches
+
 BLOCK = 4096
 # The share of a block's ids that its bit width holds; the others are exceptions.
 PERCENTILE = 95
 # Texts are encoded in pieces of about this many characters, which bounds the memory of a long text.
-PIECE_CHARS = 1 << 22
+PIECE_CHARS = 1 << 20
 # Distinct words that a Python worker remembers; with more, it starts anew.
 REMEMBERED = 1 << 20
 
@@ -60,6 +62,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
     written.  Each shuffle partition becomes one file.
     """
     session = docs.sparkSession
+    use_small_batches(session)
     vocabulary = session.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
