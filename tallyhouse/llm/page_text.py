@@ -15,26 +15,32 @@ from bisect import bisect_left
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.ordering import with_neighbours
 
 # Elements whose text is never shown, or is not part of the page's text.
-UNSEEN = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object", "canvas", "math",
-          "audio", "video"}
+UNSEEN = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object", "canvas", "audio",
+          "video", "annotation", "annotation-xml"}
+# Elements that can stand in a page's head; any other ends a head left open, as browsers do.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 # Elements that hold a page's frame rather than its text.
 FRAME = {"nav", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog"}
 # Names of the same things where they are told by class, id or role.
 FRAME_NAME = re.compile(
     r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|form|header|masthead|menu"
     r"|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|search|share|sharing|sidebar|social|sponsored"
-    r"|subscribe|widget|complementary|contentinfo|dialog|alert)($|[\s_-])", re.IGNORECASE)
+    r"|subscribe|complementary|contentinfo|dialog|alert)($|[\s_-])"
+    # Page builders name every part of a page some-widget, its article too.
+    r"|(^|\s)widgets?($|[\s_-])", re.IGNORECASE)
 ARTICLE_NAME = re.compile(r"(^|[\s_-])(main|article|content|post|entry|story)($|[\s_-])", re.IGNORECASE)
 # Elements that continue the line they stand in.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
-          "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+          "math", "semantics", "annotation", "annotation-xml", "mfrac", "mi", "mn", "mo", "mover", "mpadded", "mroot", "mrow", "ms", "mspace", "msqrt",
+          "mstyle", "msub", "msubsup", "msup", "mtext", "munder", "munderover"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that end an open paragraph, as browsers do.
 PARAGRAPH_END = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer", "form", "h1",
@@ -42,29 +48,39 @@ PARAGRAPH_END = {"address", "article", "aside", "blockquote", "div", "dl", "fiel
 
 # How surely an element holds the page's own text.
 UNKNOWN, NAMED, MARKED = range(3)
+# Whether text is out of sight or in a frame element; in an element that only its name, or a form, makes a frame; or neither.
+OUT, DOUBTFUL, SHOWN = range(3)
 
 
 class _Blocks(HTMLParser):
-    """Collects a page's blocks of text as (certainty, text), without those of the page's frame."""
+    """Collects a page's blocks of text as (certainty, text); those of doubtful frames apart."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, str]] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether its text counts, certainty
-        self.line: list[str] = []
+        self.blocks: dict[int, list[tuple[int, str]]] = {DOUBTFUL: [], SHOWN: []}
+        self.has_main = False
+        self.open: list[tuple[str, int, int]] = []  # tag, whether its text counts, certainty
+        self.line: list[tuple[int, str]] = []
 
-    def _state(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (True, UNKNOWN)
+    def _state(self) -> tuple[int, int]:
+        return self.open[-1][1:] if self.open else (SHOWN, UNKNOWN)
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.line).split())
-        if text:
-            self.blocks.append((self._state()[1], text))
+        for counts, blocks in self.blocks.items():
+            text = " ".join("".join(data for place, data in self.line if place == counts).split())
+            if text:
+                blocks.append((self._state()[1], text))
         self.line = []
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
-            self.line.append(" ")
+            self.line.append((self._state()[0], " "))
         if tag in VOID:
             if tag == "hr":
                 self.end_block()
@@ -77,14 +93,17 @@ class _Blocks(HTMLParser):
         values = {k: v or "" for k, v in attrs}
         names = " ".join(values.get(k, "") for k in ("class", "id", "role"))
         if tag in UNSEEN or "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")):
-            counts = False
+            counts = OUT
         elif tag in FRAME or tag == "header" and certainty < MARKED:
-            counts = False
+            # Some sites put whole pages in one form.
+            counts = min(counts, DOUBTFUL if tag == "form" else OUT)
         elif names and FRAME_NAME.search(names) and tag not in ("html", "body", "article", "main"):
             # The header of an article holds its title.
-            counts = counts and certainty >= MARKED and not FRAME_NAME.search(re.sub(r"(?i)header|masthead", "", names))
+            if certainty < MARKED or FRAME_NAME.search(re.sub(r"(?i)header|masthead", "", names)):
+                counts = min(counts, DOUBTFUL)
         if tag in ("article", "main") or values.get("role") == "main":
             certainty = MARKED
+            self.has_main = True
         elif names and tag not in ("html", "body") and ARTICLE_NAME.search(names):
             certainty = max(certainty, NAMED)
         self.open.append((tag, counts, certainty))
@@ -111,23 +130,24 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if self._state()[0]:
-            self.line.append(data)
+            self.line.append((self._state()[0], data))
+
 
+def page_blocks(html: str) -> list[tuple[int, str]]:
+    """A page's blocks of text outside its frame, each with how surely it is the page's own text.
 
-def _all_blocks(html: str) -> list[tuple[int, str]]:
+    Names can mislead: a class such as ``has-sidebar`` often stands around a whole
+    page.  If nothing else is left of a page without article or main part, the
+    text in elements that only their name, or a form, makes a frame is its text.
+    """
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
-
-
-def page_blocks(html: str) -> tuple[bool, list[str], list[str]]:
-    """Whether the page marks its own text; that text's blocks, or else all outside the frame; those named like an article."""
-    blocks = _all_blocks(html)
-    marked = [text for certainty, text in blocks if certainty == MARKED]
-    return bool(marked), marked or [text for _, text in blocks], [text for certainty, text in blocks if certainty == NAMED]
+    return parser.blocks[SHOWN] or ([] if parser.has_main else parser.blocks[DOUBTFUL])
 
 
 def without_shared_lines(lines: list[str], other: list[str]) -> list[str]:
@@ -150,14 +170,12 @@ def without_shared_lines(lines: list[str], other: list[str]) -> list[str]:
     return [line for i, line in enumerate(lines) if i not in shared]
 
 
-def _parse(pages: pa.Array) -> pa.Array:
-    found = [page_blocks(page.as_py() or "") for page in pages]
-    return pa.array([{"marked": marked, "lines": lines, "named": [] if marked else named} for marked, lines, named in found],
-                    pa.struct([("marked", pa.bool_()), ("lines", pa.list_(pa.string())), ("named", pa.list_(pa.string()))]))
+_BLOCKS = "array<struct<certainty: int, text: string>>"
 
 
-def _all_lines(pages: pa.Array) -> pa.Array:
-    return pa.array([[text for _, text in _all_blocks(page.as_py() or "")] for page in pages], pa.list_(pa.string()))
+def _parse(pages: pa.Array) -> pa.Array:
+    found = [[{"certainty": certainty, "text": text} for certainty, text in page_blocks(page.as_py() or "")] for page in pages]
+    return pa.array(found, pa.list_(pa.struct([("certainty", pa.int32()), ("text", pa.string())])))
 
 
 def _own_lines(pages: pa.Array, named: pa.Array, others: pa.Array) -> pa.Array:
@@ -179,23 +197,28 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     part is compared with the nearest URL of its host; a page without a URL, or
     alone on its host, keeps all lines outside its frame.  If the nearest page has
     all its lines, those in elements named like an article stay, or else all.
+
+    Each page is parsed once; its blocks are kept in the checkpoint folder.
     """
     kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in (html.lower(), "text")]
     # Not deterministic: else Spark may parse a page once for each use of the result.
-    parse = F.arrow_udf(_parse, "struct<marked: boolean, lines: array<string>, named: array<string>>").asNondeterministic()
-    all_lines = F.arrow_udf(_all_lines, "array<string>").asNondeterministic()
-    parsed = pages.withColumn("_page", parse(F.col(html))).select(*kept, "_page")
-    unsure = ~F.col("_page.marked") & (F.size("_page.lines") > 0) & F.col(url).isNotNull()
-    sure = parsed.where(~unsure).withColumn("_lines", F.col("_page.lines"))
-
-    nearest = _nearest_urls(pages.select(F.col(url).alias("_url")))
-    unsure = parsed.where(unsure).join(nearest, F.col(url) == F.col("_url"), "left")
+    parse = F.arrow_udf(_parse, _BLOCKS).asNondeterministic()
+    parsed = pages.select(*kept, F.col(url).alias("_url"), parse(F.col(html)).alias("_blocks")).checkpoint()
+
+    def lines(certainty: int) -> Column:
+        return F.filter("_blocks", lambda block: block["certainty"] == certainty)["text"]
+
+    marked = F.exists("_blocks", lambda block: block["certainty"] == MARKED)
+    unsure = ~marked & (F.size("_blocks") > 0) & F.col("_url").isNotNull()
+    sure = parsed.where(~unsure).withColumn("_lines", F.when(marked, lines(MARKED)).otherwise(F.col("_blocks.text")))
+
+    unsure = parsed.where(unsure).join(_nearest_urls(parsed.select("_url")).withColumnRenamed("_url", "_of"), F.col("_url") == F.col("_of"), "left")
     wanted = unsure.select(F.col("_nearest").alias("_other")).distinct()
-    others = (pages.join(wanted, F.col(url) == F.col("_other")).select("_other", all_lines(F.col(html)).alias("_shared"))
+    others = (parsed.select(F.col("_url").alias("_at"), F.col("_blocks.text").alias("_shared")).join(wanted, F.col("_at") == F.col("_other"))
               .groupBy("_other").agg(F.min("_shared").alias("_shared")))
     unsure = (unsure.join(others, F.col("_nearest") == F.col("_other"), "left")
               .withColumn("_lines", F.arrow_udf(_own_lines, "array<string>")(
-                  F.col("_page.lines"), F.col("_page.named"), F.col("_shared"))))
+                  F.col("_blocks.text"), lines(NAMED), F.col("_shared"))))
     both = sure.select(*kept, "_lines").unionByName(unsure.select(*kept, "_lines"))
     return both.select(*kept, F.array_join("_lines", "\n").alias("text"))
 

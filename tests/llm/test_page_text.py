@@ -1,7 +1,9 @@
 """The article stays, the page's frame goes."""
 
+import pytest
+
 from tallyhouse.llm.ordering import with_neighbours
-from tallyhouse.llm.page_text import main_text, page_blocks, without_shared_lines
+from tallyhouse.llm.page_text import MARKED, main_text, page_blocks, without_shared_lines
 
 
 def test_the_article_is_the_text():
@@ -10,7 +12,22 @@ def test_the_article_is_the_text():
       <article><h1>Fish &amp; chips</h1><p><b>One
       two<br>three <p>Four&nbsp;five</b> <i>six</i></p><div class="cookie-notice">Accept</div><form>Name</form>
       <section id="comments"><p>First!</p></section></article><aside>More</aside><footer>&copy; us</footer></body></html>"""
-    assert page_blocks(page)[1] == ["Fish & chips", "One two three", "Four five six"]
+    assert [text for certainty, text in page_blocks(page) if certainty == MARKED] == ["Fish & chips", "One two three", "Four five six"]
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>No</title><meta name=a><body><p>No end of head", ["No end of head"]),
+    ("<head><title>No</title><p>No body", ["No body"]),
+    ("<head><title>No</title>Bare text", ["Bare text"]),
+    ('<div class="elementor-widget"><h1>Built</h1><p>of parts</div><div class="widget widget_search">Find</div>', ["Built", "of parts"]),
+    ("<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math> holds", ["So a=2 holds"]),
+    ('<body><div class="page has-sidebar"><p>All of it</p><nav>Menu</nav></div>', ["All of it"]),
+    ('<form id="page"><p>In a form <button>Send</button></p></form><footer>us</footer>', ["In a form"]),
+    ('<div class="ad">Buy</div><p>Text <span class="share">Share</span> on', ["Text on"]),
+    ('<article></article><div class="cookie-notice">Accept</div>', []),
+])
+def test_text_is_not_lost_to_missing_tags_or_misleading_names(page, text):
+    assert [text for _, text in page_blocks(page)] == text
 
 
 def test_names_and_articles_do_not_displace_other_text(spark):
