@@ -64,8 +64,8 @@ def category_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     return category_revenue_staged(staged, products)
 
 
-def category_pivot(long_revenue: DataFrame, categories=DEFAULT_CATEGORIES) -> DataFrame:
-    """Wide report: one row per hour, per category the MAX over that hour's groups.
+def category_pivot(long_revenue: DataFrame, categories=DEFAULT_CATEGORIES, by=("hour_of_day",)) -> DataFrame:
+    """Wide report: one row per hour, or other ``by`` columns, per category the MAX over that hour's groups.
 
     Each group contributes its total to its own category's column and 0 to the
     others, so a negative total is hidden by any other group of the hour and
@@ -75,7 +75,7 @@ def category_pivot(long_revenue: DataFrame, categories=DEFAULT_CATEGORIES) -> Da
     zero = F.lit(0).cast("float")
     cells = [F.max(F.when(F.col("Category") == c, F.col("Total_Revenue")).otherwise(zero)).alias(c)
              for c in categories]
-    return long_revenue.groupBy("hour_of_day").agg(*cells)
+    return long_revenue.groupBy(*by).agg(*cells)
 
 
 # ---------------------------------------------------------------------------

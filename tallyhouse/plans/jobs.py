@@ -19,7 +19,7 @@ from tallyhouse.sql_text import LOCAL_TIME, max_case_cells, target_hour_sql
 from tallyhouse.functions.timeparse import (
     local_event_time, local_to_instant, use_utc_session, zoned_hour_before)
 from tallyhouse.operators import catalog, catalog_files, hours, offsets, prices, records, recovery, revenue, runs
-from tallyhouse.plans import corrections, publish, report
+from tallyhouse.plans import corrections, incremental, publish, report
 from tallyhouse.schemas import (
     DEFAULT_AS_OF, DEFAULT_CATEGORIES, DEFAULT_GROUP, DEFAULT_ZONE, MONEY, ORDER_TOPIC, report_schema)
 from tallyhouse.session import fresh_state_path, state_path
@@ -132,6 +132,17 @@ def report_backfill(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_CATEG
     return rows
 
 
+def incremental_hourly_report(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_CATEGORIES, warehouse=None) -> DataFrame:
+    """Report all scheduled runs that are due on the records that had arrived by their start, reading only records that are new.
+
+    A second call on the same ``warehouse`` goes on where the first one ended.
+    """
+    return incremental.report_due_runs(
+        _t(spark, data_dir, "order_messages"), _t(spark, data_dir, "report_runs"), _t(spark, data_dir, "products"),
+        _shared(spark, warehouse, "hourly_sums"), _shared(spark, warehouse, "run_reports"), _shared(spark, warehouse, "hourly_sales_data"),
+        zone, categories)
+
+
 def report_drift(spark, data_dir, zone=DEFAULT_ZONE, categories=DEFAULT_CATEGORIES) -> DataFrame:
     """Per successful run and category, the scheduled cell against the exact hour it meant."""
     return report.report_drift(_t(spark, data_dir, "report_runs"), _t(spark, data_dir, "order_items"),

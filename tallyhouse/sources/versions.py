@@ -73,10 +73,10 @@ class VersionedTable:
             raise FileNotFoundError(f"no table at {self.path}")
         return self._read_files(schema, files)
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, properties: dict[str, str] | None = None) -> int:
         """Replace the whole table, its columns included; returns the new version."""
         new = self._write(rows)
-        return self._commit(lambda _: new, rows.schema)
+        return self._commit(lambda _: new, rows.schema, properties)
 
     def append(self, rows: DataFrame, properties: dict[str, str] | None = None) -> int:
         """Add rows, keeping those that other writes add at the same time.  No rows still make a new version."""
