@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bitmap import possibly_among
 from tallyhouse.llm.ordering import with_neighbours
 
 # Elements whose text is never shown, or is not part of the page's text.
@@ -213,8 +214,10 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     sure = parsed.where(~unsure).withColumn("_lines", F.when(marked, lines(MARKED)).otherwise(F.col("_blocks.text")))
 
     unsure = parsed.where(unsure).join(_nearest_urls(parsed.select("_url")).withColumnRenamed("_url", "_of"), F.col("_url") == F.col("_of"), "left")
-    wanted = unsure.select(F.col("_nearest").alias("_other")).distinct()
-    others = (parsed.select(F.col("_url").alias("_at"), F.col("_blocks.text").alias("_shared")).join(wanted, F.col("_at") == F.col("_other"))
+    wanted = unsure.where("_nearest is not null").select(F.col("_nearest").alias("_other")).distinct().checkpoint()
+    # Only pages that others are compared with are shuffled.
+    compared = parsed.where(possibly_among(wanted, "_other")(F.col("_url")))
+    others = (compared.select(F.col("_url").alias("_at"), F.col("_blocks.text").alias("_shared")).join(wanted, F.col("_at") == F.col("_other"))
               .groupBy("_other").agg(F.min("_shared").alias("_shared")))
     unsure = (unsure.join(others, F.col("_nearest") == F.col("_other"), "left")
               .withColumn("_lines", F.arrow_udf(_own_lines, "array<string>")(
