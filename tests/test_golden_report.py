@@ -9,9 +9,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import Row
 
+from pyspark.sql import functions as F
+
 from tallyhouse.operators.hours import stage_hour_orders
 from tallyhouse.operators.revenue import category_revenue_staged
 from tallyhouse.plans import report
+from tallyhouse.sources.versions import VersionedTable
 from tallyhouse.schemas import ORDER_SCHEMA, PRODUCT_SCHEMA
 
 CATALOG = [
@@ -108,14 +111,15 @@ def test_report_for_runs_uses_each_runs_hour(spark, orders, catalog):
     assert got == {(1, 17, 72.5)}
 
 
-def test_rerun_replaces_the_hour(spark, orders, catalog):
+def test_rerun_replaces_the_hour(spark, orders, catalog, scratch):
     history = spark.createDataFrame(
         [(17, 1.0, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0), (17, 1.0, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0),
          (5, 2.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)],
         "hour_of_day int, Kitchen float, Sports float, Tools float, Fashion float, Widgets float, "
         "Electronics float, Gadgets float, Home float, Office float")
-    once = report.report_upsert(history, orders, catalog, kst("2024-06-15 18:00:05"))
-    twice = report.report_upsert(once, orders, catalog, kst("2024-06-15 18:00:05"))
-    for table in (once, twice):
-        got = sorted((r.hour_of_day, r.Kitchen) for r in table.collect())
+    table = VersionedTable(spark, scratch)
+    table.replace(history)
+    for _ in range(2):
+        table.replace_where(F.col("hour_of_day") == 17, report.hourly_report(orders, catalog, kst("2024-06-15 18:00:05")))
+        got = sorted((r.hour_of_day, r.Kitchen) for r in table.read().collect())
         assert got == [(5, 2.0), (17, 72.5)]
