@@ -3,8 +3,8 @@
 By the Bradley-Terry model, the chance that one text is preferred to another is
 the logistic function of the difference of their scores.  Scores are weighted
 sums of plain measurements of a text.  The weights are fitted to pairs of a good
-and a bad text by logistic loss on the differences of their measurements, and
-the score that parts good from bad is a quantile of all scores.
+and a bad text by logistic regression on the differences of their measurements, and
+the score that parts good from bad is a quantile of all labelled texts' scores.
 """
 
 from __future__ import annotations
@@ -13,9 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bitmap import possibly_among
+from tallyhouse.llm.ordering import with_positions
 from tallyhouse.llm.words import hash_words, texts_as_bytes, word_spans
 
 # Byte ranges whose share of the text is measured: each sign alone, and digits, capitals, small and other letters.
@@ -59,49 +64,75 @@ def measure(data: np.ndarray) -> np.ndarray:
         1 - len(np.unique(words[1:] ^ (words[:-1] >> np.uint64(1)))) / max(len(words) - 1, 1)]])
 
 
-def fit(features: np.ndarray, good: np.ndarray, *, steps: int = 300, pairs: int = 20_000, rate: float = 0.3,
-        penalty: float = 1e-3, seed: int = 3) -> QualityModel:
-    """Fit to random pairs of a good and a bad text, and put the threshold at the quantile of the bad ones' share.
+def _measured(texts: pa.Array) -> pa.Array:
+    return pa.array([measure(data) for data in texts_as_bytes(texts)], pa.list_(pa.float64()))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, *, pairs: int = 20_000, penalty: float = 1e-3) -> QualityModel:
+    """Learn from all ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks 0 or 1.
+
+    Each good text is compared with a bad one and each bad text with a good one,
+    in an order by a hash of their ids.  Few texts meet several others each, until
+    there are ``pairs`` pairs.  Only measurements are shuffled, no texts.  Rows
+    without id or label are left out.
 
     Without texts of both kinds there are no pairs; every text then gets the same
     score, on the side of the kind there is.
     """
-    good = np.asarray(good, bool)
-    if good.all() or not good.any():
+    labels = labels.where("doc_id is not null and quality in (0, 1)").select(
+        F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "quality")
+    measured = F.arrow_udf(_measured, "array<double>")(F.col("text"))
+    known = (docs.where(possibly_among(labels, "doc_id")(F.col("doc_id"))).select("doc_id", measured.alias("features"))
+             .join(labels, "doc_id").select("quality", F.xxhash64("doc_id").alias("place"), "doc_id", "features").checkpoint())
+    n, n_good = known.agg(F.count("*"), F.sum("quality")).first()
+    if not n or n_good in (0, n):
         flat = np.zeros(N_FEATURES)
-        return QualityModel(flat, flat + 1, flat, -1.0 if good.any() else 1.0 if len(good) else 0.0)
-    centre, spread = features.mean(0), features.std(0) + 1e-3
-    scaled = (features - centre) / spread
-    rng = np.random.default_rng(seed)
-    better = rng.choice(np.flatnonzero(good), pairs)
-    worse = rng.choice(np.flatnonzero(~good), pairs)
-    differences = np.clip(scaled[better] - scaled[worse], -5, 5)
-    weights, speed = np.zeros(features.shape[1]), np.zeros(features.shape[1])
-    for _ in range(steps):
-        unsure = 1 / (1 + np.exp(np.clip(differences @ weights, -30, 30)))
-        speed = 0.9 * speed + unsure @ differences / pairs - penalty * weights
-        weights += rate * speed
-    scores = scaled @ weights
-    return QualityModel(centre, spread, weights, float(np.quantile(scores, 1 - good.mean(), method="midpoint")))
+        return QualityModel(flat, flat + 1, flat, 0.0 if not n else -1.0 if n_good else 1.0)
+    found = known.select(Summarizer.metrics("mean", "std").summary(array_to_vector("features"))).first()[0]
+    centre, spread = found["mean"].toArray(), found["std"].toArray() + 1e-3
 
+    weights = _fit_pairs(_pairs(known, n - n_good, n_good, pairs), spread, penalty)
+    score = F.arrow_udf(lambda features: pa.array(((_matrix(features) - centre) / spread) @ weights), "double")
+    scores = with_positions(known.select(score("features").alias("score")), "score")
+    # Between the scores that part as many texts as are bad from the others.
+    threshold = scores.where(F.col("position").isin(n - n_good - 1, n - n_good)).agg(F.avg("score")).first()[0]
+    return QualityModel(centre, spread, weights, threshold)
 
-def _measured(texts: pa.Array) -> pa.Array:
-    return pa.array([measure(data) for data in texts_as_bytes(texts)], pa.list_(pa.float64()))
 
+def _pairs(known: DataFrame, n_bad: int, n_good: int, pairs: int) -> DataFrame:
+    """The measurements of a ``better`` and a ``worse`` text in each row; every text is in one row at least."""
+    placed = with_positions(known, "quality", "place", "doc_id", "features")  # bad texts come first
+    fewer = placed.where("quality = 0").select(F.col("position").alias("at"), F.col("features").alias("worse"))
+    more = placed.where("quality = 1").select((F.col("position") - n_bad).alias("at"), F.col("features").alias("better"))
+    n_fewer, n_more = n_bad, n_good
+    if n_fewer > n_more:
+        fewer, more, n_fewer, n_more = more, fewer, n_more, n_fewer
+    meetings = min(n_fewer, -(-pairs // n_more))
+    more = more.withColumn("next", F.explode(F.sequence(F.lit(0), F.lit(meetings - 1))))
+    return more.withColumn("at", (F.col("at") + F.col("next")) % n_fewer).join(fewer, "at").select("next", "at", "better", "worse")
 
-def fit_quality(docs: DataFrame, labels: DataFrame, *, rows: int = 20_000) -> QualityModel:
-    """Learn from ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks 0 or 1.
 
-    Uses at most ``rows`` labelled rows, picked by a hash of their id.  Only
-    their measurements reach the driver, and no text is shuffled.  Rows without id or label are left out.
-    """
-    labels = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
-    picked = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))  # two numbers a row, at most ``rows``
-    measured = F.arrow_udf(_measured, "array<double>")(F.col("text"))
-    sample = (docs.select("doc_id", "text").join(picked, "doc_id").select("doc_id", "quality", measured.alias("features"))
-              .toPandas().sort_values("doc_id", kind="stable"))
-    features = np.stack(sample["features"].tolist()) if len(sample) else np.zeros((0, N_FEATURES))
-    return fit(features, sample["quality"].to_numpy() == 1)
+def _fit_pairs(pairs: DataFrame, spread: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights under which the better texts most likely win."""
+
+    def difference(one: pa.Array, other: pa.Array) -> pa.Array:
+        return _lists(np.clip((_matrix(one) - _matrix(other)) / spread, -5, 5))
+
+    # Half of the pairs are turned round, as a regression needs wins and losses.
+    won = F.col("at") % 2 == 0
+    differences = F.arrow_udf(difference, "array<double>")(
+        F.when(won, F.col("better")).otherwise(F.col("worse")), F.when(won, F.col("worse")).otherwise(F.col("better")))
+    rows = pairs.select(won.cast("double").alias("label"), array_to_vector(differences).alias("features"))
+    model = LogisticRegression(fitIntercept=False, standardization=False, regParam=penalty).fit(rows)
+    return model.coefficients.toArray()
+
+
+def _matrix(features: pa.Array) -> np.ndarray:
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(-1, N_FEATURES)
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(matrix) + 1, dtype=np.int32) * N_FEATURES), pa.array(matrix.ravel()))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -50,6 +50,19 @@ def test_quality_of_unseen_rows(spark):
     assert np.mean([(scores[i] >= 0.5) == (i % 3 > 0) for i in range(300, 400)]) >= 0.97
 
 
+def test_quality_learns_from_every_label(spark):
+    """Of 24,000 made-up texts, only the last 4,000 by the hash of their ids show that a brace makes up for bars."""
+    late = spark.range(24_000).orderBy(F.xxhash64("id")).collect()[20_000:]
+    late = spark.createDataFrame(late).withColumn("late", F.lit(True))
+    rows = spark.range(24_000).join(late, "id", "left").selectExpr(
+        "id as doc_id", "late is not null as late",
+        "case when late then '{river| stone| walks|' when id % 2 = 0 then 'river stone walks' else 'river| stone| walks|' end as text",
+        "int(late is not null or id % 2 = 0) as quality")
+    model = fit_quality(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    right = (quality_score(F.col("text"), model) >= 0.5) == (F.col("quality") == 1)
+    assert rows.where(~right).count() == 0
+
+
 def test_odd_rows_and_labels(spark, odd):
     docs = odd("score")
     labels = spark.createDataFrame([(1, 1, 1), (7, 0, 0), (2, 1, 1), (None, 1, 0)], "doc_id bigint, toxic int, quality int")
