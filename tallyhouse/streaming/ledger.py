@@ -47,7 +47,10 @@ def unseen_records(spark: SparkSession, batch: DataFrame, ledger: str, name: str
 
 
 def write_batch(batch: DataFrame, path: str, name: str, partitions=("batch",)) -> None:
-    """Write one micro-batch's rows, replacing that batch's earlier output if any."""
-    (batch.withColumn("batch", F.lit(name)).repartition(*partitions)
+    """Write one micro-batch's rows, replacing that batch's earlier output if any.
+
+    Rows of a partition are gathered into few files, and a large partition is split among tasks.
+    """
+    (batch.withColumn("batch", F.lit(name)).hint("rebalance", *partitions)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))

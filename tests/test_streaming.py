@@ -74,6 +74,19 @@ def test_replayed_batch_replaces_its_output(spark, small_dir, scratch):
     assert fresh.join(spark.read.parquet(ledger), list(RECORD_KEY), "inner").count() == 0
 
 
+def test_a_large_batch_is_written_by_several_tasks(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        write_batch(spark.range(0, 200_000, 1, 8), f"{scratch}/orders", "a-0")
+    finally:
+        spark.conf.set(size, before)
+    landed = spark.read.parquet(f"{scratch}/orders")
+    assert landed.select("id").distinct().count() == landed.count() == 200_000
+    assert landed.select("_metadata.file_path").distinct().count() > 1
+
+
 def test_report_upsert_stream_equals_batch_sql(spark, small_dir, scratch):
     staged = f"{scratch}/all"
     split_records(spark, small_dir, staged)
