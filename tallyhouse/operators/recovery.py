@@ -21,12 +21,15 @@ def landing_reconciliation(records: DataFrame, orders: DataFrame) -> DataFrame:
 
     ``in_stream`` counts its records, each offset once, and ``landed`` its rows.
     Orders have no id, so they are told apart by their four fields; nulls are
-    equal to each other, and so are NaNs.  Both counts come from one aggregation,
-    which starts before any row is sent to another task.
+    equal to each other, and so are NaNs.  Both counts come from one aggregation.
+    Most orders differ, so rows are dealt to tasks before they are counted: a
+    count of each file's orders beforehand would take memory for all of them.
     """
     expected = with_order_fields(records, keep=RECORD_KEY).dropDuplicates(list(RECORD_KEY))
     both = (expected.select(*ORDER_COLUMNS, F.lit(1).alias("in_stream"), F.lit(0).alias("landed"))
             .unionByName(orders.select(*ORDER_COLUMNS, F.lit(0).alias("in_stream"), F.lit(1).alias("landed"))))
+    # Not by price: Spark groups floats by a changed value, and would deal the rows again.
+    both = both.repartition("product_id", "quantity", "timestamp")
     return (both.groupBy(*ORDER_COLUMNS).agg(F.sum("in_stream").alias("in_stream"), F.sum("landed").alias("landed"))
             .where("in_stream != landed"))
 

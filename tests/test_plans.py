@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +95,9 @@ def test_the_large_table_is_read_once(spark, tables, job, table):
     result.collect()  # shows in the final plan which scans and shuffles are shared
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert len([line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]) == 1
+
+
+def test_reconciled_orders_are_dealt_once_and_then_counted(spark, tables):
+    # Counting each file's orders first would hold all of them in memory, as most differ.
+    plan = plan_text(jobs.landing_reconciliation(spark, f"{data_root()}/sf0.001"))
+    assert re.findall("HashAggregate|Exchange", plan[:plan.index("Union")]) == ["HashAggregate", "HashAggregate", "Exchange"]
