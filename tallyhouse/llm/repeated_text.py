@@ -29,9 +29,12 @@ PIECE = 32
 SLICE = 1 << 18
 # Segments in a suffix array; a piece with more segments than that has its strings counted by hash instead.
 SHARD_SEGMENTS = 2000
+# Strings of one piece that are counted together.
+BUCKET_STRINGS = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = "text_id binary, piece bigint, content bigint, start bigint, n int"
+_DEALT = pa.list_(pa.struct([("bucket", pa.int64()), ("hashes", pa.list_(pa.int64())), ("at", pa.list_(pa.int32()))]))
 
 
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -86,9 +89,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     part = (differ.join(runs, ["piece", "content"]).withColumn("run", F.explode("runs"))
             .select("text_id", (F.col("start") + F.col("run.start")).alias("start"),
                     (F.col("start") + F.col("run.end")).alias("end")))
-    # Copies of a text give the same spans.
-    spans = whole.unionByName(part).distinct()
-    return (spans.groupBy("text_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    # A set, as copies of a text give the same spans.
+    return (whole.unionByName(part).groupBy("text_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
             .select("text_id", F.arrow_udf(_merged, "array<struct<start: bigint, end: bigint>>")("spans").alias("spans")))
 
 
@@ -146,35 +148,61 @@ def _repeats_in_shards(texts: DataFrame, segments: DataFrame) -> DataFrame:
     """For each different segment, the ``runs`` of bytes in strings that occur elsewhere too."""
     distinct = segments.groupBy("piece", "content").agg(
         F.count("*").alias("places"), F.min(F.struct("text_id", "start", "n")).alias("at"))
-    crowded = distinct.groupBy("piece").agg(F.count("*").alias("segments")).checkpoint()
-    n_shards = (crowded.agg(F.sum("segments")).first()[0] or 0) // SHARD_SEGMENTS + 1
-    wanted = distinct.groupBy(F.col("at.text_id").alias("text_id")).agg(
-        F.collect_list(F.struct("piece", "content", "places", F.col("at.start").alias("start"),
+    sizes = distinct.groupBy("piece").agg(F.count("*").alias("segments")).checkpoint()
+    n_shards = (sizes.agg(F.sum("segments")).first()[0] or 0) // SHARD_SEGMENTS + 1
+    # Fewer than there are shards, so every task can have them all.
+    crowded = F.broadcast(sizes.where(F.col("segments") > SHARD_SEGMENTS))
+    wanted = distinct.join(crowded, "piece", "left").groupBy(F.col("at.text_id").alias("text_id")).agg(
+        F.collect_list(F.struct("piece", "content", "places", "segments", F.col("at.start").alias("start"),
                                 F.col("at.n").alias("n"))).alias("cuts"))
     cut = F.inline(F.transform("cuts", lambda c: F.struct(
-        c["piece"].alias("piece"), c["content"].alias("content"), c["places"].alias("places"),
+        c["piece"].alias("piece"), c["content"].alias("content"), c["places"].alias("places"), c["segments"].alias("segments"),
         F.substring(F.col("data"), (c["start"] + 1).cast("int"), c["n"] + LENGTH - 1).alias("bytes"))))
     wanted = wanted.checkpoint()
-    holding = texts.where(possibly_among(wanted, "text_id")(F.col("text_id")))
-    cuts = (holding.join(wanted, "text_id").select(cut).dropDuplicates(["piece", "content"])  # copies give the same cuts
-            .join(crowded, "piece").checkpoint())
+    # One of the copies of a text is enough; their cuts are the same.
+    holding = texts.where(possibly_among(wanted, "text_id")(F.col("text_id"))).dropDuplicates(["text_id"])
+    cuts = holding.join(wanted, "text_id").select(cut).checkpoint()
 
     shard = F.pmod(F.xxhash64("piece"), F.lit(n_shards))
-    few = (cuts.where(F.col("segments") <= SHARD_SEGMENTS).select(shard.alias("shard"), "piece", "content", "places", "bytes")
+    few = (cuts.where("segments is null").select(shard.alias("shard"), "piece", "content", "places", "bytes")
            .groupBy("shard").applyInArrow(_sort_shard, "piece bigint, content bigint, strings array<int>"))
-
-    many = cuts.where(F.col("segments") > SHARD_SEGMENTS)
-    strings = many.select("piece", "content", "places", F.posexplode(F.arrow_udf(_string_hashes, "array<bigint>")("bytes")))
-    repeated = strings.groupBy("piece", "col").agg(F.sum("places").alias("_places")).where("_places > 1")
-    many = (strings.join(repeated, ["piece", "col"]).groupBy("piece", "content")
-            .agg(F.array_sort(F.collect_list("pos")).alias("strings")))
+    many = (_dealt_strings(cuts.where("segments is not null")).groupBy("piece", "bucket")
+            .applyInArrow(_count_strings, "piece bigint, content bigint, strings array<int>")
+            .groupBy("piece", "content").agg(F.array_sort(F.flatten(F.collect_list("strings"))).alias("strings")))
     runs = F.transform("strings", lambda i: F.struct(i.cast("bigint").alias("start"), (i + LENGTH).cast("bigint").alias("end")))
     return few.unionByName(many).select("piece", "content", F.arrow_udf(
         _merged, "array<struct<start: bigint, end: bigint>>")(runs).alias("runs"))
 
 
-def _string_hashes(segments: pa.Array) -> pa.Array:
-    return pa.array([mix(_rolling(data, LENGTH)).view(np.int64) for data in texts_as_bytes(segments)], pa.list_(pa.int64()))
+def _dealt_strings(cuts: DataFrame) -> DataFrame:
+    """The strings of segments as ``hashes`` and places (``at``), one row for each bucket that a segment has strings in.
+
+    Equal strings of a piece share a bucket.  A piece has as many buckets as its ``segments`` fill.
+    """
+    buckets = F.floor(F.col("segments") * (LENGTH - PIECE + 1) / BUCKET_STRINGS) + 1
+    deal = F.arrow_udf(_deal, "array<struct<bucket: bigint, hashes: array<bigint>, at: array<int>>>")
+    return cuts.select("piece", "content", "places", F.inline(deal("bytes", buckets)))
+
+
+def _deal(segments: pa.Array, buckets: pa.Array) -> pa.Array:
+    rows = []
+    for data, n in zip(texts_as_bytes(segments), buckets.to_pylist()):
+        hashes = mix(_rolling(data, LENGTH))
+        bucket = hashes % np.uint64(n)
+        rows.append([{"bucket": int(b), "hashes": hashes[bucket == b].view(np.int64), "at": np.flatnonzero(bucket == b).astype(np.int32)}
+                     for b in np.unique(bucket)])
+    return pa.array(rows, _DEALT)
+
+
+def _count_strings(bucket: pa.Table) -> pa.Table:
+    """The strings of each segment that occur elsewhere too, of those in one bucket."""
+    hashes, at = (bucket[name].combine_chunks() for name in ("hashes", "at"))
+    segment = np.repeat(np.arange(len(bucket)), np.diff(hashes.offsets.to_numpy()))
+    _, which = np.unique(hashes.flatten().to_numpy(), return_inverse=True)
+    repeated = np.bincount(which, bucket["places"].to_numpy()[segment])[which] > 1
+    ends = np.cumsum(np.bincount(segment[repeated], minlength=len(bucket)))
+    strings = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(at.flatten().to_numpy()[repeated], pa.int32()))
+    return pa.table({"piece": bucket["piece"], "content": bucket["content"], "strings": strings})
 
 
 def _sort_shard(shard: pa.Table) -> pa.Table:

@@ -26,9 +26,10 @@ def by_plain_search(texts):
     return kept
 
 
-@pytest.mark.parametrize("shard_segments", [2000, 1])
-def test_equals_a_plain_search(spark, monkeypatch, shard_segments):
+@pytest.mark.parametrize("shard_segments, bucket_strings", [(2000, 1 << 20), (1, 1 << 20), (1, 200)])
+def test_equals_a_plain_search(spark, monkeypatch, shard_segments, bucket_strings):
     monkeypatch.setattr(repeated_text, "SHARD_SEGMENTS", shard_segments)
+    monkeypatch.setattr(repeated_text, "BUCKET_STRINGS", bucket_strings)
     rng = random.Random(9)
     piece = lambda n: "".join(rng.choice("abcdé \n") for _ in range(n))
     shared = [piece(n) for n in (150, 199, 200, 201, 350, 900)]
@@ -40,6 +41,14 @@ def test_equals_a_plain_search(spark, monkeypatch, shard_segments):
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows] == by_plain_search([t.encode() for t in texts])
 
 
+def test_a_crowded_piece_takes_a_row_for_each_segment_not_for_each_string(spark):
+    cuts = [(1, k, 1, 3000, bytes([k]) * 100 + b"shared" * 30) for k in range(40)]
+    dealt = repeated_text._dealt_strings(spark.createDataFrame(
+        cuts, "piece bigint, content bigint, places bigint, segments bigint, bytes binary")).collect()
+    assert sorted(r.content for r in dealt) == list(range(40))
+    assert all(list(r["at"]) == list(range(81)) and len(r.hashes) == 81 for r in dealt)
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(1)
     for _ in range(400):
