@@ -107,12 +107,14 @@ class VersionedTable:
         if len(small) < 2:
             return self.version()
         # Every row's place among all small files is known from their sizes, so nothing is sorted.
+        # Files in different folders can have the same name, so the folder counts too.
         starts, before = [], 0
         for file in small:
-            starts.append((file.name.rsplit("/", 1)[-1], before))
+            starts.append((file.name, before))
             before += file.rows
         starts = F.broadcast(self.spark.createDataFrame(starts, "_name string, _before bigint"))  # the files' names, which the driver holds anyway
-        rows = self._read_files(schema, small).select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        name = F.substring_index("_metadata.file_path", "/data/", -1)
+        rows = self._read_files(schema, small).select("*", name.alias("_file"), F.col("_metadata.row_index").alias("_row"))
         target = F.floor((F.col("_before") + F.col("_row")) / file_rows)
         rows = rows.join(starts, F.col("_file") == F.col("_name")).withColumn("_target", target).drop("_file", "_row", "_name", "_before")
         new = self._write(rows.repartition("_target"), ["_target"])

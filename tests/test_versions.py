@@ -95,6 +95,15 @@ def test_compaction_packs_small_files_and_keeps_appends(spark, scratch, monkeypa
     assert table.compact(10) == version and numbers(table) == sorted([*before, 7777])
 
 
+def test_compacted_files_can_be_merged_again(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/merged_twice")
+    table.replace(spark.range(60).repartition(12))
+    for file_rows in (10, 30):
+        table.compact(file_rows)
+        assert sorted(r.id for r in table.read().collect()) == list(range(60))
+        assert [file.rows for file in table.files()] == [file_rows] * (60 // file_rows)
+
+
 def test_compaction_gives_way_to_a_replaced_table(spark, scratch, monkeypatch):
     table = VersionedTable(spark, f"{scratch}/t")
     table.replace(rows(spark, 1))
