@@ -33,6 +33,7 @@ SHARD_SEGMENTS = 2000
 BUCKET_STRINGS = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
+_RUNS = "array<struct<start: bigint, end: bigint>>"
 _SEGMENT = "text_id binary, piece bigint, content bigint, start bigint, n int"
 _DEALT = pa.list_(pa.struct([("bucket", pa.int64()), ("hashes", pa.list_(pa.int64())), ("at", pa.list_(pa.int32()))]))
 
@@ -60,7 +61,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.struct(span["end"].alias("at"), F.concat(done["kept"], F.substring(
             F.col("_data"), (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))).alias("kept"))
 
-    none = F.array().cast("array<struct<start: bigint, end: bigint>>")
+    none = F.array().cast(_RUNS)
     spans = spans.checkpoint()
     # Only texts that lose something are shuffled to meet their spans.
     cut = docs.withColumn("_cut", possibly_among(spans, "text_id")(F.col("_id")))
@@ -81,7 +82,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     pieces = segments.groupBy("piece").agg(F.count("*").alias("_places"), F.min("content").alias("_a"), F.max("content").alias("_b"))
     # Written out, so that Spark can split the join where one piece has many places.
     pieces = pieces.where("_places > 1").select("piece", (F.col("_a") != F.col("_b")).alias("differ")).checkpoint()
-    segments = segments.join(pieces, "piece").checkpoint()
+    # Most segments have a piece of their own, and are left out before the shuffle.
+    segments = segments.where(possibly_among(pieces, "piece")(F.col("piece"))).join(pieces, "piece").checkpoint()
 
     whole = segments.where("not differ").select("text_id", "start", (F.col("start") + F.col("n") - 1 + LENGTH).alias("end"))
     differ = segments.where("differ")
@@ -91,7 +93,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                     (F.col("start") + F.col("run.end")).alias("end")))
     # A set, as copies of a text give the same spans.
     return (whole.unionByName(part).groupBy("text_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
-            .select("text_id", F.arrow_udf(_merged, "array<struct<start: bigint, end: bigint>>")("spans").alias("spans")))
+            .select("text_id", F.arrow_udf(_merged, _RUNS)("spans").alias("spans")))
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,13 +167,12 @@ def _repeats_in_shards(texts: DataFrame, segments: DataFrame) -> DataFrame:
 
     shard = F.pmod(F.xxhash64("piece"), F.lit(n_shards))
     few = (cuts.where("segments is null").select(shard.alias("shard"), "piece", "content", "places", "bytes")
-           .groupBy("shard").applyInArrow(_sort_shard, "piece bigint, content bigint, strings array<int>"))
+           .groupBy("shard").applyInArrow(_sort_shard, f"piece bigint, content bigint, runs {_RUNS}"))
     many = (_dealt_strings(cuts.where("segments is not null")).groupBy("piece", "bucket")
-            .applyInArrow(_count_strings, "piece bigint, content bigint, strings array<int>")
-            .groupBy("piece", "content").agg(F.array_sort(F.flatten(F.collect_list("strings"))).alias("strings")))
-    runs = F.transform("strings", lambda i: F.struct(i.cast("bigint").alias("start"), (i + LENGTH).cast("bigint").alias("end")))
-    return few.unionByName(many).select("piece", "content", F.arrow_udf(
-        _merged, "array<struct<start: bigint, end: bigint>>")(runs).alias("runs"))
+            .applyInArrow(_count_strings, f"piece bigint, content bigint, runs {_RUNS}")
+            .groupBy("piece", "content").agg(F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs"))
+            .select("piece", "content", F.arrow_udf(_merged, _RUNS)("runs").alias("runs")))
+    return few.unionByName(many)
 
 
 def _dealt_strings(cuts: DataFrame) -> DataFrame:
@@ -195,42 +196,53 @@ def _deal(segments: pa.Array, buckets: pa.Array) -> pa.Array:
 
 
 def _count_strings(bucket: pa.Table) -> pa.Table:
-    """The strings of each segment that occur elsewhere too, of those in one bucket."""
+    """The runs of bytes in each segment's strings that occur elsewhere too, of the strings in one bucket."""
     hashes, at = (bucket[name].combine_chunks() for name in ("hashes", "at"))
     segment = np.repeat(np.arange(len(bucket)), np.diff(hashes.offsets.to_numpy()))
     _, which = np.unique(hashes.flatten().to_numpy(), return_inverse=True)
     repeated = np.bincount(which, bucket["places"].to_numpy()[segment])[which] > 1
-    ends = np.cumsum(np.bincount(segment[repeated], minlength=len(bucket)))
-    strings = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(at.flatten().to_numpy()[repeated], pa.int32()))
-    return pa.table({"piece": bucket["piece"], "content": bucket["content"], "strings": strings})
+    runs = _runs(segment[repeated], at.flatten().to_numpy()[repeated], len(bucket))
+    return pa.table({"piece": bucket["piece"], "content": bucket["content"], "runs": runs})
 
 
 def _sort_shard(shard: pa.Table) -> pa.Table:
-    """The strings of each segment that occur elsewhere: neighbours in the suffix array that share 200 bytes."""
+    """The runs of bytes in each segment's strings that occur elsewhere: neighbours in the suffix array that share 200 bytes."""
     segments = list(texts_as_bytes(shard["bytes"].combine_chunks()))
+    sizes = np.array([len(data) for data in segments])
+    ends = np.cumsum(sizes)
     # A zero ends each segment; no string contains one.
-    text = np.concatenate([np.append(data.astype(np.int64) + 1, 0) for data in segments])
+    text = np.insert(np.concatenate(segments).astype(np.int16) + 1, ends, 0)
     array = suffix_array(text)
     shared = permuted_common_prefixes(text, array) >= LENGTH
     repeated = shared.copy()
     repeated[array[:-1][shared[array[1:]]]] = True
-    strings, first = [], 0
-    for data, places in zip(segments, shard["places"].to_pylist()):
-        n = len(data) - LENGTH + 1
-        strings.append(np.arange(n) if places > 1 else np.flatnonzero(repeated[first:first + n]))
-        first += len(data) + 1
-    return pa.table({"piece": shard["piece"], "content": shard["content"], "strings": pa.array(strings, pa.list_(pa.int32()))})
+    # The segment of each string, and its place there.
+    n = sizes - LENGTH + 1
+    segment = np.repeat(np.arange(len(n)), n)
+    at = np.arange(len(segment)) - (np.cumsum(n) - n)[segment]
+    repeated = repeated[(ends - sizes)[segment] + segment + at] | (shard["places"].to_numpy() > 1)[segment]
+    return pa.table({"piece": shard["piece"], "content": shard["content"], "runs": _runs(segment[repeated], at[repeated], len(n))})
+
+
+def _runs(segment: np.ndarray, at: np.ndarray, n_segments: int) -> pa.Array:
+    """The runs of bytes that strings at these places cover in each segment; segments and places ascend."""
+    offsets = np.append(0, np.cumsum(np.bincount(segment, minlength=n_segments)))
+    return _merged(_spans(offsets, at.astype(np.int64), at.astype(np.int64) + LENGTH))
+
+
+def _spans(offsets: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"]))
 
 
 def _merged(spans: pa.Array) -> pa.Array:
     """Join sorted spans that overlap or touch."""
-    out = []
-    for row in spans.to_pylist():
-        joined: list[dict] = []
-        for span in row or []:
-            if joined and span["start"] <= joined[-1]["end"]:
-                joined[-1]["end"] = max(joined[-1]["end"], span["end"])
-            else:
-                joined.append(dict(span))
-        out.append(joined)
-    return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+    sizes = spans.value_lengths().fill_null(0).to_numpy()
+    start, end = (x.to_numpy() for x in spans.flatten().flatten())
+    # Rows are set apart, so that no span reaches into the next row.
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    apart = row * (end.max(initial=0) + 1)
+    reached = np.maximum.accumulate(end + apart)
+    first = np.append(True, (start + apart)[1:] > reached[:-1])[:len(row)]
+    last = np.append(first[1:], True)[:len(row)]
+    offsets = np.append(0, np.cumsum(np.bincount(row[first], minlength=len(sizes))))
+    return _spans(offsets, start[first], (reached - apart)[last])

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import repeated_text
@@ -49,6 +50,31 @@ def test_a_crowded_piece_takes_a_row_for_each_segment_not_for_each_string(spark)
     assert all(list(r["at"]) == list(range(81)) and len(r.hashes) == 81 for r in dealt)
 
 
+def test_repeated_strings_leave_a_shard_as_runs_not_one_by_one():
+    rng = np.random.default_rng(2)
+    some, other = rng.bytes(320), rng.bytes(250)
+    cuts = [some + rng.bytes(40), rng.bytes(30) + some, other, rng.bytes(220)]
+    found = repeated_text._sort_shard(pa.table({
+        "piece": [1, 1, 2, 2], "content": [1, 2, 3, 4], "places": [1, 1, 2, 1], "bytes": pa.array(cuts, pa.binary())}))
+    assert found["runs"].to_pylist() == [[{"start": 0, "end": 320}], [{"start": 30, "end": 350}], [{"start": 0, "end": 250}], []]
+
+
+def test_spans_are_joined_within_their_row_only():
+    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+    rows = [[(0, 9), (2, 5), (9, 12), (13, 14)], None, [], [(0, 3)], [(1, 2), (3, 4)]]
+    joined = repeated_text._merged(pa.array([None if r is None else [{"start": a, "end": b} for a, b in r] for r in rows], pa.list_(span)))
+    assert [[(x["start"], x["end"]) for x in r] for r in joined.to_pylist()] == [[(0, 12), (13, 14)], [], [], [(0, 3)], [(1, 2), (3, 4)]]
+    assert repeated_text._merged(pa.array([], pa.list_(span))).to_pylist() == []
+
+
+@pytest.mark.parametrize("largest", [255, 256, 70000])
+def test_suffixes_of_long_repeats_are_sorted(largest):
+    rng = np.random.default_rng(3)
+    part = rng.choice([1, 2, largest], 90)
+    text = np.concatenate([part, [0], part[7:], [0], part, part, [largest] * 40, [0]])
+    assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(1)
     for _ in range(400):
