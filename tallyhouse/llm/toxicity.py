@@ -9,11 +9,13 @@ scored, and a document is as toxic as its worst phrase, in training too.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ BUCKETS = 1 << 18
 PHRASE_WORDS = 2
 # Texts are scored in slices of about this many characters, which bounds the memory of a long text.
 SLICE_CHARS = 1 << 18
+# In training, n-grams are handled for this many words at a time, which bounds the memory of a large vocabulary.
+BLOCK_WORDS = 20_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,7 +107,7 @@ def _word_scores(text: str, bucket_scores: np.ndarray) -> np.ndarray:
     return (total[ends] - total[starts - 1]) / np.maximum(count[ends] - count[starts - 1], 1)
 
 
-def train(texts: list[str], toxic: np.ndarray, *, dimensions: int = 8, steps: int = 100, rate: float = 50,
+def train(texts: Iterable[str], toxic: np.ndarray, *, dimensions: int = 8, steps: int = 100, rate: float = 50,
           decay: float = 0.01, seed: int = 7) -> ToxicityModel:
     """Fit vectors and softmax together by gradient descent with momentum on the worst phrase of each text.
 
@@ -111,6 +115,8 @@ def train(texts: list[str], toxic: np.ndarray, *, dimensions: int = 8, steps: in
     than keeping some.  ``decay`` shrinks the vectors, which keeps n-grams seen
     by chance in a few toxic texts from counting.  Without texts of both classes, every text
     scores the share of toxic ones (a half if there is none at all).
+
+    Texts are read once, one by one, and only the numbers of their words are kept.
     """
     rng = np.random.default_rng(seed)
     model = ToxicityModel(rng.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32),
@@ -119,19 +125,16 @@ def train(texts: list[str], toxic: np.ndarray, *, dimensions: int = 8, steps: in
     if toxic.all() or not toxic.any():
         share = min(max(toxic.mean() if len(toxic) else 0.5, 1e-3), 1 - 1e-3)
         return ToxicityModel(model.vectors * 0, model.weights, np.log([1 - share, share]))
-    words, tokens = _vocabulary(texts)
-    grams_of = [_word_buckets(words[i:i + 20_000]) for i in range(0, len(words), 20_000)]
-    flat = np.concatenate([np.zeros(0, np.int32), *(buckets for buckets, _ in grams_of)])
-    n = np.concatenate([np.zeros(0, np.int64), *(sizes for _, sizes in grams_of)])
-    first = np.cumsum(n) - n
+    blocks, tokens = _vocabulary(texts)
+    n_words = sum(len(n) for _, n in blocks)
 
     target = toxic.astype(float)
     importance = np.where(toxic, 0.3 / toxic.sum(), 0.7 / (~toxic).sum())
     speeds: dict[str, np.ndarray] = {}
     for _ in range(steps):
-        grams = model.bucket_scores()[flat]
-        of_word = np.add.reduceat(grams, first) / n
-        error, share = np.zeros(len(texts)), np.zeros(len(words))
+        scores = model.bucket_scores()
+        of_word = np.concatenate([np.zeros(0), *(np.add.reduceat(scores[buckets], np.cumsum(n) - n) / n for buckets, n in blocks)])
+        error, share = np.zeros(len(tokens)), np.zeros(n_words)
         for i, text in enumerate(tokens):
             means = _phrase_means(of_word[text])
             worst = int(means.argmax()) if len(means) else 0
@@ -139,10 +142,12 @@ def train(texts: list[str], toxic: np.ndarray, *, dimensions: int = 8, steps: in
             error[i] = importance[i] * (1 / (1 + np.exp(-odds)) - target[i])
             start = worst * (PHRASE_WORDS // 2)
             np.add.at(share, text[start:start + PHRASE_WORDS], error[i] / PHRASE_WORDS)
-        of_bucket = np.bincount(flat, np.repeat(share / n, n), BUCKETS)
+        of_bucket = _bucket_shares(blocks, share)
         difference = model.weights[1] - model.weights[0]
         of_weights = of_bucket @ model.vectors
-        gradients = {"vectors": np.outer(of_bucket, difference).astype(np.float32),
+        of_vectors = np.empty_like(model.vectors)
+        np.multiply(of_bucket[:, None], difference, out=of_vectors, casting="same_kind")
+        gradients = {"vectors": of_vectors,
                      "weights": np.stack([-of_weights, of_weights]), "bias": np.array([-error.sum(), error.sum()])}
         for name, gradient in gradients.items():
             value = getattr(model, name)
@@ -151,10 +156,24 @@ def train(texts: list[str], toxic: np.ndarray, *, dimensions: int = 8, steps: in
             speed -= rate * (1 if name == "vectors" else 0.01) * gradient
             value += speed
         model.vectors *= 1 - decay
-    model.vectors[np.bincount(flat, minlength=BUCKETS) == 0] = 0  # n-grams never seen say nothing
+    seen = np.zeros(BUCKETS, bool)
+    for buckets, _ in blocks:
+        seen[buckets] = True
+    model.vectors[~seen] = 0  # n-grams never seen say nothing
     return model
 
 
+def _bucket_shares(blocks: list[tuple[np.ndarray, np.ndarray]], share: np.ndarray) -> np.ndarray:
+    """What falls to each n-gram bucket when each word's share is split among its n-grams."""
+    of_bucket, start = np.zeros(BUCKETS), 0
+    for buckets, n in blocks:
+        own = share[start:start + len(n)]
+        start += len(n)
+        counted = np.repeat(own != 0, n)  # the few words of worst phrases
+        np.add.at(of_bucket, buckets[counted], np.repeat(own / n, n)[counted])
+    return of_bucket
+
+
 def _word_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of the first word, of the second, and so on, and how many each has."""
     starts, ends, buckets = _subwords(_characters(" ".join(words)))
@@ -163,14 +182,15 @@ def _word_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return buckets.T[known.T], counts[ends] - counts[starts - 1]
 
 
-def _vocabulary(texts: list[str]) -> tuple[list[str], list[np.ndarray]]:
-    """The distinct words of the texts, and each text as positions in that list."""
+def _vocabulary(texts: Iterable[str]) -> tuple[list[tuple[np.ndarray, np.ndarray]], list[np.ndarray]]:
+    """The n-grams of all distinct words, in blocks, and each text as the numbers of its words."""
     numbers: dict[str, int] = {}
     tokens = []
     for text in texts:
         words = _characters(text).tobytes().decode("utf-32-le").split("\0")
-        tokens.append(np.array([numbers.setdefault(w, len(numbers)) for w in words if w], np.int64))
-    return list(numbers), tokens
+        tokens.append(np.array([numbers.setdefault(w, len(numbers)) for w in words if w], np.int32))
+    words = iter(numbers)
+    return [_word_buckets(block) for block in iter(lambda: list(islice(words, BLOCK_WORDS)), [])], tokens
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, per_class: int = 2500, longest: int = 20_000) -> ToxicityModel:
@@ -183,8 +203,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, per_class: int = 2500, l
     labels = labels.where("doc_id is not null").select("doc_id", "toxic")
     picked = [labels.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
     sample = (docs.select("doc_id", "text").join(picked[0].unionByName(picked[1]), "doc_id")
-              .where(F.length("text") <= longest).toPandas().sort_values(["doc_id", "toxic", "text"]))
-    return train(sample["text"].tolist(), sample["toxic"].to_numpy() == 1)
+              .where(F.length("text") <= longest).toArrow())
+    order = pc.sort_indices(sample, [(name, "ascending") for name in ("doc_id", "toxic", "text")]).to_pylist()
+    toxic = sample["toxic"].to_numpy()[order] == 1
+    return train((sample["text"][at].as_py() for at in order), toxic)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

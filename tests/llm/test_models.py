@@ -1,6 +1,7 @@
 """Toxicity and quality are learned from labelled rows and hold for rows that training never saw."""
 
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -35,6 +36,17 @@ def test_toxicity_of_unseen_rows_and_misspellings(spark):
     assert scores[1000] >= 0.5 > scores[1001]
 
 
+def test_toxicity_training_takes_little_memory():
+    """300,000 distinct made-up words, in 3 MB of text."""
+    texts = (" ".join(f"w{i * 1500 + k:09d}" for k in range(1500)) for i in range(200))
+    tracemalloc.start()
+    try:
+        train(texts, np.arange(200) % 2, steps=2)
+        assert tracemalloc.get_traced_memory()[1] < 150e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_quality_of_unseen_rows(spark):
     rng = random.Random(6)
     docs, labels = [], []
