@@ -109,7 +109,7 @@ def shingle_rarity(texts: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(present), pa.array(total[present])], ["bucket", "n"])
 
     total = np.zeros(BUCKETS)
-    counted = texts.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counted = texts.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     total[counted["bucket"].to_numpy()] = counted["n"]
     return (np.log(max(total.sum(), 1) / np.maximum(total, 1)) / np.log(BUCKETS)).astype(np.float32)
 

@@ -1,9 +1,10 @@
 """Copies and near copies share a group; other texts stay apart."""
 
 import random
+import tracemalloc
 
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.near_duplicates import near_duplicates, without_near_duplicates
+from tallyhouse.llm.near_duplicates import BUCKETS, near_duplicates, shingle_rarity, without_near_duplicates
 
 
 def text(rng, n=200):
@@ -63,3 +64,15 @@ def test_one_row_of_each_group_stays(odd):
     rows = without_near_duplicates(odd("extra")).collect()
     assert sorted(str(r.doc_id) for r in rows) == ["1", "2", "4", "5", "6", "7", "None"]
     assert rows[0].asDict().keys() == {"doc_id", "text", "source", "extra"}
+
+
+def test_counting_shingles_takes_little_memory(spark):
+    """Hundreds of thousands of different shingles, from made-up words."""
+    texts = spark.range(2000).selectExpr("array_join(transform(sequence(1, 200), x -> concat(id, 'w', x)), ' ') as text")
+    tracemalloc.start()
+    try:
+        rarity = shingle_rarity(texts)
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
+    assert len(rarity) == BUCKETS and (rarity > 0.8).all()
